@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pricelink.config import fresh_dir
 from pricelink.operators import correlation as corr
 from pricelink.plans import linkage, sales
+from pricelink.operators import panel as panel_ops
+from pricelink.operators.frequency import base_frequency
+from pricelink.operators.panel import tag_feed
+from pricelink.operators.wide import to_wide
 from pricelink.plans.panel import Panel, panel_metadata, prepare
 from pricelink.sources import feeds
 from pricelink.sources.tables import read_table
@@ -53,6 +57,45 @@ def panel_meta(spark: SparkSession, tables: str) -> DataFrame:
     return panel_metadata(_panel(spark, tables))
 
 
+def asof_aligned_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """Panel whose off-calendar prices move to the next step instead of vanishing."""
+    return _panel(spark, tables, align="asof").frame
+
+
+def backward_filled_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """Panel filled with the next known price (opt-in: uses later prices)."""
+    return _panel(spark, tables, fill="bfill").frame
+
+
+def unfilled_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """Panel without gap filling."""
+    return _panel(spark, tables, fill="none").frame
+
+
+def month_end_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """Both feeds on a month-end calendar, as-of aligned."""
+    return _panel(spark, tables, freq="ME", align="asof").frame
+
+
+def wide_panel_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The panel in the wide layout: one row per date, level and return columns per series."""
+    p = _panel(spark, tables)
+    return to_wide(p.frame, p.symbols("chem"), p.symbols("fut"))
+
+
+def alignment_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """Per series, how many prices exact alignment loses."""
+    p = _panel(spark, tables)
+    prices = tag_feed(p.chem, "chem").unionByName(tag_feed(p.fut, "fut"))
+    return panel_ops.alignment_losses(prices, p.calendar)
+
+
+def infer_base_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """The panel's step length in seconds (median positive gap between dates)."""
+    p = _panel(spark, tables)
+    return base_frequency(p.calendar.frame(spark).select("date"))
+
+
 # ---- linkage ---------------------------------------------------------------------------
 
 def pearson_by_pair(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,3 +167,8 @@ def incremental_price_export(spark: SparkSession, tables: str) -> DataFrame:
 def restated_price_export(spark: SparkSession, tables: str) -> DataFrame:
     """As the incremental export, with the last exported month recomputed."""
     return _export(spark, tables, "restate").history
+
+
+def monthly_pearson_by_pair(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of monthly returns on the month-end panel."""
+    return linkage.pearson(_panel(spark, tables, freq="ME", align="asof"))

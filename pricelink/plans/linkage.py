@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelink.operators import correlation as corr
 from pricelink.operators.pairs import lagged_pairs, pair_series
-from pricelink.plans.panel import Panel
+from pricelink.plans.panel import Panel, panel_cte_sql
 
 
 def _n_fut(panel: Panel) -> int:
@@ -38,3 +38,86 @@ def rolling_top_pairs(panel: Panel, n: int = 6, window: int = 60) -> DataFrame:
     rolled = corr.rolling_correlation(pairs_of(panel), top, window)
     return rolled.select("chem", "future", "step",
                          panel.calendar.date_of(F.col("step")).alias("date"), "corr")
+
+
+# Reference SQL (DuckDB dialect) for the pair statistics, on top of the panel CTEs.
+def _pairs_sql(cte: str) -> str:
+    return "WITH " + cte + r""",
+c AS (SELECT symbol AS chem, step, ret AS y FROM panel WHERE kind = 'chem'),
+f AS (SELECT symbol AS future, step, ret AS x FROM panel WHERE kind = 'fut'),
+pairs AS (SELECT c.chem, f.future, c.step, c.y, f.x FROM c JOIN f ON c.step = f.step)"""
+
+
+_PEARSON_SELECT = r"""
+SELECT chem, future, regr_count(y, x) AS n_obs,
+  CASE WHEN regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+       THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS pearson
+FROM pairs GROUP BY chem, future"""
+
+PEARSON_BY_PAIR_SQL = _pairs_sql(panel_cte_sql()) + _PEARSON_SELECT
+MONTHLY_PEARSON_BY_PAIR_SQL = _pairs_sql(panel_cte_sql(freq="ME", align="asof")) + _PEARSON_SELECT
+
+SPEARMAN_BY_PAIR_SQL = _pairs_sql(panel_cte_sql()) + r""",
+joint AS (SELECT * FROM pairs WHERE y IS NOT NULL AND x IS NOT NULL),
+ranked AS (
+  SELECT chem, future,
+    (rank() OVER (PARTITION BY chem, future ORDER BY y)
+     + count(*) OVER (PARTITION BY chem, future ORDER BY y RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / 2.0 AS ry,
+    (rank() OVER (PARTITION BY chem, future ORDER BY x)
+     + count(*) OVER (PARTITION BY chem, future ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / 2.0 AS rx
+  FROM joint
+),
+stats AS (
+  SELECT chem, future, CASE WHEN regr_sxx(ry, rx) > 0 AND regr_syy(ry, rx) > 0
+    THEN regr_sxy(ry, rx) / sqrt(regr_sxx(ry, rx) * regr_syy(ry, rx)) END AS spearman
+  FROM ranked GROUP BY chem, future
+)
+SELECT p.chem, p.future, regr_count(p.y, p.x) AS n_obs, any_value(s.spearman) AS spearman
+FROM pairs p LEFT JOIN stats s ON s.chem = p.chem AND s.future = p.future
+GROUP BY p.chem, p.future"""
+
+LEAD_LAG_CORRELATION_SQL = "WITH " + panel_cte_sql() + r""",
+c AS (SELECT symbol AS chem, step, ret AS y FROM panel WHERE kind = 'chem'),
+f AS (SELECT symbol AS future, step, ret AS x FROM panel WHERE kind = 'fut'),
+lags AS (SELECT CAST(k AS INTEGER) AS lag FROM range(-10, 11) t(k)),
+grid AS (SELECT DISTINCT c.chem, f.future, lags.lag FROM c, f, lags WHERE c.step = 0 AND f.step = 0),
+agg AS (
+  SELECT c.chem, f.future, lags.lag, regr_count(c.y, f.x) AS n_obs,
+    CASE WHEN regr_sxx(c.y, f.x) > 0 AND regr_syy(c.y, f.x) > 0
+         THEN regr_sxy(c.y, f.x) / sqrt(regr_sxx(c.y, f.x) * regr_syy(c.y, f.x)) END AS corr
+  FROM c CROSS JOIN lags JOIN f ON f.step = c.step + lags.lag
+  GROUP BY ALL
+)
+SELECT g.chem, g.future, g.lag, coalesce(a.n_obs, 0) AS n_obs, a.corr
+FROM grid g LEFT JOIN agg a ON a.chem = g.chem AND a.future = g.future AND a.lag = g.lag"""
+
+PEAK_LEAD_LAG_SQL = "WITH ll AS (" + LEAD_LAG_CORRELATION_SQL + r""")
+SELECT chem, future, lag, corr FROM (
+  SELECT *, row_number() OVER (PARTITION BY chem, future ORDER BY abs(corr) DESC, abs(lag), lag) AS rn
+  FROM ll WHERE corr IS NOT NULL)
+WHERE rn = 1"""
+
+TOP_LINKED_PAIRS_SQL = "WITH p AS (" + PEARSON_BY_PAIR_SQL + r""")
+SELECT CAST(row_number() OVER (ORDER BY abs(pearson) DESC, chem, future) AS INTEGER) AS rank, chem, future, pearson
+FROM p WHERE pearson IS NOT NULL ORDER BY abs(pearson) DESC, chem, future LIMIT 6"""
+
+TOP_FUTURES_PER_TARGET_SQL = "WITH p AS (" + PEARSON_BY_PAIR_SQL + r""")
+SELECT chem, rank, future, pearson FROM (
+  SELECT chem, CAST(row_number() OVER (PARTITION BY chem ORDER BY abs(pearson) DESC, future) AS INTEGER) AS rank,
+    future, pearson FROM p WHERE pearson IS NOT NULL)
+WHERE rank <= 3"""
+
+ROLLING_CORRELATION_TOP_PAIRS_SQL = _pairs_sql(panel_cte_sql()) + r""",
+pearson AS (""" + _PEARSON_SELECT + r"""),
+top AS (SELECT chem, future FROM pearson WHERE pearson IS NOT NULL
+        ORDER BY abs(pearson) DESC, chem, future LIMIT 6),
+sel AS (SELECT p.* FROM pairs p JOIN top t ON t.chem = p.chem AND t.future = p.future),
+win AS (
+  SELECT chem, future, step,
+    regr_count(y, x) OVER w AS n, regr_sxx(y, x) OVER w AS sxx, regr_syy(y, x) OVER w AS syy,
+    regr_sxy(y, x) OVER w AS sxy
+  FROM sel WINDOW w AS (PARTITION BY chem, future ORDER BY step ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+)
+SELECT w.chem, w.future, w.step, k.date,
+  CASE WHEN n = 60 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS corr
+FROM win w JOIN calendar k ON k.step = w.step"""

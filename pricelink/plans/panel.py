@@ -88,7 +88,7 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 # under their names.  It states the result the DataFrame plan must produce, computed the
 # straightforward way: a dense series x calendar grid, a left join of landed prices, and
 # window fills.  Used by the tests as an independent oracle.
-FEEDS_CTE_SQL = r"""
+_PARSE_CTE_SQL = r"""
 settles_parsed AS (
   SELECT seq, symbol, price,
     CASE WHEN regexp_matches(trim(date),
@@ -112,7 +112,9 @@ chem AS (
 ),
 bounds AS (
   SELECT min(ts) AS s, max(ts) AS e FROM (SELECT ts FROM chem UNION ALL SELECT ts FROM parsed)
-),
+)"""
+
+_BUSINESS_DAYS_SQL = r""",
 calendar AS (
   SELECT CAST(row_number() OVER (ORDER BY d) - 1 AS INTEGER) AS step, d AS date
   FROM (
@@ -122,20 +124,56 @@ calendar AS (
   WHERE dayofweek(d) NOT IN (0, 6) AND d >= s AND d <= e
 )"""
 
-PANEL_CTE_SQL = FEEDS_CTE_SQL + r""",
+_MONTH_ENDS_SQL = r""",
+calendar AS (
+  SELECT CAST(row_number() OVER (ORDER BY d) - 1 AS INTEGER) AS step, d AS date
+  FROM (
+    SELECT CAST(last_day(CAST(g AS DATE)) AS TIMESTAMP) + (b.s - date_trunc('day', b.s)) AS d, b.s, b.e
+    FROM bounds b, generate_series(date_trunc('month', b.s), b.e, INTERVAL 1 MONTH) AS t(g)
+  )
+  WHERE d >= s AND d <= e
+)"""
+
+_LANDED_EXACT_SQL = r""",
 landed AS (
   SELECT 'chem' AS kind, c.symbol, k.step, max(c.price) AS price
   FROM chem c JOIN calendar k ON c.ts = k.date GROUP BY ALL
   UNION ALL
   SELECT 'fut' AS kind, f.symbol, k.step, f.price FROM fut_daily f JOIN calendar k ON f.ts = k.date
+)"""
+
+_LANDED_ASOF_SQL = r""",
+moved AS (
+  SELECT p.kind, p.symbol, p.ts, p.seq, p.price,
+    (SELECT min(k.step) FROM calendar k WHERE k.date >= p.ts) AS step
+  FROM (SELECT 'chem' AS kind, symbol, ts, CAST(NULL AS BIGINT) AS seq, price FROM chem
+        UNION ALL SELECT 'fut', symbol, ts, seq, price FROM parsed) p
 ),
+landed AS (
+  SELECT kind, symbol, step, price FROM (
+    SELECT *, row_number() OVER (PARTITION BY kind, symbol, step ORDER BY ts DESC, seq DESC NULLS LAST) AS rn
+    FROM moved WHERE step IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+_FILL_SQL = {
+    "ffill": "last_value(l.price IGNORE NULLS) OVER (PARTITION BY s.kind, s.symbol ORDER BY k.step "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)",
+    "bfill": "first_value(l.price IGNORE NULLS) OVER (PARTITION BY s.kind, s.symbol ORDER BY k.step "
+             "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)",
+    "none": "l.price",
+}
+
+
+def panel_cte_sql(freq: str = "B", align: str = "exact", fill: str = "ffill") -> str:
+    """CTEs ending in ``panel(kind, symbol, step, date, level, ret)`` for one variant."""
+    return (_PARSE_CTE_SQL + (_BUSINESS_DAYS_SQL if freq == "B" else _MONTH_ENDS_SQL)
+            + (_LANDED_EXACT_SQL if align == "exact" else _LANDED_ASOF_SQL) + r""",
 series AS (
   SELECT DISTINCT 'chem' AS kind, symbol FROM chem UNION SELECT DISTINCT 'fut', symbol FROM fut_daily
 ),
 filled AS (
-  SELECT s.kind, s.symbol, k.step, k.date,
-    last_value(l.price IGNORE NULLS) OVER (PARTITION BY s.kind, s.symbol ORDER BY k.step
-                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
+  SELECT s.kind, s.symbol, k.step, k.date, """ + _FILL_SQL[fill] + r""" AS level
   FROM series s CROSS JOIN calendar k
   LEFT JOIN landed l ON l.kind = s.kind AND l.symbol = s.symbol AND l.step = k.step
 ),
@@ -143,12 +181,39 @@ panel AS (
   SELECT kind, symbol, step, date, level,
     CASE WHEN level > 0 AND lag(level) OVER w > 0 THEN ln(level) - ln(lag(level) OVER w) END AS ret
   FROM filled WINDOW w AS (PARTITION BY kind, symbol ORDER BY step)
-)"""
-
-PREPARE_PANEL_SQL = "WITH " + PANEL_CTE_SQL + "\nSELECT kind, symbol, step, date, level, ret FROM panel"
-
-BUSINESS_DAY_CALENDAR_SQL = "WITH " + FEEDS_CTE_SQL + "\nSELECT step, date FROM calendar"
-
-PARSE_PRICE_FEED_SQL = "WITH " + FEEDS_CTE_SQL + "\nSELECT seq, ts, symbol, price FROM parsed"
-
-DAILY_LAST_PRICE_SQL = "WITH " + FEEDS_CTE_SQL + "\nSELECT ts, symbol, price, rows FROM fut_daily"
+)""")
+
+
+PANEL_CTE_SQL = panel_cte_sql()
+_SELECT_PANEL = "\nSELECT kind, symbol, step, date, level, ret FROM panel"
+
+PREPARE_PANEL_SQL = "WITH " + PANEL_CTE_SQL + _SELECT_PANEL
+ASOF_ALIGNED_PANEL_SQL = "WITH " + panel_cte_sql(align="asof") + _SELECT_PANEL
+BACKWARD_FILLED_PANEL_SQL = "WITH " + panel_cte_sql(fill="bfill") + _SELECT_PANEL
+UNFILLED_PANEL_SQL = "WITH " + panel_cte_sql(fill="none") + _SELECT_PANEL
+MONTH_END_PANEL_SQL = "WITH " + panel_cte_sql(freq="ME", align="asof") + _SELECT_PANEL
+
+BUSINESS_DAY_CALENDAR_SQL = "WITH " + _PARSE_CTE_SQL + _BUSINESS_DAYS_SQL + "\nSELECT step, date FROM calendar"
+PARSE_PRICE_FEED_SQL = "WITH " + _PARSE_CTE_SQL + "\nSELECT seq, ts, symbol, price FROM parsed"
+DAILY_LAST_PRICE_SQL = "WITH " + _PARSE_CTE_SQL + "\nSELECT ts, symbol, price, rows FROM fut_daily"
+
+ALIGNMENT_LOSSES_SQL = "WITH " + _PARSE_CTE_SQL + _BUSINESS_DAYS_SQL + r""",
+stamps AS (
+  SELECT DISTINCT 'chem' AS kind, symbol, ts FROM chem UNION SELECT DISTINCT 'fut', symbol, ts FROM fut_daily
+)
+SELECT s.kind, s.symbol, count(*) AS prices, count(k.step) AS landed, count(*) - count(k.step) AS lost,
+  min(k.step) AS first_step, max(k.step) AS last_step
+FROM stamps s LEFT JOIN calendar k ON k.date = s.ts GROUP BY s.kind, s.symbol"""
+
+INFER_BASE_FREQUENCY_SQL = "WITH " + _PARSE_CTE_SQL + _BUSINESS_DAYS_SQL + r""",
+gaps AS (SELECT epoch(date - lag(date) OVER (ORDER BY date)) AS g FROM calendar)
+SELECT (SELECT count(*) FROM calendar) AS n_dates, CAST(median(g) AS DOUBLE) AS base_seconds
+FROM gaps WHERE g > 0"""
+
+PANEL_METADATA_SQL = "WITH " + _PARSE_CTE_SQL + _BUSINESS_DAYS_SQL + r"""
+SELECT (SELECT list(DISTINCT symbol ORDER BY symbol) FROM chem) AS chem_symbols,
+  (SELECT list(DISTINCT symbol ORDER BY symbol) FROM fut_daily) AS fut_symbols,
+  'B' AS freq, (SELECT count(*) FROM calendar) AS rows,
+  (SELECT strftime(min(date), '%Y-%m-%d') FROM calendar) AS start,
+  (SELECT strftime(max(date), '%Y-%m-%d') FROM calendar) AS "end"
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from pricelink import jobs
+from pricelink.plans import linkage
 from pricelink.plans import panel as panel_plan
 from pricelink.plans import sales
 
@@ -20,6 +21,21 @@ CASES = [
     ("daily_last_price", panel_plan.DAILY_LAST_PRICE_SQL, ["ts", "symbol"]),
     ("business_day_calendar", panel_plan.BUSINESS_DAY_CALENDAR_SQL, ["step"]),
     ("prepare_panel", panel_plan.PREPARE_PANEL_SQL, ["kind", "symbol", "step"]),
+    ("asof_aligned_panel", panel_plan.ASOF_ALIGNED_PANEL_SQL, ["kind", "symbol", "step"]),
+    ("backward_filled_panel", panel_plan.BACKWARD_FILLED_PANEL_SQL, ["kind", "symbol", "step"]),
+    ("unfilled_panel", panel_plan.UNFILLED_PANEL_SQL, ["kind", "symbol", "step"]),
+    ("month_end_panel", panel_plan.MONTH_END_PANEL_SQL, ["kind", "symbol", "step"]),
+    ("alignment_losses", panel_plan.ALIGNMENT_LOSSES_SQL, ["kind", "symbol"]),
+    ("infer_base_frequency", panel_plan.INFER_BASE_FREQUENCY_SQL, ["n_dates"]),
+    ("panel_meta", panel_plan.PANEL_METADATA_SQL, ["rows"]),
+    ("pearson_by_pair", linkage.PEARSON_BY_PAIR_SQL, ["chem", "future"]),
+    ("monthly_pearson_by_pair", linkage.MONTHLY_PEARSON_BY_PAIR_SQL, ["chem", "future"]),
+    ("spearman_by_pair", linkage.SPEARMAN_BY_PAIR_SQL, ["chem", "future"]),
+    ("lead_lag_correlation", linkage.LEAD_LAG_CORRELATION_SQL, ["chem", "future", "lag"]),
+    ("peak_lead_lag", linkage.PEAK_LEAD_LAG_SQL, ["chem", "future"]),
+    ("top_linked_pairs", linkage.TOP_LINKED_PAIRS_SQL, ["rank"]),
+    ("top_futures_per_target", linkage.TOP_FUTURES_PER_TARGET_SQL, ["chem", "rank"]),
+    ("rolling_correlation_top_pairs", linkage.ROLLING_CORRELATION_TOP_PAIRS_SQL, ["chem", "future", "step"]),
 ]
 
 
