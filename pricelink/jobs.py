@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelink.config import fresh_dir
+from pricelink.operators import causality
+from pricelink.operators import features as features_ops
 from pricelink.operators import correlation as corr
-from pricelink.plans import linkage, sales
+from pricelink.plans import linkage, sales, training
 from pricelink.operators import panel as panel_ops
 from pricelink.operators.frequency import base_frequency
 from pricelink.operators.panel import tag_feed
 from pricelink.operators.wide import to_wide
 from pricelink.plans.panel import Panel, panel_metadata, prepare
 from pricelink.sources import feeds
+from pricelink.sources.model_store import latest_models
 from pricelink.sources.tables import read_table
 
 
@@ -172,3 +175,129 @@ def restated_price_export(spark: SparkSession, tables: str) -> DataFrame:
 def monthly_pearson_by_pair(spark: SparkSession, tables: str) -> DataFrame:
     """Pearson correlation of monthly returns on the month-end panel."""
     return linkage.pearson(_panel(spark, tables, freq="ME", align="asof"))
+
+
+# ---- causality -------------------------------------------------------------------------
+
+def granger_by_order(spark: SparkSession, tables: str) -> DataFrame:
+    """Granger F-tests for lag orders 1 to 5, every pair."""
+    return linkage.granger(_panel(spark, tables), 5)
+
+
+def granger_min_p(spark: SparkSession, tables: str) -> DataFrame:
+    """Smallest Granger p-value per pair and its order."""
+    return causality.granger_min_p(granger_by_order(spark, tables))
+
+
+def cointegration_p(spark: SparkSession, tables: str) -> DataFrame:
+    """Engle-Granger p-value per pair on returns."""
+    return linkage.cointegration(_panel(spark, tables), on="ret")
+
+
+def cointegration_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """Engle-Granger p-value per pair on filled price levels."""
+    return linkage.cointegration(_panel(spark, tables), on="level")
+
+
+# ---- features and models ---------------------------------------------------------------
+
+def _targets(spark: SparkSession, tables: str, panel: Panel) -> DataFrame:
+    return training.valid_targets(read_table(spark, tables, "train_targets"), panel)
+
+
+def check_train_targets(spark: SparkSession, tables: str) -> DataFrame:
+    """Validity of every training target: known symbol, whole-step horizon, enough lags."""
+    return training.check_targets(read_table(spark, tables, "train_targets"), _panel(spark, tables))
+
+
+def build_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Lagged features and forward-return label per valid target and step."""
+    p = _panel(spark, tables)
+    return training.build_features(p, _targets(spark, tables, p))
+
+
+def futures_lag_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The futures block of the features (five lags), computed once for all targets."""
+    return features_ops.futures_block_rows(_panel(spark, tables).frame, 5).select(
+        "symbol", "step", "date", "lags", "roll_mean", "roll_std")
+
+
+def chronological_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Train/test split of each target's feature rows in time order."""
+    return features_ops.chronological_split(build_features(spark, tables))
+
+
+def feature_standardization(spark: SparkSession, tables: str) -> DataFrame:
+    """Per target and feature, mean and scale over the first training chunk."""
+    p = _panel(spark, tables)
+    return training.standardization(p, _targets(spark, tables, p))
+
+
+def latest_feature_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Per target, the latest step with complete features (the forecast input)."""
+    p = _panel(spark, tables)
+    return training.latest_feature_rows(p, _targets(spark, tables, p))
+
+
+def feature_names_by_target(spark: SparkSession, tables: str) -> DataFrame:
+    """Ordered feature names per valid target."""
+    p = _panel(spark, tables)
+    return training.names_for(p, _targets(spark, tables, p)).select(
+        "symbol", "feature_names", F.col("n_features").cast("int").alias("n_features"))
+
+
+def latest_saved_models(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest saved model per symbol."""
+    return latest_models(read_table(spark, tables, "saved_models"))
+
+
+def model_feature_compatibility(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each newest saved model matches today's feature layout."""
+    return training.compatibility(_panel(spark, tables), latest_saved_models(spark, tables))
+
+
+def _compatible(spark: SparkSession, tables: str):
+    p = _panel(spark, tables)
+    return p, training.compatible_models(p, latest_saved_models(spark, tables))
+
+
+def score_feature_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Predictions of the newest compatible models on every labelled feature row."""
+    return training.scored_rows(*_compatible(spark, tables))
+
+
+def holdout_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """R2 and MAE of each newest saved model on its last 20% of feature rows."""
+    return training.holdout_metrics(score_feature_rows(spark, tables))
+
+
+def predict_next_return(spark: SparkSession, tables: str) -> DataFrame:
+    """Next-return forecast per compatible model from its latest complete features."""
+    return training.predict_next(*_compatible(spark, tables))
+
+
+def update_saved_models(spark: SparkSession, tables: str) -> DataFrame:
+    """Newest compatible models continued on the feature rows they have not seen."""
+    return training.update_models(*_compatible(spark, tables))
+
+
+def fit_initial_models(spark: SparkSession, tables: str) -> DataFrame:
+    """A fresh model per valid target on its first chunk of feature rows."""
+    p = _panel(spark, tables)
+    return training.fit_initial(p, _targets(spark, tables, p), read_table(spark, tables, "saved_models")).drop(
+        "rows_used")
+
+
+def resume_or_fit_models(spark: SparkSession, tables: str) -> DataFrame:
+    """Every valid target's model brought up to date, resumed or fitted afresh."""
+    p = _panel(spark, tables)
+    return training.resume_or_fit(p, _targets(spark, tables, p), read_table(spark, tables, "saved_models"))
+
+
+def train_models(spark: SparkSession, tables: str) -> DataFrame:
+    """Train, evaluate and save one model per valid target; returns the metrics."""
+    p = _panel(spark, tables)
+    saved = read_table(spark, tables, "saved_models")
+    out = fresh_dir(spark, "train")
+    result = training.train_and_save(p, _targets(spark, tables, p), saved, f"{out}/models", f"{out}/metrics")
+    return result

@@ -37,7 +37,7 @@ def tag_feed(feed: DataFrame, kind: str) -> DataFrame:
     return feed.select(F.lit(kind).alias("kind"), "symbol", "ts", "price", seq.alias("seq"))
 
 
-def land(prices: DataFrame, calendar, align: str = "exact") -> DataFrame:
+def land(prices: DataFrame, calendar, align: str = "exact", partitions: int | None = None) -> DataFrame:
     """Put each price on a calendar step; one price per (kind, symbol, step).
 
     ``exact`` keeps prices whose timestamp is a calendar timestamp.  ``asof`` moves each
@@ -61,7 +61,11 @@ def land(prices: DataFrame, calendar, align: str = "exact") -> DataFrame:
     ).select("kind", "symbol", "r.*")
     # A price that missed the calendar keeps only its marker.
     marked = marked.where(F.col("step").isNotNull() | F.col("price").isNull())
-    return (marked.repartition("symbol")
+    # The input is small (one row per price) but everything downstream is sized by series x
+    # steps (x pairs x lags), so the partition count is fixed rather than left to adaptive
+    # coalescing, which would fold the tiny price shuffle into a single task.
+    n = partitions or int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (marked.repartition(n, "symbol")
             .groupBy("kind", "symbol", "step")
             .agg(F.max_by("price", F.struct("ts", "seq")).alias("price")))
 

@@ -121,3 +121,15 @@ win AS (
 SELECT w.chem, w.future, w.step, k.date,
   CASE WHEN n = 60 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS corr
 FROM win w JOIN calendar k ON k.step = w.step"""
+
+
+def granger(panel: Panel, max_lag: int = 5) -> DataFrame:
+    from pricelink.operators.causality import granger_by_order
+    return granger_by_order(pairs_of(panel), max_lag)
+
+
+def cointegration(panel: Panel, on: str = "ret") -> DataFrame:
+    """Engle-Granger test per pair on returns (``ret``, as the analysis runs it) or on
+    filled price levels (``level``, the form the test is meant for)."""
+    from pricelink.operators.causality import cointegration as coint
+    return coint(pairs_of(panel, value=on))
