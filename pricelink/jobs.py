@@ -16,14 +16,18 @@ from pricelink.config import fresh_dir
 from pricelink.operators import causality
 from pricelink.operators import features as features_ops
 from pricelink.operators import correlation as corr
-from pricelink.plans import linkage, sales, training
+from pricelink.plans import linkage, refresh, sales, training
 from pricelink.operators import panel as panel_ops
 from pricelink.operators.frequency import base_frequency
 from pricelink.operators.panel import tag_feed
 from pricelink.operators.wide import to_wide
-from pricelink.plans.panel import Panel, panel_metadata, prepare
+from pricelink.plans.panel import Panel, prepare
+from pricelink.plans.panel import panel_metadata as describe_panel
 from pricelink.sources import feeds
-from pricelink.sources.model_store import latest_models
+from pricelink.sources.model_store import ModelStore, latest_models
+from pricelink.streaming import monthly as stream_monthly
+from pricelink.streaming import settles as stream_settles
+from pricelink.streaming import training as stream_training
 from pricelink.sources.tables import read_table
 
 
@@ -55,9 +59,9 @@ def prepare_panel(spark: SparkSession, tables: str) -> DataFrame:
     return _panel(spark, tables).frame
 
 
-def panel_meta(spark: SparkSession, tables: str) -> DataFrame:
+def panel_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """One row describing the prepared panel."""
-    return panel_metadata(_panel(spark, tables))
+    return describe_panel(_panel(spark, tables))
 
 
 def asof_aligned_panel(spark: SparkSession, tables: str) -> DataFrame:
@@ -301,3 +305,58 @@ def train_models(spark: SparkSession, tables: str) -> DataFrame:
     out = fresh_dir(spark, "train")
     result = training.train_and_save(p, _targets(spark, tables, p), saved, f"{out}/models", f"{out}/metrics")
     return result
+
+
+# ---- streaming and the refresh ---------------------------------------------------------
+
+def streaming_last_settle(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest settle per timestamp and contract, maintained from the settlement stream."""
+    run = fresh_dir(spark, "last_settle")
+    return stream_settles.run_last_settle(spark, f"{tables}/futures_settles.parquet", f"{run}/table",
+                                          f"{run}/checkpoint")
+
+
+def streaming_monthly_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Realized monthly prices maintained from the invoice-line stream."""
+    run = fresh_dir(spark, "monthly_prices")
+    return stream_monthly.run_monthly_prices(spark, f"{tables}/invoice_lines.parquet",
+                                             read_table(spark, tables, "invoice_headers"),
+                                             f"{run}/table", f"{run}/checkpoint")
+
+
+def stream_price_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The incremental price export run as a stream over invoice lines."""
+    run = fresh_dir(spark, "price_export")
+    return stream_monthly.run_price_export(spark, f"{tables}/invoice_lines.parquet",
+                                           read_table(spark, tables, "invoice_headers"),
+                                           read_table(spark, tables, "price_history"),
+                                           f"{run}/table", f"{run}/checkpoint")
+
+
+def stream_train_models(spark: SparkSession, tables: str) -> DataFrame:
+    """Models kept current by a stream of labelled feature rows; newest model per target."""
+    p = _panel(spark, tables)
+    targets = _targets(spark, tables, p)
+    run = fresh_dir(spark, "train_stream")
+    stream_training.append_feature_rows(training.build_features(p, targets), f"{run}/features")
+    store = ModelStore(spark, f"{run}/models", seed=read_table(spark, tables, "saved_models"))
+    latest = stream_training.run_training_stream(spark, f"{run}/features", targets,
+                                                 training.names_for(p, targets), store, f"{run}/checkpoint")
+    return latest.join(targets.select("symbol"), "symbol", "left_semi")
+
+
+def refreshed_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """Panel rebuilt from the price history refreshed with newly exported months."""
+    lines, headers = _sales(spark, tables)
+    run = fresh_dir(spark, "refreshed_panel")
+    return refresh.refresh_panel(spark, lines, headers, read_table(spark, tables, "price_history"),
+                                 read_table(spark, tables, "futures_settles"), run).panel.frame
+
+
+def refresh_all(spark: SparkSession, tables: str) -> DataFrame:
+    """Export, prepare, linkage and training in one run; one row per output written."""
+    lines, headers = _sales(spark, tables)
+    return refresh.refresh_all(spark, lines, headers, read_table(spark, tables, "price_history"),
+                               read_table(spark, tables, "futures_settles"),
+                               read_table(spark, tables, "train_targets"),
+                               read_table(spark, tables, "saved_models"), fresh_dir(spark, "refresh"))

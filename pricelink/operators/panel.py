@@ -21,14 +21,15 @@ FILL_METHODS = ("ffill", "bfill", "none")
 PANEL_COLUMNS = ["kind", "symbol", "step", "date", "level", "ret"]
 
 
-def feed_bounds(*feeds: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """Earliest and latest ``ts`` over all feeds: their union, not their overlap."""
-    stamps = None
-    for feed in feeds:
-        part = feed.select("ts")
-        stamps = part if stamps is None else stamps.unionByName(part)
-    row = stamps.agg(F.min("ts").alias("start"), F.max("ts").alias("end")).first()
-    return row["start"], row["end"]
+def feed_bounds(chem: DataFrame, fut: DataFrame):
+    """``(start, end, futures)``: earliest and latest ``ts`` over both feeds (their union,
+    not their overlap) and the sorted futures symbols, from one aggregation.  The futures
+    list is short: one entry per traded contract."""
+    stamps = (chem.select("ts", F.lit(None).cast("string").alias("fut"))
+              .unionByName(fut.select("ts", F.col("symbol").alias("fut"))))
+    row = stamps.agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
+                     F.sort_array(F.collect_set("fut")).alias("futs")).first()
+    return row["start"], row["end"], list(row["futs"] or [])
 
 
 def tag_feed(feed: DataFrame, kind: str) -> DataFrame:

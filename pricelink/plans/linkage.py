@@ -11,7 +11,7 @@ from pricelink.plans.panel import Panel, panel_cte_sql
 
 
 def _n_fut(panel: Panel) -> int:
-    return panel.fut.select("symbol").distinct().count()
+    return len(panel.fut_symbols)
 
 
 def pairs_of(panel: Panel, value: str = "ret") -> DataFrame:

@@ -21,14 +21,16 @@ class Panel:
     calendar: object
     chem: DataFrame  # cleaned chemical feed: ts, symbol, price
     fut: DataFrame  # futures feed as aligned: ts, symbol, price[, seq]
+    fut_symbols: list[str]  # sorted futures contracts (a short, fixed-size list)
 
     def series(self, kind: str) -> DataFrame:
         return self.frame.where(F.col("kind") == kind)
 
     def symbols(self, kind: str) -> list[str]:
-        """Sorted distinct symbols of one feed (a small list: one entry per series)."""
-        feed = self.chem if kind == "chem" else self.fut
-        return [r[0] for r in feed.select("symbol").distinct().orderBy("symbol").collect()]
+        """Sorted distinct symbols of one feed."""
+        if kind == "fut":
+            return list(self.fut_symbols)
+        return [r[0] for r in self.chem.select("symbol").distinct().orderBy("symbol").collect()]
 
 
 def prepare(history: DataFrame, settles: DataFrame, freq: str = "B", fill: str = "ffill",
@@ -43,11 +45,11 @@ def prepare(history: DataFrame, settles: DataFrame, freq: str = "B", fill: str =
     chem = chem if chem is not None else chem_feed(history)
     parsed = parse_price_feed(settles)
     fut = daily_last_price(parsed).select("ts", "symbol", "price") if align == "exact" else parsed
-    start, end = feed_bounds(chem, parsed)
+    start, end, fut_symbols = feed_bounds(chem, parsed)
     calendar = make_calendar(start, end, freq)
     prices = tag_feed(chem, "chem").unionByName(tag_feed(fut, "fut"))
     frame = densify(land(prices, calendar, align), calendar, fill)
-    return Panel(frame, calendar, chem, fut)
+    return Panel(frame, calendar, chem, fut, fut_symbols)
 
 
 def panel_metadata(panel: Panel) -> DataFrame:

@@ -60,7 +60,7 @@ def valid_targets(targets: DataFrame, panel: Panel, symbols: list[str] | None =
 
 
 def _sizes(panel: Panel) -> tuple[int, int]:
-    return panel.fut.select("symbol").distinct().count(), panel.calendar.n_steps
+    return len(panel.fut_symbols), panel.calendar.n_steps
 
 
 def build_features(panel: Panel, targets: DataFrame, require_label: bool = True) -> DataFrame:
@@ -232,31 +232,37 @@ def _next_versions(saved: DataFrame | None, targets: DataFrame) -> DataFrame:
         "symbol", (F.coalesce(F.col("v"), F.lit(0)) + 1).cast("bigint").alias("version"))
 
 
-def fit_initial(panel: Panel, targets: DataFrame, saved: DataFrame | None = None,
-                learn_rest: bool = False) -> DataFrame:
-    """A fresh model per target (``symbol, lags, horizon_steps, step``) fitted on its first
-    max(step, 200) feature rows; with ``learn_rest`` the later rows are then learned in
-    order.  Returns rows of the model store layout with the next free version."""
-    rows = build_features(panel, targets)
+def fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
+             saved: DataFrame | None = None, learn_rest: bool = False) -> DataFrame:
+    """A fresh model per target fitted on its first max(step, 200) rows of ``rows``
+    (``symbol, step, date, features, y``); with ``learn_rest`` the later rows are then
+    learned in order.  Rows of the model store layout with the next free version, plus
+    ``rows_used``."""
     std = _std_arrays(rows, targets)
     params = std.join(_chunk(targets), "symbol").select(
         "symbol", "mean", "scale", "chunk", F.lit(learn_rest).alias("learn_rest"),
         F.lit(None).cast("array<double>").alias("coef"), F.lit(None).cast("double").alias("intercept"),
         F.lit(None).cast("bigint").alias("t"))
     learned = _run_learner(rows, params)
-    names = names_for(panel, targets)
-    return (learned.join(std, "symbol").join(names, "symbol").join(targets, "symbol")
-            .join(_next_versions(saved, targets), "symbol")
+    info = (targets.select("symbol", "lags", "horizon_steps").join(names.select("symbol", "feature_names"), "symbol")
+            .join(_next_versions(saved, targets), "symbol"))
+    return (learned.join(std, "symbol").join(F.broadcast(info), "symbol")
             .select("symbol", "version", "feature_names", "mean", "scale", "coef", "intercept", "t",
-                    "trained_through", "lags", "horizon_steps", F.lit(panel.calendar.freq).alias("freq"),
-                    "rows_used"))
+                    "trained_through", "lags", "horizon_steps", F.lit(freq).alias("freq"), "rows_used"))
 
 
-def update_models(panel: Panel, models: DataFrame) -> DataFrame:
-    """Continue each (compatible) model on the labelled rows dated after its
-    ``trained_through``, with its frozen standardization.  Models without new rows give no
-    row; the others come back as the next version with ``rows_used``."""
-    rows = build_features(panel, models.select("symbol", "lags", "horizon_steps"))
+def fit_initial(panel: Panel, targets: DataFrame, saved: DataFrame | None = None,
+                learn_rest: bool = False) -> DataFrame:
+    """:func:`fit_rows` over the panel's feature rows for targets
+    ``symbol, lags, horizon_steps, step``."""
+    return fit_rows(build_features(panel, targets), targets, names_for(panel, targets), panel.calendar.freq,
+                    saved, learn_rest)
+
+
+def update_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Continue each model on its ``rows`` dated after its ``trained_through``, with its
+    frozen standardization.  Models without new rows give no row; the others come back as
+    the next version with ``rows_used``."""
     fresh = rows.join(F.broadcast(models.select("symbol", F.col("trained_through").alias("tt"))), "symbol") \
         .where(F.col("date") > F.col("tt")).drop("tt")
     params = models.select("symbol", "mean", "scale", F.lit(0).alias("chunk"), F.lit(False).alias("learn_rest"),
@@ -267,18 +273,25 @@ def update_models(panel: Panel, models: DataFrame) -> DataFrame:
         "trained_through", "rows_used")
 
 
+def update_models(panel: Panel, models: DataFrame) -> DataFrame:
+    """:func:`update_rows` over feature rows built with each model's lags and horizon."""
+    return update_rows(build_features(panel, models.select("symbol", "lags", "horizon_steps")), models)
+
+
 def as_store_rows(updates: DataFrame, models: DataFrame) -> DataFrame:
     """Updated parameters completed with the unchanged model columns, in store layout."""
     keep = models.select("symbol", "feature_names", "mean", "scale", "lags", "horizon_steps", "freq")
     return updates.join(keep, "symbol").select(*MODEL_COLUMNS)
 
 
-def resume_or_fit(panel: Panel, targets: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """Bring every valid target's model up to date.
+def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
+                       saved: DataFrame | None) -> DataFrame:
+    """Bring every target's model up to date from feature ``rows``.
 
     A target whose newest saved model is compatible (same feature names, lags and horizon)
     continues it on the rows it has not seen; any other target gets a fresh model fitted on
-    its first chunk that then learns the rest.  ``action`` says which happened.
+    its first chunk that then learns the rest.  ``action`` says which happened; targets
+    with nothing new to learn give no row.
     """
     from pricelink.sources.model_store import latest_models
 
@@ -286,13 +299,15 @@ def resume_or_fit(panel: Panel, targets: DataFrame, saved: DataFrame | None) ->
     parts = []
     if saved is not None:
         latest = latest_models(saved)
-        ok = compatible_models(panel, latest).join(
-            targets.select("symbol", F.col("lags").alias("tl"), F.col("horizon_steps").alias("th")), "symbol")
-        ok = ok.where((F.col("lags") == F.col("tl")) & (F.col("horizon_steps") == F.col("th"))).drop("tl", "th")
-        resumed = as_store_rows(update_models(panel, ok), ok).withColumn("action", F.lit("resumed"))
+        want = targets.select("symbol", F.col("lags").alias("tl"), F.col("horizon_steps").alias("th")).join(
+            names.select("symbol", F.col("feature_names").alias("tn")), "symbol")
+        ok = latest.join(F.broadcast(want), "symbol").where(
+            (F.col("lags") == F.col("tl")) & (F.col("horizon_steps") == F.col("th"))
+            & (F.col("feature_names") == F.col("tn"))).drop("tl", "th", "tn")
+        resumed = as_store_rows(update_rows(rows, ok), ok).withColumn("action", F.lit("resumed"))
         parts.append(resumed)
         fresh_targets = targets.join(ok.select("symbol"), "symbol", "left_anti")
-    fitted = fit_initial(panel, fresh_targets, saved, learn_rest=True).drop("rows_used") \
+    fitted = fit_rows(rows, fresh_targets, names, freq, saved, learn_rest=True).drop("rows_used") \
         .withColumn("action", F.lit("fitted"))
     parts.append(fitted)
     out = parts[0]
@@ -301,6 +316,12 @@ def resume_or_fit(panel: Panel, targets: DataFrame, saved: DataFrame | None) ->
     return out
 
 
+def resume_or_fit(panel: Panel, targets: DataFrame, saved: DataFrame | None) -> DataFrame:
+    """:func:`resume_or_fit_rows` over the panel's feature rows."""
+    return resume_or_fit_rows(build_features(panel, targets), targets, names_for(panel, targets),
+                              panel.calendar.freq, saved)
+
+
 def _train_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fit on the first chunk, learn the training rows except the last h-1, score the test
     rows, then learn everything that is left."""

@@ -27,7 +27,7 @@ CASES = [
     ("month_end_panel", panel_plan.MONTH_END_PANEL_SQL, ["kind", "symbol", "step"]),
     ("alignment_losses", panel_plan.ALIGNMENT_LOSSES_SQL, ["kind", "symbol"]),
     ("infer_base_frequency", panel_plan.INFER_BASE_FREQUENCY_SQL, ["n_dates"]),
-    ("panel_meta", panel_plan.PANEL_METADATA_SQL, ["rows"]),
+    ("panel_metadata", panel_plan.PANEL_METADATA_SQL, ["rows"]),
     ("pearson_by_pair", linkage.PEARSON_BY_PAIR_SQL, ["chem", "future"]),
     ("monthly_pearson_by_pair", linkage.MONTHLY_PEARSON_BY_PAIR_SQL, ["chem", "future"]),
     ("spearman_by_pair", linkage.SPEARMAN_BY_PAIR_SQL, ["chem", "future"]),
