@@ -109,6 +109,12 @@ def pearson_by_pair(spark: SparkSession, tables: str) -> DataFrame:
     return linkage.pearson(_panel(spark, tables))
 
 
+def pearson_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlations as a matrix: a row per chemical, a column per future."""
+    p = _panel(spark, tables)
+    return corr.pair_matrix(linkage.pearson(p), "pearson", p.fut_symbols)
+
+
 def spearman_by_pair(spark: SparkSession, tables: str) -> DataFrame:
     return linkage.spearman(_panel(spark, tables))
 

@@ -88,3 +88,11 @@ __all__ = [
     "pair_series", "lagged_pairs", "pearson_by_pair", "spearman_by_pair", "lead_lag_correlation",
     "peak_lead_lag", "top_pairs", "top_futures_per_target", "rolling_correlation",
 ]
+
+
+def pair_matrix(results: DataFrame, value: str, futures: list[str]) -> DataFrame:
+    """A pair statistic laid out with one row per chemical and one column per future
+    (futures in the given order).  The pivot values are explicit, so Spark does not scan
+    for them; for export and reading, not for further computation."""
+    return (results.groupBy("chem").pivot("future", futures).agg(F.first(value))
+            .select("chem", *[F.col(f"`{f}`") for f in futures]))

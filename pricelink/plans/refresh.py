@@ -51,15 +51,20 @@ def linkage_report(panel: Panel, out_dir: str, window: int = 60, max_lag: int =
             df.sparkSession.read.parquet(path)
 
     pearson = save("corr_pearson", linkage.pearson(panel))
-    save("corr_spearman", linkage.spearman(panel))
+    spearman = save("corr_spearman", linkage.spearman(panel))
+    save("corr_pearson_matrix", corr.pair_matrix(pearson, "pearson", panel.fut_symbols), fmt="csv")
+    save("corr_spearman_matrix", corr.pair_matrix(spearman, "spearman", panel.fut_symbols), fmt="csv")
     top = corr.top_pairs(pearson, 6)
     save("corr_top_pairs", top)
+    top.coalesce(1).write.mode("overwrite").json(f"{out_dir}/corr_summary")
     pairs = linkage.pairs_of(panel)
     save("rolling_corr_top_pairs", corr.rolling_correlation(pairs, top, window))
     save("crosscorr", linkage.lead_lag(panel, max_lag))
     by_order = save("granger_by_order", linkage.granger(panel, 5))
-    save("granger_minp", granger_min_p(by_order))
-    save("cointegration_p", linkage.cointegration(panel, on="ret"))
+    min_p = save("granger_minp", granger_min_p(by_order))
+    coint = save("cointegration_p", linkage.cointegration(panel, on="ret"))
+    save("granger_minp_matrix", corr.pair_matrix(min_p, "min_p", panel.fut_symbols), fmt="csv")
+    save("cointegration_p_matrix", corr.pair_matrix(coint, "p_value", panel.fut_symbols), fmt="csv")
     return outputs
 
 
@@ -73,7 +78,8 @@ def refresh_all(spark: SparkSession, lines: DataFrame, headers: DataFrame, histo
                ("prepare", "panel", f"{out_dir}/panel", panel.frame.count()),
                ("prepare", "panel_meta", f"{out_dir}/panel_meta", 1)]
     for name, path in linkage_report(panel, f"{out_dir}/linkage").items():
-        outputs.append(("linkage", name, path, spark.read.parquet(path).count()))
+        reader = spark.read.option("header", True).csv if name.endswith("_matrix") else spark.read.parquet
+        outputs.append(("linkage", name, path, reader(path).count()))
     valid = training.valid_targets(targets, panel)
     metrics = training.train_and_save(panel, valid, saved, f"{out_dir}/models", f"{out_dir}/metrics")
     outputs.append(("train", "models", f"{out_dir}/models", spark.read.parquet(f"{out_dir}/models").count()))
