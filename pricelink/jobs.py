@@ -152,7 +152,7 @@ def realized_monthly_prices(spark: SparkSession, tables: str) -> DataFrame:
 
 def priced_invoice_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every qualifying invoice line with its unit prices."""
-    return sales.priced_invoice_lines(*_sales(spark, tables))
+    return sales.priced_invoice_lines(*_sales(spark, tables)).select(*sales.PRICED_LINE_COLUMNS)
 
 
 def unmapped_units(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from pricelink.functions.decimals import MONEY, mean_half_up, ratio_half_up, to_micros, to_money
+from pricelink.functions.decimals import MONEY, mean_half_up, micros_to_money, ratio_micros, to_money
 from pricelink.functions.units import DEFAULT_GALLON_RULES, gallons_per_unit
 from pricelink.sources.feeds import write_prices_csv
 
@@ -52,14 +52,21 @@ def priced_invoice_lines(lines: DataFrame, headers: DataFrame, min_date=DEFAULT_
     item = F.rtrim(F.col("item"))
     gallons = gallons_per_unit(F.col("uom"), item, rules)
     qty, revenue = to_money(F.col("qty")), to_money(F.col("revenue"))
-    return joined.select(
+    priced = joined.select(
         "doc_type", "doc_no", "line_seq", item.alias("item"), "location", "uom", "doc_date",
         F.last_day("doc_date").alias("month_end"),
         qty.alias("qty"), revenue.alias("revenue"), to_money(F.col("list_price")).alias("list_price"),
         gallons.alias("gallons_per_unit"),
-        ratio_half_up(revenue, qty).alias("price_per_uom"),
-        ratio_half_up(revenue, qty * gallons.cast("decimal(5,1)")).alias("price_per_gallon"),
+        ratio_micros(revenue, qty).alias("uom_micros"),
+        ratio_micros(revenue, qty, gallons).alias("gallon_micros"),
     )
+    return priced.select(
+        "*", micros_to_money(F.col("uom_micros")).alias("price_per_uom"),
+        micros_to_money(F.col("gallon_micros")).alias("price_per_gallon"))
+
+
+PRICED_LINE_COLUMNS = ["doc_type", "doc_no", "line_seq", "item", "location", "uom", "doc_date", "month_end",
+                       "qty", "revenue", "list_price", "gallons_per_unit", "price_per_uom", "price_per_gallon"]
 
 
 def realized_monthly_prices(lines: DataFrame, headers: DataFrame, min_date=DEFAULT_MIN_DATE,
@@ -77,13 +84,13 @@ def realized_monthly_prices(lines: DataFrame, headers: DataFrame, min_date=DEFAU
     if on_or_after is not None:
         since = on_or_after.replace(day=1)
     priced = priced_invoice_lines(lines, headers, min_date, rules, since=since)
-    priced = priced.where(F.col("price_per_gallon").isNotNull())
+    priced = priced.where(F.col("gallon_micros").isNotNull())
     if after is not None:
         priced = priced.where(F.col("month_end") > F.lit(after))
     if on_or_after is not None:
         priced = priced.where(F.col("month_end") >= F.lit(on_or_after))
     monthly = priced.groupBy("month_end", "item").agg(
-        F.sum(to_micros(F.col("price_per_gallon"))).alias("micros"), F.count(F.lit(1)).alias("n"))
+        F.sum("gallon_micros").alias("micros"), F.count(F.lit(1)).alias("n"))
     return monthly.select(F.col("month_end").alias("date"), F.col("item").alias("symbol"),
                           mean_half_up(F.col("micros"), F.col("n")).alias("price"))
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelink.functions.decimals import mean_half_up, to_micros
+from pricelink.functions.decimals import mean_half_up
 from pricelink.plans.sales import DEFAULT_MIN_DATE, _first_of_month_after, priced_invoice_lines
 from pricelink.streaming.upsert import read_keyed, read_stream, run_available
 
@@ -22,11 +22,11 @@ def monthly_sums_stream(lines: DataFrame, headers: DataFrame, min_date=DEFAULT_M
     mean equals the batch result; months never close, so late lines still count."""
     since = _first_of_month_after(after) if after is not None else None
     priced = priced_invoice_lines(lines, headers, min_date, since=since)
-    priced = priced.where(F.col("price_per_gallon").isNotNull())
+    priced = priced.where(F.col("gallon_micros").isNotNull())
     if after is not None:
         priced = priced.where(F.col("month_end") > F.lit(after))
     return priced.groupBy(F.col("month_end").alias("date"), F.col("item").alias("symbol")).agg(
-        F.sum(to_micros(F.col("price_per_gallon"))).alias("micros"), F.count(F.lit(1)).alias("n"))
+        F.sum("gallon_micros").alias("micros"), F.count(F.lit(1)).alias("n"))
 
 
 def _prices(table: DataFrame) -> DataFrame:

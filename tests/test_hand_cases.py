@@ -163,3 +163,21 @@ def test_reference_feature_case_with_full_values(spark):
     names = targets.select(feats.feature_names(F.col("symbol"), F.col("lags"), ["F"])).first()[0]
     assert names == ["lag1_chem_X", "lag2_chem_X", "lag0_fut_F", "lag1_fut_F", "lag2_fut_F",
                      "roll_mean_fut_F", "roll_std_fut_F"]
+
+
+def test_line_prices_round_half_up_in_both_integer_and_decimal_ranges(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pricelink.functions.decimals import ratio_micros
+
+    cases = [("1.000005", "2", 1), ("0.0000025", "1", 1), ("7", "3", 55), ("9000000.5", "7", 250),
+             ("12345678.123456", "0.5", 5), ("-1.000005", "2", 1), ("10", "0", 5)]
+    df = spark.createDataFrame([(Decimal(r), Decimal(q), float(g)) for r, q, g in cases],
+                               "r decimal(19,7), q decimal(19,5), g double")
+    got = [row[0] for row in df.select(ratio_micros(F.col("r"), F.col("q"), F.col("g"))).collect()]
+    want = []
+    for r, q, g in cases:
+        r6 = Decimal(r).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+        den = Decimal(q) * g
+        want.append(None if den == 0 else int((r6 / den * 1_000_000).quantize(Decimal(1), ROUND_HALF_UP)))
+    assert got == want
