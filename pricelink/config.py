@@ -30,6 +30,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable: the SparkContext checkpoint folder is the
+    session's shared folder (:func:`work_root`)."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = work_root(spark)
+    spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below :func:`work_root` for one run of one job."""
     return f"{work_root(spark)}/pricelink/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelink.operators import correlation as corr
+from pricelink.operators.moments import correlation, lagged_moments
 from pricelink.operators.pairs import lagged_pairs, pair_series
 from pricelink.plans.panel import Panel, panel_cte_sql
 
@@ -20,7 +21,9 @@ def pairs_of(panel: Panel, value: str = "ret") -> DataFrame:
 
 
 def pearson(panel: Panel) -> DataFrame:
-    return corr.pearson_by_pair(pairs_of(panel))
+    """``chem, future, n_obs, pearson`` from pair moments (see :mod:`pricelink.operators.moments`)."""
+    m = lagged_moments(panel.frame, [0], _n_fut(panel), panel.calendar.n_steps)
+    return m.select("chem", "future", F.col("n").alias("n_obs"), correlation(m).alias("pearson"))
 
 
 def spearman(panel: Panel) -> DataFrame:
@@ -28,8 +31,11 @@ def spearman(panel: Panel) -> DataFrame:
 
 
 def lead_lag(panel: Panel, max_lag: int = 10) -> DataFrame:
-    lagged = lagged_pairs(panel.frame, _n_fut(panel), panel.calendar.n_steps, max_lag)
-    return corr.lead_lag_correlation(lagged)
+    """``chem, future, lag, n_obs, corr`` for lags -max_lag..max_lag, every pair."""
+    lags = list(range(-max_lag, max_lag + 1))
+    m = lagged_moments(panel.frame, lags, _n_fut(panel), panel.calendar.n_steps)
+    return m.select("chem", "future", F.col("lag").cast("int").alias("lag"), F.col("n").alias("n_obs"),
+                    correlation(m).alias("corr"))
 
 
 def rolling_top_pairs(panel: Panel, n: int = 6, window: int = 60) -> DataFrame:

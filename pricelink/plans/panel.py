@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelink.config import ensure_checkpoint_dir
 from pricelink.operators.calendar import make_calendar
 from pricelink.operators.panel import densify, feed_bounds, land, tag_feed
 from pricelink.sources.feeds import chem_feed, daily_last_price, parse_price_feed
@@ -34,13 +35,17 @@ class Panel:
 
 
 def prepare(history: DataFrame, settles: DataFrame, freq: str = "B", fill: str = "ffill",
-            align: str = "exact", chem: DataFrame | None = None) -> Panel:
+            align: str = "exact", chem: DataFrame | None = None, materialize: bool = True) -> Panel:
     """Chemical price history and futures settles on one calendar.
 
     The chem feed is the price history (rows with date, symbol and price); the futures
     feed is the last settle per timestamp and contract for exact alignment, or every
     parsed settle for as-of alignment (the latest timestamp, then seq, wins per step).
     The calendar spans the union of both feeds.
+
+    With ``materialize`` the panel is checkpointed to the session's shared checkpoint
+    folder once, since every statistic reads it several times; the checkpoint keeps its
+    partitioning by symbol and cuts the lineage back to the raw feeds.
     """
     chem = chem if chem is not None else chem_feed(history)
     parsed = parse_price_feed(settles)
@@ -49,6 +54,9 @@ def prepare(history: DataFrame, settles: DataFrame, freq: str = "B", fill: str =
     calendar = make_calendar(start, end, freq)
     prices = tag_feed(chem, "chem").unionByName(tag_feed(fut, "fut"))
     frame = densify(land(prices, calendar, align), calendar, fill)
+    if materialize:
+        ensure_checkpoint_dir(frame.sparkSession)
+        frame = frame.checkpoint(eager=True)
     return Panel(frame, calendar, chem, fut, fut_symbols)
 
 
