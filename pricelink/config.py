@@ -11,6 +11,18 @@ from pyspark.sql import SparkSession
 # pair statistics has (futures x calendar steps x lags) rows; anything above this bound is
 # joined with a shuffle instead.
 BROADCAST_MAX_ROWS = 4_000_000
+# Per-product tables (targets, feature names, model parameters) are broadcast only while
+# the number of products is under this bound; model rows carry arrays of a few hundred
+# numbers, so the bound is lower than for narrow rows.
+PER_PRODUCT_MAX_ROWS = 20_000
+
+
+def broadcast_if(df, rows_bound: int, limit: int = BROADCAST_MAX_ROWS):
+    """``df`` with a broadcast hint when its proven row bound is within ``limit``;
+    otherwise unchanged, so the join falls back to a shuffle."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if rows_bound <= limit else df
 
 
 def work_root(spark: SparkSession) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelink.config import broadcast_if
 from pricelink.functions.stats import safe_corr
 from pricelink.operators.pairs import lagged_pairs, pair_series
 
@@ -74,10 +75,11 @@ def top_futures_per_target(pearson: DataFrame, n: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= n).select("chem", "rank", "future", "pearson")
 
 
-def rolling_correlation(pairs: DataFrame, selected: DataFrame, window: int = 60) -> DataFrame:
-    """``chem, future, step, corr`` for the selected pairs: trailing correlation over the
-    last ``window`` steps, NULL unless every step of a full window has both returns."""
-    chosen = pairs.join(F.broadcast(selected.select("chem", "future")), ["chem", "future"], "left_semi")
+def rolling_correlation(pairs: DataFrame, selected: DataFrame, window: int = 60, max_pairs: int = 6) -> DataFrame:
+    """``chem, future, step, corr`` for the selected pairs (at most ``max_pairs``): trailing
+    correlation over the last ``window`` steps, NULL unless every step of a full window has
+    both returns."""
+    chosen = pairs.join(broadcast_if(selected.select("chem", "future"), max_pairs), ["chem", "future"], "left_semi")
     w = Window.partitionBy("chem", "future").orderBy("step").rowsBetween(1 - window, 0)
     full = F.regr_count("y", "x").over(w) == window
     return chosen.select("chem", "future", "step",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelink.config import BROADCAST_MAX_ROWS
+from pricelink.config import broadcast_if
 
 def _series() -> Window:
     return Window.partitionBy("kind", "symbol").orderBy("step")
@@ -42,13 +42,14 @@ def futures_block(panel: DataFrame, lags: int) -> DataFrame:
                           F.flatten(F.transform("fs", lambda s: s["v"])).alias("fut_features"))
 
 
-def target_rows(panel: DataFrame, targets: DataFrame, max_lags: int, horizons: list[int]) -> DataFrame:
+def target_rows(panel: DataFrame, targets: DataFrame, max_lags: int, horizons: list[int],
+                products: int = 0) -> DataFrame:
     """Per target and step: own lags 1..L, the label (return h steps ahead) and the date.
 
     ``targets`` holds ``symbol, lags, horizon_steps``; lags and leads are computed up to
     the largest values requested and then cut per target.
     """
-    chem = panel.where(F.col("kind") == "chem").join(F.broadcast(targets), "symbol")
+    chem = panel.where(F.col("kind") == "chem").join(broadcast_if(targets, products), "symbol")
     own = F.array(*[F.lag("ret", k).over(_series()) for k in range(1, max_lags + 1)])
     label = None
     for h in horizons:
@@ -60,11 +61,13 @@ def target_rows(panel: DataFrame, targets: DataFrame, max_lags: int, horizons: l
 
 
 def assemble(panel: DataFrame, targets: DataFrame, n_fut: int, n_steps: int, require_label: bool = True,
-             lag_values: list[int] | None = None, horizons: list[int] | None = None) -> DataFrame:
+             lag_values: list[int] | None = None, horizons: list[int] | None = None,
+             products: int = 0) -> DataFrame:
     """``symbol, step, date, features, y`` for every target.
 
     Rows need every feature non-null (and the label, unless ``require_label`` is False).
-    The futures block is broadcast when its size (steps x distinct L) is under the bound.
+    The futures block is broadcast when its size (steps x distinct L) is under the bound,
+    the targets table when ``products`` (a bound on its rows) is.
     """
     if lag_values is None or horizons is None:
         stats = targets.agg(F.collect_set("lags"), F.collect_set("horizon_steps")).first()
@@ -76,9 +79,8 @@ def assemble(panel: DataFrame, targets: DataFrame, n_fut: int, n_steps: int, req
     for L in lag_values:
         b = futures_block(panel, L)
         blocks = b if blocks is None else blocks.unionByName(b)
-    if n_steps * len(lag_values) * max(n_fut, 1) <= BROADCAST_MAX_ROWS:
-        blocks = F.broadcast(blocks)
-    rows = target_rows(panel, targets, max(lag_values), horizons)
+    blocks = broadcast_if(blocks, n_steps * len(lag_values) * max(n_fut, 1))
+    rows = target_rows(panel, targets, max(lag_values), horizons, products)
     joined = rows.join(blocks, ["step", "lags"])
     feats = F.concat("own", "fut_features")
     complete = F.forall(feats, lambda v: v.isNotNull())
@@ -117,10 +119,10 @@ def chronological_split(features: DataFrame, fraction: float = 0.8) -> DataFrame
                     F.when(F.col("position") <= cut, "train").otherwise("test").alias("split"))
 
 
-def standardization(features: DataFrame, chunk_rows: DataFrame) -> DataFrame:
+def standardization(features: DataFrame, chunk_rows: DataFrame, products: int = 0) -> DataFrame:
     """Per symbol and feature position: mean and population deviation (1 when 0) over the
     first ``chunk`` rows of the symbol (``chunk_rows`` holds ``symbol, chunk``)."""
-    p = positions(features).join(F.broadcast(chunk_rows), "symbol")
+    p = positions(features).join(broadcast_if(chunk_rows, products), "symbol")
     first = p.where(F.col("position") <= F.col("chunk"))
     cells = first.select("symbol", F.posexplode("features").alias("pos0", "v"))
     stats = cells.groupBy("symbol", "pos0").agg(

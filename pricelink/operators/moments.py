@@ -20,15 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelink.config import BROADCAST_MAX_ROWS
+from pricelink.config import broadcast_if
 
 MOMENT_KEYS = ["chem", "future", "lag"]
 
 
-def _maybe_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
-    return F.broadcast(df) if rows_bound <= BROADCAST_MAX_ROWS else df
-
-
 def _runs(chem: DataFrame) -> DataFrame:
     """Runs of consecutive steps with a present return: ``chem, a, b``."""
     present = chem.where(F.col("y").isNotNull())
@@ -77,7 +73,7 @@ def lagged_moments(panel: DataFrame, lags: list[int], n_fut: int, n_steps: int,
     ends = ends.unionByName(anchor)
     prefix = (_prefix(fut, n_steps, max_lag).select("future", "s", "c0", "c1", "c2", lag_col)
               .select("future", "lag", (F.col("s") - F.col("lag")).alias("key"), "c0", "c1", "c2"))
-    prefix = _maybe_broadcast(prefix, n_fut * (n_steps + 2 * max_lag + 2) * len(lags))
+    prefix = broadcast_if(prefix, n_fut * (n_steps + 2 * max_lag + 2) * len(lags))
     counts = ends.join(prefix, "key").groupBy(*MOMENT_KEYS).agg(
         F.sum(F.col("w") * F.col("c0")).alias("n"),
         F.sum(F.col("w") * F.col("c1")).alias("sx"),
@@ -87,7 +83,7 @@ def lagged_moments(panel: DataFrame, lags: list[int], n_fut: int, n_steps: int,
     moves = chem.where(F.col("y").isNotNull() & (F.col("y") != 0)).select("chem", F.col("step").alias("key"), "y")
     shifted = (fut.where(F.col("x").isNotNull()).select("future", "step", "x", lag_col)
                .select("future", "lag", (F.col("step") - F.col("lag")).alias("key"), "x"))
-    shifted = _maybe_broadcast(shifted, n_fut * n_steps * len(lags))
+    shifted = broadcast_if(shifted, n_fut * n_steps * len(lags))
     ysums = moves.join(shifted, "key").groupBy(*MOMENT_KEYS).agg(
         F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"), F.count(F.lit(1)).alias("nz"),

@@ -13,11 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelink.config import BROADCAST_MAX_ROWS
-
-
-def _maybe_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
-    return F.broadcast(df) if rows_bound <= BROADCAST_MAX_ROWS else df
+from pricelink.config import broadcast_if
 
 
 def chem_side(panel: DataFrame, value: str = "ret") -> DataFrame:
@@ -32,7 +28,7 @@ def fut_side(panel: DataFrame, value: str = "ret") -> DataFrame:
 
 def pair_series(panel: DataFrame, n_fut: int, n_steps: int, value: str = "ret") -> DataFrame:
     """``chem, future, step, y, x`` for every chem and future series at every step."""
-    fut = _maybe_broadcast(fut_side(panel, value), n_fut * n_steps)
+    fut = broadcast_if(fut_side(panel, value), n_fut * n_steps)
     return chem_side(panel, value).join(fut, "step").select("chem", "future", "step", "y", "x")
 
 
@@ -51,5 +47,5 @@ def lagged_pairs(panel: DataFrame, n_fut: int, n_steps: int, max_lag: int = 10,
                    F.when((F.col("step") - F.col("lag")).between(0, n_steps - 1),
                           F.col("step") - F.col("lag")).otherwise(F.col("step")).alias("step"),
                    F.when((F.col("step") - F.col("lag")).between(0, n_steps - 1), F.col("x")).alias("x")))
-    fut = _maybe_broadcast(fut, n_fut * n_steps * (2 * max_lag + 1))
+    fut = broadcast_if(fut, n_fut * n_steps * (2 * max_lag + 1))
     return chem_side(panel, value).join(fut, "step").select("chem", "future", "lag", "y", "x")

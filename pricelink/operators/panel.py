@@ -22,14 +22,16 @@ PANEL_COLUMNS = ["kind", "symbol", "step", "date", "level", "ret"]
 
 
 def feed_bounds(chem: DataFrame, fut: DataFrame):
-    """``(start, end, futures)``: earliest and latest ``ts`` over both feeds (their union,
-    not their overlap) and the sorted futures symbols, from one aggregation.  The futures
-    list is short: one entry per traded contract."""
-    stamps = (chem.select("ts", F.lit(None).cast("string").alias("fut"))
-              .unionByName(fut.select("ts", F.col("symbol").alias("fut"))))
+    """``(start, end, futures, n_chem)``: earliest and latest ``ts`` over both feeds (their
+    union, not their overlap), the sorted futures symbols and the number of chemical
+    symbols, from one aggregation.  The futures list is short: one entry per traded
+    contract; the chemical symbols are only counted."""
+    stamps = (chem.select("ts", F.lit(None).cast("string").alias("fut"), F.col("symbol").alias("chem"))
+              .unionByName(fut.select("ts", F.col("symbol").alias("fut"), F.lit(None).cast("string").alias("chem"))))
     row = stamps.agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
-                     F.sort_array(F.collect_set("fut")).alias("futs")).first()
-    return row["start"], row["end"], list(row["futs"] or [])
+                     F.sort_array(F.collect_set("fut")).alias("futs"),
+                     F.count_distinct("chem").alias("n_chem")).first()
+    return row["start"], row["end"], list(row["futs"] or []), int(row["n_chem"])
 
 
 def tag_feed(feed: DataFrame, kind: str) -> DataFrame:

@@ -41,7 +41,7 @@ def lead_lag(panel: Panel, max_lag: int = 10) -> DataFrame:
 def rolling_top_pairs(panel: Panel, n: int = 6, window: int = 60) -> DataFrame:
     """Trailing correlation series of the ``n`` most linked pairs, with step dates."""
     top = corr.top_pairs(pearson(panel), n)
-    rolled = corr.rolling_correlation(pairs_of(panel), top, window)
+    rolled = corr.rolling_correlation(pairs_of(panel), top, window, n)
     return rolled.select("chem", "future", "step",
                          panel.calendar.date_of(F.col("step")).alias("date"), "corr")
 

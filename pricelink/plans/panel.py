@@ -23,6 +23,7 @@ class Panel:
     chem: DataFrame  # cleaned chemical feed: ts, symbol, price
     fut: DataFrame  # futures feed as aligned: ts, symbol, price[, seq]
     fut_symbols: list[str]  # sorted futures contracts (a short, fixed-size list)
+    n_chem: int = 0  # number of chemical symbols: bounds every per-product table
 
     def series(self, kind: str) -> DataFrame:
         return self.frame.where(F.col("kind") == kind)
@@ -50,14 +51,14 @@ def prepare(history: DataFrame, settles: DataFrame, freq: str = "B", fill: str =
     chem = chem if chem is not None else chem_feed(history)
     parsed = parse_price_feed(settles)
     fut = daily_last_price(parsed).select("ts", "symbol", "price") if align == "exact" else parsed
-    start, end, fut_symbols = feed_bounds(chem, parsed)
+    start, end, fut_symbols, n_chem = feed_bounds(chem, parsed)
     calendar = make_calendar(start, end, freq)
     prices = tag_feed(chem, "chem").unionByName(tag_feed(fut, "fut"))
     frame = densify(land(prices, calendar, align), calendar, fill)
     if materialize:
         ensure_checkpoint_dir(frame.sparkSession)
         frame = frame.checkpoint(eager=True)
-    return Panel(frame, calendar, chem, fut, fut_symbols)
+    return Panel(frame, calendar, chem, fut, fut_symbols, n_chem)
 
 
 def panel_metadata(panel: Panel) -> DataFrame:

@@ -34,7 +34,7 @@ def refresh_panel(spark: SparkSession, lines: DataFrame, headers: DataFrame, his
                                  history=history)
     panel = prepare(export.history, settles, chem=chem_feed(export.history))
     written = write_panel(panel, out_dir)
-    return RefreshedPanel(Panel(written, panel.calendar, panel.chem, panel.fut, panel.fut_symbols),
+    return RefreshedPanel(Panel(written, panel.calendar, panel.chem, panel.fut, panel.fut_symbols, panel.n_chem),
                           export.history, export.added_rows)
 
 
@@ -58,7 +58,7 @@ def linkage_report(panel: Panel, out_dir: str, window: int = 60, max_lag: int =
     save("corr_top_pairs", top)
     top.coalesce(1).write.mode("overwrite").json(f"{out_dir}/corr_summary")
     pairs = linkage.pairs_of(panel)
-    save("rolling_corr_top_pairs", corr.rolling_correlation(pairs, top, window))
+    save("rolling_corr_top_pairs", corr.rolling_correlation(pairs, top, window, 6))
     save("crosscorr", linkage.lead_lag(panel, max_lag))
     by_order = save("granger_by_order", linkage.granger(panel, 5))
     min_p = save("granger_minp", granger_min_p(by_order))

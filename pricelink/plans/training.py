@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelink.config import ship_package
+from pricelink.config import PER_PRODUCT_MAX_ROWS, broadcast_if, ship_package
 from pricelink.functions import sgd
 from pricelink.operators import features as feats
 from pricelink.operators.frequency import horizon_steps
@@ -32,7 +32,7 @@ def check_targets(targets: DataFrame, panel: Panel) -> DataFrame:
     needs two).  valid: all of these and a positive update step.
     """
     chem = panel.chem.select("symbol").distinct().withColumn("known", F.lit(True))
-    t = targets.join(F.broadcast(chem), "symbol", "left")
+    t = targets.join(broadcast_if(chem, panel.n_chem), "symbol", "left")
     hs = horizon_steps(F.col("horizon"))
     known = F.coalesce(F.col("known"), F.lit(False))
     lags_ok = F.coalesce(F.col("lags") >= 2, F.lit(False))
@@ -67,7 +67,7 @@ def build_features(panel: Panel, targets: DataFrame, require_label: bool = True)
     """``symbol, step, date, features, y`` for targets given as ``symbol, lags, horizon_steps``."""
     n_fut, n_steps = _sizes(panel)
     return feats.assemble(panel.frame, targets.select("symbol", "lags", "horizon_steps"),
-                          n_fut, n_steps, require_label)
+                          n_fut, n_steps, require_label, products=panel.n_chem)
 
 
 def latest_feature_rows(panel: Panel, targets: DataFrame) -> DataFrame:
@@ -92,9 +92,9 @@ def _chunk(targets: DataFrame) -> DataFrame:
 def standardization(panel: Panel, targets: DataFrame) -> DataFrame:
     """Per target and feature: mean and scale over the first max(step, 200) rows."""
     rows = build_features(panel, targets)
-    stats = feats.standardization(rows, _chunk(targets))
+    stats = feats.standardization(rows, _chunk(targets), panel.n_chem)
     names = names_for(panel, targets)
-    return (stats.join(F.broadcast(names), "symbol")
+    return (stats.join(broadcast_if(names, panel.n_chem, PER_PRODUCT_MAX_ROWS), "symbol")
             .select("symbol", "position", F.element_at("feature_names", F.col("position")).alias("feature_name"),
                     "mean", "scale", "rows_used"))
 
@@ -107,7 +107,7 @@ def compatibility(panel: Panel, latest: DataFrame) -> DataFrame:
     equal today's names (same futures, same order, same lags)."""
     futs = panel.symbols("fut")
     chem = panel.chem.select("symbol").distinct().withColumn("known", F.lit(True))
-    m = latest.join(F.broadcast(chem), "symbol", "left")
+    m = latest.join(broadcast_if(chem, panel.n_chem), "symbol", "left")
     known = F.coalesce(F.col("known"), F.lit(False))
     current = feats.feature_names(F.col("symbol"), F.col("lags"), futs)
     return m.select(
@@ -127,7 +127,7 @@ def scored_rows(panel: Panel, models: DataFrame) -> DataFrame:
     symbol, features built with the model's own lags and horizon."""
     rows = build_features(panel, models.select("symbol", "lags", "horizon_steps"))
     m = models.select("symbol", "mean", "scale", "coef", "intercept")
-    return rows.join(F.broadcast(m), "symbol").select(
+    return rows.join(broadcast_if(m, panel.n_chem, PER_PRODUCT_MAX_ROWS), "symbol").select(
         "symbol", "step", "date", "y", feats.score().alias("prediction"))
 
 
@@ -161,7 +161,7 @@ def predict_next(panel: Panel, models: DataFrame) -> DataFrame:
     feature row, built with the model's own lags and horizon."""
     latest = latest_feature_rows(panel, models.select("symbol", "lags", "horizon_steps"))
     m = models.select("symbol", "mean", "scale", "coef", "intercept")
-    return latest.join(F.broadcast(m), "symbol").select(
+    return latest.join(broadcast_if(m, panel.n_chem, PER_PRODUCT_MAX_ROWS), "symbol").select(
         "symbol", "step", "date", feats.score().alias("predicted_next_return"))
 
 
@@ -217,9 +217,9 @@ def _run_learner(rows: DataFrame, params: DataFrame) -> DataFrame:
     return left.groupBy("symbol").cogroup(right.groupBy("symbol")).applyInPandas(_learn, LEARN_SCHEMA)
 
 
-def _std_arrays(rows: DataFrame, targets: DataFrame) -> DataFrame:
+def _std_arrays(rows: DataFrame, targets: DataFrame, products: int = 0) -> DataFrame:
     """``symbol, mean, scale`` arrays in feature order over each target's first chunk."""
-    stats = feats.standardization(rows, _chunk(targets))
+    stats = feats.standardization(rows, _chunk(targets), products)
     return stats.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("position", "mean", "scale"))).alias("s")
                                        ).select("symbol", F.col("s.mean").alias("mean"), F.col("s.scale").alias("scale"))
 
@@ -233,12 +233,12 @@ def _next_versions(saved: DataFrame | None, targets: DataFrame) -> DataFrame:
 
 
 def fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
-             saved: DataFrame | None = None, learn_rest: bool = False) -> DataFrame:
+             saved: DataFrame | None = None, learn_rest: bool = False, products: int = 0) -> DataFrame:
     """A fresh model per target fitted on its first max(step, 200) rows of ``rows``
     (``symbol, step, date, features, y``); with ``learn_rest`` the later rows are then
     learned in order.  Rows of the model store layout with the next free version, plus
-    ``rows_used``."""
-    std = _std_arrays(rows, targets)
+    ``rows_used``.  ``products`` bounds the number of targets (for broadcast decisions)."""
+    std = _std_arrays(rows, targets, products)
     params = std.join(_chunk(targets), "symbol").select(
         "symbol", "mean", "scale", "chunk", F.lit(learn_rest).alias("learn_rest"),
         F.lit(None).cast("array<double>").alias("coef"), F.lit(None).cast("double").alias("intercept"),
@@ -246,7 +246,7 @@ def fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
     learned = _run_learner(rows, params)
     info = (targets.select("symbol", "lags", "horizon_steps").join(names.select("symbol", "feature_names"), "symbol")
             .join(_next_versions(saved, targets), "symbol"))
-    return (learned.join(std, "symbol").join(F.broadcast(info), "symbol")
+    return (learned.join(std, "symbol").join(broadcast_if(info, products, PER_PRODUCT_MAX_ROWS), "symbol")
             .select("symbol", "version", "feature_names", "mean", "scale", "coef", "intercept", "t",
                     "trained_through", "lags", "horizon_steps", F.lit(freq).alias("freq"), "rows_used"))
 
@@ -256,14 +256,15 @@ def fit_initial(panel: Panel, targets: DataFrame, saved: DataFrame | None = None
     """:func:`fit_rows` over the panel's feature rows for targets
     ``symbol, lags, horizon_steps, step``."""
     return fit_rows(build_features(panel, targets), targets, names_for(panel, targets), panel.calendar.freq,
-                    saved, learn_rest)
+                    saved, learn_rest, panel.n_chem)
 
 
-def update_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
+def update_rows(rows: DataFrame, models: DataFrame, products: int = 0) -> DataFrame:
     """Continue each model on its ``rows`` dated after its ``trained_through``, with its
     frozen standardization.  Models without new rows give no row; the others come back as
     the next version with ``rows_used``."""
-    fresh = rows.join(F.broadcast(models.select("symbol", F.col("trained_through").alias("tt"))), "symbol") \
+    seen = models.select("symbol", F.col("trained_through").alias("tt"))
+    fresh = rows.join(broadcast_if(seen, products), "symbol") \
         .where(F.col("date") > F.col("tt")).drop("tt")
     params = models.select("symbol", "mean", "scale", F.lit(0).alias("chunk"), F.lit(False).alias("learn_rest"),
                            "coef", "intercept", "t")
@@ -275,7 +276,8 @@ def update_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 def update_models(panel: Panel, models: DataFrame) -> DataFrame:
     """:func:`update_rows` over feature rows built with each model's lags and horizon."""
-    return update_rows(build_features(panel, models.select("symbol", "lags", "horizon_steps")), models)
+    return update_rows(build_features(panel, models.select("symbol", "lags", "horizon_steps")), models,
+                       panel.n_chem)
 
 
 def as_store_rows(updates: DataFrame, models: DataFrame) -> DataFrame:
@@ -285,7 +287,7 @@ def as_store_rows(updates: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
-                       saved: DataFrame | None) -> DataFrame:
+                       saved: DataFrame | None, products: int = 0) -> DataFrame:
     """Bring every target's model up to date from feature ``rows``.
 
     A target whose newest saved model is compatible (same feature names, lags and horizon)
@@ -301,13 +303,13 @@ def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, fr
         latest = latest_models(saved)
         want = targets.select("symbol", F.col("lags").alias("tl"), F.col("horizon_steps").alias("th")).join(
             names.select("symbol", F.col("feature_names").alias("tn")), "symbol")
-        ok = latest.join(F.broadcast(want), "symbol").where(
+        ok = latest.join(broadcast_if(want, products, PER_PRODUCT_MAX_ROWS), "symbol").where(
             (F.col("lags") == F.col("tl")) & (F.col("horizon_steps") == F.col("th"))
             & (F.col("feature_names") == F.col("tn"))).drop("tl", "th", "tn")
-        resumed = as_store_rows(update_rows(rows, ok), ok).withColumn("action", F.lit("resumed"))
+        resumed = as_store_rows(update_rows(rows, ok, products), ok).withColumn("action", F.lit("resumed"))
         parts.append(resumed)
         fresh_targets = targets.join(ok.select("symbol"), "symbol", "left_anti")
-    fitted = fit_rows(rows, fresh_targets, names, freq, saved, learn_rest=True).drop("rows_used") \
+    fitted = fit_rows(rows, fresh_targets, names, freq, saved, learn_rest=True, products=products).drop("rows_used") \
         .withColumn("action", F.lit("fitted"))
     parts.append(fitted)
     out = parts[0]
@@ -319,7 +321,7 @@ def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, fr
 def resume_or_fit(panel: Panel, targets: DataFrame, saved: DataFrame | None) -> DataFrame:
     """:func:`resume_or_fit_rows` over the panel's feature rows."""
     return resume_or_fit_rows(build_features(panel, targets), targets, names_for(panel, targets),
-                              panel.calendar.freq, saved)
+                              panel.calendar.freq, saved, panel.n_chem)
 
 
 def _train_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -362,8 +364,8 @@ def train(panel: Panel, targets: DataFrame, saved: DataFrame | None = None) -> D
     columns plus ``r2, mae, train_rows, test_rows``)."""
     rows = build_features(panel, targets)
     ship_package(rows.sparkSession)
-    data = rows.join(F.broadcast(targets.select("symbol", "horizon_steps", *[
-        F.greatest(F.col("step"), F.lit(FIRST_CHUNK)).alias("chunk")])), "symbol")
+    settings = targets.select("symbol", "horizon_steps", F.greatest(F.col("step"), F.lit(FIRST_CHUNK)).alias("chunk"))
+    data = rows.join(broadcast_if(settings, panel.n_chem), "symbol")
     runs = (data.select("symbol", "step", "date", "features", "y", "horizon_steps", "chunk")
             .groupBy("symbol").applyInPandas(_train_group, TRAIN_SCHEMA))
     names = names_for(panel, targets)

@@ -22,6 +22,7 @@ def run_training_stream(spark: SparkSession, features_path: str, targets: DataFr
     model per symbol from the store afterwards."""
     targets = targets.cache()
     names = names.cache()
+    products = targets.count()  # bounds the per-target tables joined in every micro-batch
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("symbol", "step", "date", "features", "y").join(
@@ -31,7 +32,7 @@ def run_training_stream(spark: SparkSession, features_path: str, targets: DataFr
         staged = f"{checkpoint}/staged/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(staged)  # cut lineage: the batch is read twice
         rows = spark.read.parquet(staged)
-        models = resume_or_fit_rows(rows, targets, names, freq, store.read())
+        models = resume_or_fit_rows(rows, targets, names, freq, store.read(), products)
         store.append(models.drop("action"))
 
     stream = read_stream(spark, features_path, max_files_per_trigger)
