@@ -84,13 +84,15 @@ def realized_monthly_prices(lines: DataFrame, headers: DataFrame, min_date=DEFAU
     if on_or_after is not None:
         since = on_or_after.replace(day=1)
     priced = priced_invoice_lines(lines, headers, min_date, rules, since=since)
-    priced = priced.where(F.col("gallon_micros").isNotNull())
     if after is not None:
         priced = priced.where(F.col("month_end") > F.lit(after))
     if on_or_after is not None:
         priced = priced.where(F.col("month_end") >= F.lit(on_or_after))
+    # Unpriced lines (no gallon rule, zero quantity) are left out by counting only priced
+    # ones and dropping groups with none, rather than by a row filter, which the optimizer
+    # would push below the join and evaluate the whole price expression twice per line.
     monthly = priced.groupBy("month_end", "item").agg(
-        F.sum("gallon_micros").alias("micros"), F.count(F.lit(1)).alias("n"))
+        F.sum("gallon_micros").alias("micros"), F.count("gallon_micros").alias("n")).where(F.col("n") > 0)
     return monthly.select(F.col("month_end").alias("date"), F.col("item").alias("symbol"),
                           mean_half_up(F.col("micros"), F.col("n")).alias("price"))
 
