@@ -135,6 +135,11 @@ def lead_lag_correlation(spark: SparkSession, tables: str) -> DataFrame:
     return linkage.lead_lag(_panel(spark, tables), 10)
 
 
+def linkage_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """The six most linked pairs with Pearson, Spearman, Granger and cointegration side by side."""
+    return linkage.linkage_summary(_panel(spark, tables), 6, 5)
+
+
 def peak_lead_lag(spark: SparkSession, tables: str) -> DataFrame:
     return corr.peak_lead_lag(lead_lag_correlation(spark, tables))
 

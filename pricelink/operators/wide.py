@@ -1,8 +1,8 @@
-"""Wide layout of a long panel, for export only (never on the analysis path)."""
+"""Wide layout of a long panel, for export and reading back (never on the analysis path)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,38 @@ def to_wide(panel: DataFrame, chem: list[str], fut: list[str]) -> DataFrame:
     names = wide_columns(sorted(chem), sorted(fut))
     wide = cells.groupBy("step", "date").pivot("name", names).agg(F.first("value"))
     return wide.orderBy("step").select("date", *[F.col(f"`{n}`") for n in names])
+
+
+_BLOCKS = (("lvl_chem_", "chem", "level"), ("lvl_fut_", "fut", "level"), ("chem_", "chem", "ret"), ("fut_", "fut", "ret"))
+
+
+def wide_symbols(columns: list[str]) -> tuple[list[str], list[str]]:
+    """Chemical and futures symbols named by the level columns of a wide table.  Level
+    prefixes are tested first, so a symbol may itself hold underscores."""
+    chem, fut = [], []
+    for c in columns:
+        if c.startswith("lvl_chem_"):
+            chem.append(c[len("lvl_chem_"):])
+        elif c.startswith("lvl_fut_"):
+            fut.append(c[len("lvl_fut_"):])
+    return chem, fut
+
+
+def from_wide(wide: DataFrame, step: Column) -> DataFrame:
+    """The long panel ``kind, symbol, step, date, level, ret`` of a wide table.
+
+    Each date row becomes one row per series by exploding an array of per-series structs,
+    a narrow operation: no shuffle and no per-row Python.  ``step`` maps ``date`` to its
+    calendar step.  A series missing its return column (or level column) reads as NULL.
+    """
+    chem, fut = wide_symbols(wide.columns)
+    present = set(wide.columns)
+
+    def cell(name: str) -> Column:
+        return F.col(f"`{name}`").cast("double") if name in present else F.lit(None).cast("double")
+
+    series = [F.struct(F.lit(kind).alias("kind"), F.lit(s).alias("symbol"),
+                       cell(f"lvl_{kind}_{s}").alias("level"), cell(f"{kind}_{s}").alias("ret"))
+              for kind, syms in (("chem", chem), ("fut", fut)) for s in syms]
+    return (wide.select(step.alias("step"), "date", F.explode(F.array(*series)).alias("c"))
+            .select("c.kind", "c.symbol", "step", "date", "c.level", "c.ret"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelink.config import broadcast_if
 from pricelink.operators import correlation as corr
 from pricelink.operators.moments import correlation, lagged_moments
 from pricelink.operators.pairs import lagged_pairs, pair_series
@@ -46,6 +47,51 @@ def rolling_top_pairs(panel: Panel, n: int = 6, window: int = 60) -> DataFrame:
                          panel.calendar.date_of(F.col("step")).alias("date"), "corr")
 
 
+SUMMARY_COLUMNS = ["rank", "chem", "future", "pearson", "spearman", "granger_min_p", "granger_order",
+                   "coint_p", "coint_status"]
+
+
+def summarize(top: DataFrame, spearman: DataFrame, min_p: DataFrame, coint: DataFrame, n: int) -> DataFrame:
+    """One report row per ranked pair of ``top`` (at most ``n`` rows, ``rank, chem, future,
+    pearson``) with its Spearman correlation, smallest Granger p-value and the order reaching
+    it, and its cointegration p-value and status, in rank order.
+
+    The statistics tables may cover every pair; each is first cut to the top pairs by a
+    semi-join against the broadcast top list, so only ``n`` rows per table meet in the joins.
+    """
+    keys = ["chem", "future"]
+    chosen = broadcast_if(top.select(*keys), n)
+
+    def only_top(df: DataFrame, *cols) -> DataFrame:
+        return df.join(chosen, keys, "left_semi").select(*keys, *cols)
+
+    out = (top.join(only_top(spearman, "spearman"), keys, "left")
+           .join(only_top(min_p, F.col("min_p").alias("granger_min_p"), F.col("best_order").alias("granger_order")),
+                 keys, "left")
+           .join(only_top(coint, F.col("p_value").alias("coint_p"), F.col("status").alias("coint_status")),
+                 keys, "left"))
+    return out.select(*SUMMARY_COLUMNS).orderBy("rank")
+
+
+def linkage_summary(panel: Panel, n: int = 6, max_lag: int = 5) -> DataFrame:
+    """The ``n`` most linked pairs by absolute Pearson correlation, each with its signed
+    Pearson and Spearman correlations, Granger minimum p-value (orders 1 to ``max_lag``)
+    and Engle-Granger p-value on returns: the headline table of the linkage report.
+
+    Pearson runs over every pair; the rank correlation and both regression tests run only
+    on the top pairs' series.  The top list is a bounded ``n``-row report, so it is fetched
+    once and reused by every branch instead of being recomputed per join.
+    """
+    from pricelink.operators.causality import cointegration as coint
+    from pricelink.operators.causality import granger_by_order, granger_min_p
+
+    ranked = corr.top_pairs(pearson(panel), n)
+    top = panel.frame.sparkSession.createDataFrame(ranked.collect(), ranked.schema)
+    pairs = pairs_of(panel).join(broadcast_if(top.select("chem", "future"), n), ["chem", "future"], "left_semi")
+    return summarize(top, corr.spearman_by_pair(pairs), granger_min_p(granger_by_order(pairs, max_lag)),
+                     coint(pairs), n)
+
+
 # Reference SQL (DuckDB dialect) for the pair statistics, on top of the panel CTEs.
 def _pairs_sql(cte: str) -> str:
     return "WITH " + cte + r""",

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pricelink.config import ensure_checkpoint_dir
 from pricelink.operators.calendar import make_calendar
-from pricelink.operators.panel import densify, feed_bounds, land, tag_feed
+from pricelink.operators.panel import PANEL_COLUMNS, densify, feed_bounds, land, tag_feed
+from pricelink.operators.wide import from_wide
 from pricelink.sources.feeds import chem_feed, daily_last_price, parse_price_feed
 
 
@@ -91,8 +92,25 @@ def metadata_json(meta: DataFrame) -> str:
     return json.dumps(meta.first().asDict(), indent=2)
 
 
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("kind", "symbol", "step", "date", "level", "ret")
+def read_panel(spark: SparkSession, path: str, layout: str = "long", freq: str = "B") -> DataFrame:
+    """The panel written at ``path`` as ``kind, symbol, step, date, level, ret``.
+
+    ``long`` reads the layout :func:`write_panel` writes.  ``wide`` reads the export layout
+    (a row per date, level and return columns per series) and unpivots it; steps are
+    recovered from the dates on a calendar of frequency ``freq`` spanning the table's first
+    and last date, found by one aggregate.
+    """
+    if layout == "long":
+        return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    if layout != "wide":
+        raise ValueError(f"unknown panel layout {layout!r}; expected 'long' or 'wide'")
+    wide = spark.read.parquet(path)
+    bounds = wide.agg(F.min("date"), F.max("date")).first()
+    if bounds[0] is None:
+        return spark.createDataFrame([], "kind string, symbol string, step int, date timestamp_ntz, "
+                                         "level double, ret double")
+    calendar = make_calendar(bounds[0], bounds[1], freq)
+    return from_wide(wide, calendar.exact_step(F.col("date"))).select(*PANEL_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the prepared panel over the tables registered as views

@@ -63,6 +63,9 @@ def linkage_report(panel: Panel, out_dir: str, window: int = 60, max_lag: int =
     by_order = save("granger_by_order", linkage.granger(panel, 5))
     min_p = save("granger_minp", granger_min_p(by_order))
     coint = save("cointegration_p", linkage.cointegration(panel, on="ret"))
+    linkage.summarize(top, spearman, min_p, coint, 6).coalesce(1).write.mode("overwrite").json(
+        f"{out_dir}/linkage_summary")
+    outputs["linkage_summary"] = f"{out_dir}/linkage_summary"
     save("granger_minp_matrix", corr.pair_matrix(min_p, "min_p", panel.fut_symbols), fmt="csv")
     save("cointegration_p_matrix", corr.pair_matrix(coint, "p_value", panel.fut_symbols), fmt="csv")
     return outputs
@@ -78,7 +81,8 @@ def refresh_all(spark: SparkSession, lines: DataFrame, headers: DataFrame, histo
                ("prepare", "panel", f"{out_dir}/panel", panel.frame.count()),
                ("prepare", "panel_meta", f"{out_dir}/panel_meta", 1)]
     for name, path in linkage_report(panel, f"{out_dir}/linkage").items():
-        reader = spark.read.option("header", True).csv if name.endswith("_matrix") else spark.read.parquet
+        reader = (spark.read.option("header", True).csv if name.endswith("_matrix")
+                  else spark.read.json if name == "linkage_summary" else spark.read.parquet)
         outputs.append(("linkage", name, path, reader(path).count()))
     valid = training.valid_targets(targets, panel)
     metrics = training.train_and_save(panel, valid, saved, f"{out_dir}/models", f"{out_dir}/metrics")
