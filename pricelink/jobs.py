@@ -21,7 +21,7 @@ from pricelink.operators import panel as panel_ops
 from pricelink.operators.frequency import base_frequency
 from pricelink.operators.panel import tag_feed
 from pricelink.operators.wide import to_wide
-from pricelink.plans.panel import Panel, prepare
+from pricelink.plans.panel import Panel, prepare, read_panel
 from pricelink.plans.panel import panel_metadata as describe_panel
 from pricelink.sources import feeds
 from pricelink.sources.model_store import ModelStore, latest_models
@@ -90,6 +90,14 @@ def wide_panel_export(spark: SparkSession, tables: str) -> DataFrame:
     return to_wide(p.frame, p.symbols("chem"), p.symbols("fut"))
 
 
+def panel_from_wide_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The wide export written as Parquet and read back as the long panel: what a consumer
+    of the export file gets, and proof that the export loses nothing."""
+    out = fresh_dir(spark, "wide_panel")
+    wide_panel_export(spark, tables).write.parquet(out)
+    return read_panel(spark, out, layout="wide", freq="B")
+
+
 def alignment_losses(spark: SparkSession, tables: str) -> DataFrame:
     """Per series, how many prices exact alignment loses."""
     p = _panel(spark, tables)

@@ -21,6 +21,7 @@ CASES = [
     ("daily_last_price", panel_plan.DAILY_LAST_PRICE_SQL, ["ts", "symbol"]),
     ("business_day_calendar", panel_plan.BUSINESS_DAY_CALENDAR_SQL, ["step"]),
     ("prepare_panel", panel_plan.PREPARE_PANEL_SQL, ["kind", "symbol", "step"]),
+    ("panel_from_wide_export", panel_plan.PREPARE_PANEL_SQL, ["kind", "symbol", "step"]),
     ("asof_aligned_panel", panel_plan.ASOF_ALIGNED_PANEL_SQL, ["kind", "symbol", "step"]),
     ("backward_filled_panel", panel_plan.BACKWARD_FILLED_PANEL_SQL, ["kind", "symbol", "step"]),
     ("unfilled_panel", panel_plan.UNFILLED_PANEL_SQL, ["kind", "symbol", "step"]),
