@@ -29,13 +29,18 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh temporary folder is
-    created and registered as the checkpoint folder.
+    Only when neither is set in a local-mode session, where driver and executors share one
+    machine, a fresh temporary folder is created and registered as the checkpoint folder;
+    on a cluster a machine-local folder would be invisible to the executors, so the setting
+    is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach "
+                               "(for example on HDFS or an object store) before running pricelink jobs")
         root = tempfile.mkdtemp(prefix="pricelink-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
