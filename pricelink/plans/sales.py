@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
+from pricelink.config import ensure_checkpoint_dir
 from pricelink.functions.decimals import MONEY, mean_half_up, micros_to_money, ratio_micros, to_money
 from pricelink.functions.units import DEFAULT_GALLON_RULES, gallons_per_unit
 from pricelink.sources.feeds import write_prices_csv
@@ -132,29 +133,41 @@ def merge_keep_existing(history: DataFrame | None, new: DataFrame) -> DataFrame:
 
 
 def incremental_prices(history: DataFrame | None, lines: DataFrame, headers: DataFrame,
-                       min_date=DEFAULT_MIN_DATE, rules=DEFAULT_GALLON_RULES, mode: str = "append"):
+                       min_date=DEFAULT_MIN_DATE, rules=DEFAULT_GALLON_RULES, mode: str = "append",
+                       materialize: bool = False):
     """The merged history and the rows it adds.
 
     ``append``: months after the watermark are added; exported months never change, so
     documents posted late for them are ignored.  ``restate``: the last exported month is
     recomputed as well and its recomputed prices replace the exported ones.
+    With ``materialize`` the added rows (one per new month and item, small next to the
+    invoice lines) are checkpointed to the shared folder first, so counting them and
+    merging them scan the invoice tables once.
     Returns ``(merged, added)``.
     """
+    if mode not in ("append", "restate"):
+        raise ValueError(f"unknown export mode {mode!r}; use 'append' or 'restate'")
     watermark = last_exported_date(history)
+
+    def done(new: DataFrame) -> DataFrame:
+        if not materialize:
+            return new
+        ensure_checkpoint_dir(new.sparkSession)
+        return new.checkpoint(eager=True)
+
     if watermark is None:
-        new = realized_monthly_prices(lines, headers, min_date, rules)
+        new = done(realized_monthly_prices(lines, headers, min_date, rules))
         return new, new
     if mode == "append":
-        new = realized_monthly_prices(lines, headers, min_date, rules, after=watermark)
+        new = done(realized_monthly_prices(lines, headers, min_date, rules, after=watermark))
         return merge_keep_existing(history, new), new
     if mode == "restate":
-        new = realized_monthly_prices(lines, headers, min_date, rules, on_or_after=watermark)
+        new = done(realized_monthly_prices(lines, headers, min_date, rules, on_or_after=watermark))
         prio = F.when(F.col("date") == F.lit(watermark), 1).otherwise(0)
         both = (history.select("date", "symbol", "price", prio.alias("origin"))
                 .unionByName(new.select("date", "symbol", "price", F.lit(0).alias("origin"))))
         merged = both.groupBy("date", "symbol").agg(F.min_by("price", "origin").alias("price"))
         return merged, new
-    raise ValueError(f"unknown export mode {mode!r}; use 'append' or 'restate'")
 
 
 @dataclass
@@ -176,7 +189,7 @@ def export_prices(spark: SparkSession, history_path: str | None, lines: DataFram
             history.limit(1).count()
         except Exception:  # absent or unreadable history: export everything
             history = None
-    merged, added = incremental_prices(history, lines, headers, min_date, rules, mode)
+    merged, added = incremental_prices(history, lines, headers, min_date, rules, mode, materialize=True)
     added_rows = added.count()
     write_prices_csv(merged, out_path)
     written = read_history_csv(spark, out_path)
