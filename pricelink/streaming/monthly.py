@@ -22,11 +22,12 @@ def monthly_sums_stream(lines: DataFrame, headers: DataFrame, min_date=DEFAULT_M
     mean equals the batch result; months never close, so late lines still count."""
     since = _first_of_month_after(after) if after is not None else None
     priced = priced_invoice_lines(lines, headers, min_date, since=since)
-    priced = priced.where(F.col("gallon_micros").isNotNull())
     if after is not None:
         priced = priced.where(F.col("month_end") > F.lit(after))
+    # Only priced lines are counted; a group is emitted once it has one.  Counts never
+    # decrease, so the filter after the aggregate is safe in update mode.
     return priced.groupBy(F.col("month_end").alias("date"), F.col("item").alias("symbol")).agg(
-        F.sum("gallon_micros").alias("micros"), F.count(F.lit(1)).alias("n"))
+        F.sum("gallon_micros").alias("micros"), F.count("gallon_micros").alias("n")).where(F.col("n") > 0)
 
 
 def _prices(table: DataFrame) -> DataFrame:
