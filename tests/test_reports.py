@@ -72,3 +72,38 @@ def test_wide_layout_keeps_symbols_with_underscores_and_null_cells(spark):
     to_wide(long, ["A_1"], ["F"]).write.parquet(out)
     back = read_panel(spark, out, layout="wide", freq="B")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+    def set(self, key, value):
+        raise AssertionError("a cluster session must not be given a local folder")
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+
+    def getCheckpointDir(self):
+        return None
+
+    def setCheckpointDir(self, path):
+        raise AssertionError("a cluster session must not be given a local folder")
+
+
+class _Session:
+    # stands in for a session on a cluster master with no checkpoint folder configured
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_a_cluster_session_without_a_shared_folder_is_refused():
+    import pytest
+
+    from pricelink.config import work_root
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_root(_Session("spark://master:7077"))
