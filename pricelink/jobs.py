@@ -233,6 +233,11 @@ def check_train_targets(spark: SparkSession, tables: str) -> DataFrame:
     return training.check_targets(read_table(spark, tables, "train_targets"), _panel(spark, tables))
 
 
+def train_targets_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per training target: can it train, why not, and the span of its feature rows."""
+    return training.targets_report(read_table(spark, tables, "train_targets"), _panel(spark, tables))
+
+
 def build_features(spark: SparkSession, tables: str) -> DataFrame:
     """Lagged features and forward-return label per valid target and step."""
     p = _panel(spark, tables)

@@ -59,6 +59,32 @@ def valid_targets(targets: DataFrame, panel: Panel, symbols: list[str] | None =
     return targets.join(ok, "symbol").select("symbol", "lags", "horizon_steps", "step")
 
 
+def targets_report(targets: DataFrame, panel: Panel) -> DataFrame:
+    """``symbol, valid, reason, feature_rows, first_step, last_step, first_date, last_date``
+    per training target, before any model work: whether it can train, the first reason it
+    cannot, and how many labelled feature rows it has and where they start and end.
+
+    Feature rows are built once for all valid targets and reduced per symbol by one
+    grouped aggregate; invalid targets report no rows.  A valid target with no complete
+    feature row (a history shorter than its lags and horizon) is reported as unable to
+    train as well.
+    """
+    checked = check_targets(targets, panel)
+    rows = build_features(panel, valid_targets(targets, panel))
+    spans = rows.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("feature_rows"), F.min("step").alias("first_step"),
+        F.max("step").alias("last_step"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    t = checked.join(broadcast_if(spans, panel.n_chem), "symbol", "left")
+    n = F.coalesce(F.col("feature_rows"), F.lit(0))
+    reason = (F.when(~F.col("known"), F.lit("unknown symbol"))
+              .when(F.col("horizon_steps").isNull(), F.lit("horizon is not a whole number of calendar steps"))
+              .when(~F.col("lags_ok"), F.lit("fewer than two lags"))
+              .when(~F.col("valid"), F.lit("update step below one"))
+              .when(n == 0, F.lit("no complete feature row")))
+    return t.select("symbol", (F.col("valid") & (n > 0)).alias("valid"), reason.alias("reason"),
+                    n.alias("feature_rows"), "first_step", "last_step", "first_date", "last_date")
+
+
 def _sizes(panel: Panel) -> tuple[int, int]:
     return len(panel.fut_symbols), panel.calendar.n_steps
 

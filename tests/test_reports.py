@@ -107,3 +107,25 @@ def test_a_cluster_session_without_a_shared_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_root(_Session("spark://master:7077"))
+
+
+def test_targets_report_counts_the_feature_rows_of_every_target(spark, tables_small):
+    from pricelink.plans import training
+
+    panel = _panel(spark, tables_small)
+    targets = read_table(spark, tables_small, "train_targets")
+    got = {r.symbol: r for r in training.targets_report(targets, panel).collect()}
+    checked = {r.symbol: r for r in training.check_targets(targets, panel).collect()}
+    assert set(got) == {r.symbol for r in targets.select("symbol").collect()}
+    rows = training.build_features(panel, training.valid_targets(targets, panel)).collect()
+    for sym, r in got.items():
+        mine = [x for x in rows if x.symbol == sym]
+        assert r.feature_rows == len(mine)
+        assert r.valid == (checked[sym].valid and len(mine) > 0)
+        assert (r.reason is None) == r.valid
+        if mine:
+            assert (r.first_step, r.last_step) == (min(x.step for x in mine), max(x.step for x in mine))
+        else:
+            assert r.first_step is None and r.last_step is None
+        if not checked[sym].known:
+            assert r.reason == "unknown symbol"
