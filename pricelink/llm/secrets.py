@@ -88,8 +88,8 @@ def randomness(tokens: DataFrame) -> DataFrame:
     equal = total(pairs("classes", lambda a, b: (a == b).cast("double")))
     runs = (equal - (n - 1) * same) / F.sqrt((n - 1) * same * (1 - same))
     mean = total("codes") / n
-    spread = total(F.transform("codes", lambda c: F.pow(c, F.lit(2)))) - n * mean * mean
-    joint = total(pairs("codes", lambda a, b: a * b)) - n * mean * mean
+    spread = total(F.transform("codes", lambda c: F.pow(c - mean, F.lit(2))))
+    joint = total(pairs("codes", lambda a, b: (a - mean) * (b - mean)))
     serial = F.abs(F.when(spread > 0, joint / spread).otherwise(1.0)) * F.sqrt(n)
     fisher = -2 * (F.log(_upper_tail(chi)) + F.log(_upper_tail(runs)) + F.log(F.least(F.lit(1.0), 2 * _upper_tail(serial))))
     # Upper tail of a chi-squared variable with six degrees of freedom.
