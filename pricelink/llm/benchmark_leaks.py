@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelink.config import broadcast_if
+from pricelink.llm.minimisers import gram_hashes
 from pricelink.llm.tables import ready_for_python, saved, text_of, without
 from pricelink.sources.tables import read_table
 
@@ -29,68 +31,58 @@ UNITS = frozenset((
     "percent dollars cents euros miles meters metres kilometers feet inches pounds kilograms grams liters litres degrees mph kph").split())
 _ENDS = " \t.,;:!?\"'()[]{}<>*_`~|#&%$"
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|st|nd|rd|th)?$")
-_STEP = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the rolling hash
 
 
-def _forms(word: str) -> tuple[str, str, bool]:
-    """The template word at the start of a sentence and inside one, and whether ``word`` ends a
-    sentence.  An empty template word is left out."""
-    core = word.strip(_ENDS)
-    if _NUMBER.match(core):
-        return "<number>", "<number>", False
-    small = core.lower()
-    name = len(core) > 1 and core[0].isupper() and core[1:].islower()
-    return small, "<name>" if name else small, word.rstrip("\"')]")[-1:] in (".", "!", "?", ":")
+# What the low bits of a word's code say of it.
+ENDS, NAME, NUMBER_SLOT, UNIT = 1, 2, 4, 8
 
 
-class _Codes(dict):
-    """Numbers the words met, and holds for each number the hashes of its two forms and what the
-    next word needs to know."""
+def _slot(name: str) -> int:
+    return xxhash.xxh64_intdigest(name) & ~15
 
-    def __init__(self):
-        super().__init__()
-        self.hashes = np.zeros((CACHED, 2), np.uint64)  # at the start of a sentence, inside one
-        self.kinds = np.zeros((CACHED, 3), bool)        # ends a sentence, is a number, may be a unit
 
-    def __missing__(self, word):
-        import xxhash
+_NAME_CODE, _NUMBER_CODE, _UNIT_CODE = _slot("<name>"), _slot("<number>"), _slot("<unit>")
 
-        i = len(self)
-        if i == len(self.hashes):
-            self.hashes, self.kinds = (np.concatenate([x, np.zeros_like(x)]) for x in (self.hashes, self.kinds))
-        first, inside, ends = _forms(word)
-        self.hashes[i] = [xxhash.xxh64_intdigest(x) if x else 0 for x in (first, inside)]
-        self.kinds[i] = ends, first == "<number>", first in UNITS
-        self[word] = i
-        return i
+
+class _Codes(dict):
+    """The code of each word met: a hash of it in small letters without signs at its ends, and in
+    the low four bits whether it ends a sentence, may be a name, is a number or may be a unit."""
+
+    def __missing__(self, word):
+        if word.islower() and word.isalpha():
+            code = xxhash.xxh64_intdigest(word) & ~15 | (UNIT if word in UNITS else 0)
+        else:
+            core = word.strip(_ENDS)
+            if _NUMBER.match(core):
+                code = _NUMBER_CODE | NUMBER_SLOT
+            else:
+                small = core.lower()
+                code = xxhash.xxh64_intdigest(small) & ~15 if small else 0
+                if core[:1].isupper() and core[1:].islower():
+                    code |= NAME
+                if word.rstrip("\"')]")[-1:] in (".", "!", "?", ":"):
+                    code |= ENDS
+                if small in UNITS:
+                    code |= UNIT
+        self[word] = code
+        return code
 
 
 def template(words: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the template words, and the position in ``words`` of each."""
-    import xxhash
-
-    if len(codes) > CACHED // 2:
+    if len(codes) > CACHED:
         codes.clear()
-    at = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    if not len(at):
-        return np.zeros(0, np.uint64), at
-    kinds = codes.kinds[at]
-    inside = np.r_[False, ~kinds[:-1, 0]]
-    code = codes.hashes[at, inside.astype(np.int8)]
-    code[1:][kinds[:-1, 1] & kinds[1:, 2]] = xxhash.xxh64_intdigest("<unit>")
+    code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+    if not len(code):
+        return code, np.zeros(0, np.int64)
+    kind = (code & np.uint64(15)).astype(np.uint8)
+    code &= np.uint64(2 ** 64 - 16)
+    code[1:][(kind[1:] & NAME > 0) & (kind[:-1] & ENDS == 0)] = _NAME_CODE
+    code[1:][(kind[1:] & UNIT > 0) & (kind[:-1] & NUMBER_SLOT > 0)] = _UNIT_CODE
     kept = np.flatnonzero(code)
     return code[kept], kept
 
 
-def window_hashes(code: np.ndarray, window: int) -> np.ndarray:
-    """One hash for every ``window`` neighbouring template words."""
-    n = len(code) - window + 1
-    total = np.zeros(max(n, 0), np.uint64)
-    for i in range(window if n > 0 else 0):
-        total = total * _STEP + code[i:i + n]
-    return total ^ (total >> np.uint64(29))
-
-
 def _windows(rows: DataFrame, key: str, sizes: list[int] | None) -> DataFrame:
     """``key``, ``at``, ``size`` and ``hash`` of all template windows.
 
@@ -107,7 +99,7 @@ def _windows(rows: DataFrame, key: str, sizes: list[int] | None) -> DataFrame:
                     if 0 < size <= len(code):
                         keys.append(k)
                         lengths.append(size)
-                        found.append(window_hashes(code, size))
+                        found.append(gram_hashes(code, size))
             ends = np.cumsum([len(h) for h in found], dtype=np.int32)
             hashes = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lengths, pa.int32()), hashes], [key, "size", "hashes"])
