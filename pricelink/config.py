@@ -17,12 +17,12 @@ BROADCAST_MAX_ROWS = 4_000_000
 PER_PRODUCT_MAX_ROWS = 20_000
 
 
-def broadcast_if(df, rows_bound: int, limit: int = BROADCAST_MAX_ROWS):
+def broadcast_if(df, rows_bound: int | None, limit: int = BROADCAST_MAX_ROWS):
     """``df`` with a broadcast hint when its proven row bound is within ``limit``;
-    otherwise unchanged, so the join falls back to a shuffle."""
+    otherwise, or without a known bound, unchanged, so the join falls back to a shuffle."""
     from pyspark.sql import functions as F
 
-    return F.broadcast(df) if rows_bound <= limit else df
+    return F.broadcast(df) if rows_bound is not None and rows_bound <= limit else df
 
 
 def work_root(spark: SparkSession) -> str:

@@ -9,6 +9,8 @@ library end to end.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from pricelink.operators import correlation as corr
 from pricelink.plans import linkage, refresh, sales, training
 from pricelink.operators import panel as panel_ops
 from pricelink.operators.frequency import base_frequency
-from pricelink.operators.panel import tag_feed
+from pricelink.operators.panel import PANEL_COLUMNS, tag_feed
 from pricelink.operators.wide import to_wide
-from pricelink.plans.panel import Panel, prepare, read_panel
+from pricelink.plans.panel import Panel, prepare, read_panel, write_panel
 from pricelink.plans.panel import panel_metadata as describe_panel
 from pricelink.sources import feeds
 from pricelink.sources.model_store import ModelStore, latest_models
@@ -30,11 +32,18 @@ from pricelink.streaming import settles as stream_settles
 from pricelink.streaming import training as stream_training
 from pricelink.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _panel(spark: SparkSession, tables: str, freq: str = "B", fill: str = "ffill",
-           align: str = "exact") -> Panel:
+           align: str = "exact", materialize: bool = True) -> Panel:
     return prepare(read_table(spark, tables, "price_history"), read_table(spark, tables, "futures_settles"),
-                   freq=freq, fill=fill, align=align)
+                   freq=freq, fill=fill, align=align, materialize=materialize)
+
+
+def _outline(spark: SparkSession, tables: str) -> Panel:
+    """The panel for jobs that need only its calendar, symbols and feeds: no row of it is computed."""
+    return _panel(spark, tables, materialize=False)
 
 
 # ---- price feeds and panel -------------------------------------------------------------
@@ -51,22 +60,22 @@ def daily_last_price(spark: SparkSession, tables: str) -> DataFrame:
 
 def business_day_calendar(spark: SparkSession, tables: str) -> DataFrame:
     """The common business-day calendar of both feeds: ``step, date``."""
-    return _panel(spark, tables).calendar.frame(spark)
+    return _outline(spark, tables).calendar.frame(spark)
 
 
 def prepare_panel(spark: SparkSession, tables: str) -> DataFrame:
-    """Dense long panel: exact alignment, forward fill, log returns."""
-    return _panel(spark, tables).frame
+    """Dense long panel: exact alignment, forward fill, log returns; written with its metadata."""
+    return write_panel(_outline(spark, tables), fresh_dir(spark, "prepared"))
 
 
 def panel_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """One row describing the prepared panel."""
-    return describe_panel(_panel(spark, tables))
+    return describe_panel(_outline(spark, tables))
 
 
 def asof_aligned_panel(spark: SparkSession, tables: str) -> DataFrame:
     """Panel whose off-calendar prices move to the next step instead of vanishing."""
-    return _panel(spark, tables, align="asof").frame
+    return write_panel(_panel(spark, tables, align="asof", materialize=False), fresh_dir(spark, "asof"))
 
 
 def backward_filled_panel(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,16 +107,23 @@ def panel_from_wide_export(spark: SparkSession, tables: str) -> DataFrame:
     return read_panel(spark, out, layout="wide", freq="B")
 
 
+def panel_by_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """The as-of aligned panel on hourly, daily and weekly calendars."""
+    frames = [_panel(spark, tables, freq=f, align="asof", materialize=False).frame.withColumn("freq", F.lit(f)) for f in ("h", "D", "W")]
+    every = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return every.select("freq", *PANEL_COLUMNS)
+
+
 def alignment_losses(spark: SparkSession, tables: str) -> DataFrame:
     """Per series, how many prices exact alignment loses."""
-    p = _panel(spark, tables)
+    p = _outline(spark, tables)
     prices = tag_feed(p.chem, "chem").unionByName(tag_feed(p.fut, "fut"))
     return panel_ops.alignment_losses(prices, p.calendar)
 
 
 def infer_base_frequency(spark: SparkSession, tables: str) -> DataFrame:
     """The panel's step length in seconds (median positive gap between dates)."""
-    p = _panel(spark, tables)
+    p = _outline(spark, tables)
     return base_frequency(p.calendar.frame(spark).select("date"))
 
 
@@ -136,7 +152,11 @@ def top_futures_per_target(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rolling_correlation_top_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    return linkage.rolling_top_pairs(_panel(spark, tables), 6, 60)
+    """Trailing correlation of the most linked pairs, written for plotting."""
+    series = linkage.rolling_top_pairs(_panel(spark, tables), 6, 60)
+    path = fresh_dir(spark, "rolling_correlation")
+    series.write.parquet(path)
+    return spark.read.schema(series.schema).parquet(path)
 
 
 def lead_lag_correlation(spark: SparkSession, tables: str) -> DataFrame:
@@ -148,6 +168,11 @@ def linkage_summary(spark: SparkSession, tables: str) -> DataFrame:
     return linkage.linkage_summary(_panel(spark, tables), 6, 5)
 
 
+def linkage_analysis(spark: SparkSession, tables: str) -> DataFrame:
+    """Every pair with all its statistics; the result tables are written as well."""
+    return refresh.analyse(_panel(spark, tables), fresh_dir(spark, "linkage"))
+
+
 def peak_lead_lag(spark: SparkSession, tables: str) -> DataFrame:
     return corr.peak_lead_lag(lead_lag_correlation(spark, tables))
 
@@ -195,6 +220,11 @@ def restated_price_export(spark: SparkSession, tables: str) -> DataFrame:
     return _export(spark, tables, "restate").history
 
 
+def reconcile_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Exported monthly prices beside what the invoices give today."""
+    return sales.reconcile(read_table(spark, tables, "price_history"), *_sales(spark, tables))
+
+
 def monthly_pearson_by_pair(spark: SparkSession, tables: str) -> DataFrame:
     """Pearson correlation of monthly returns on the month-end panel."""
     return linkage.pearson(_panel(spark, tables, freq="ME", align="asof"))
@@ -229,13 +259,17 @@ def _targets(spark: SparkSession, tables: str, panel: Panel) -> DataFrame:
 
 
 def check_train_targets(spark: SparkSession, tables: str) -> DataFrame:
-    """Validity of every training target: known symbol, whole-step horizon, enough lags."""
-    return training.check_targets(read_table(spark, tables, "train_targets"), _panel(spark, tables))
+    """Validity of every training target: known symbol, whole-step horizon, enough lags.  The invalid
+    ones are logged."""
+    checked = training.check_targets(read_table(spark, tables, "train_targets"), _outline(spark, tables))
+    for r in checked.where("NOT valid").select("symbol").collect():
+        log.warning("invalid training target: %s", r["symbol"])
+    return checked
 
 
-def train_targets_report(spark: SparkSession, tables: str) -> DataFrame:
+def train_targets_overview(spark: SparkSession, tables: str) -> DataFrame:
     """Per training target: can it train, why not, and the span of its feature rows."""
-    return training.targets_report(read_table(spark, tables, "train_targets"), _panel(spark, tables))
+    return training.targets_overview(read_table(spark, tables, "train_targets"), _panel(spark, tables))
 
 
 def build_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -269,7 +303,7 @@ def latest_feature_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_names_by_target(spark: SparkSession, tables: str) -> DataFrame:
     """Ordered feature names per valid target."""
-    p = _panel(spark, tables)
+    p = _outline(spark, tables)
     return training.names_for(p, _targets(spark, tables, p)).select(
         "symbol", "feature_names", F.col("n_features").cast("int").alias("n_features"))
 
@@ -281,7 +315,7 @@ def latest_saved_models(spark: SparkSession, tables: str) -> DataFrame:
 
 def model_feature_compatibility(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each newest saved model matches today's feature layout."""
-    return training.compatibility(_panel(spark, tables), latest_saved_models(spark, tables))
+    return training.compatibility(_outline(spark, tables), latest_saved_models(spark, tables))
 
 
 def _compatible(spark: SparkSession, tables: str):
@@ -296,7 +330,7 @@ def score_feature_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """R2 and MAE of each newest saved model on its last 20% of feature rows."""
-    return training.holdout_metrics(score_feature_rows(spark, tables))
+    return training.write_metrics(training.holdout_metrics(score_feature_rows(spark, tables)), fresh_dir(spark, "metrics"))
 
 
 def predict_next_return(spark: SparkSession, tables: str) -> DataFrame:
@@ -305,15 +339,25 @@ def predict_next_return(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def update_saved_models(spark: SparkSession, tables: str) -> DataFrame:
-    """Newest compatible models continued on the feature rows they have not seen."""
-    return training.update_models(*_compatible(spark, tables))
+    """Newest compatible models continued on the feature rows they have not seen, and
+    appended to the model store.  Incompatible models are refused and logged."""
+    p, latest = _panel(spark, tables), latest_saved_models(spark, tables)
+    for r in training.compatibility(p, latest).where("NOT compatible").select("symbol", "version").collect():
+        log.warning("saved model %s version %d doesn't fit today's features", r["symbol"], r["version"])
+    models, run = training.compatible_models(p, latest), fresh_dir(spark, "update")
+    store = ModelStore(spark, f"{run}/models", seed=read_table(spark, tables, "saved_models"))
+    return training.save_updates(store, training.update_models(p, models), models, f"{run}/updates")
 
 
 def fit_initial_models(spark: SparkSession, tables: str) -> DataFrame:
-    """A fresh model per valid target on its first chunk of feature rows."""
-    p = _panel(spark, tables)
-    return training.fit_initial(p, _targets(spark, tables, p), read_table(spark, tables, "saved_models")).drop(
-        "rows_used")
+    """A fresh model per valid target on its first chunk of feature rows, appended to the model store."""
+    p, run = _panel(spark, tables), fresh_dir(spark, "fit")
+    store = ModelStore(spark, f"{run}/models", seed=read_table(spark, tables, "saved_models"))
+    fitted = training.fit_initial(p, _targets(spark, tables, p), store.read()).drop("rows_used")
+    fitted.write.parquet(f"{run}/fitted")
+    done = spark.read.schema(fitted.schema).parquet(f"{run}/fitted")
+    store.append(done)
+    return done
 
 
 def resume_or_fit_models(spark: SparkSession, tables: str) -> DataFrame:

@@ -135,13 +135,57 @@ class MonthEndCalendar:
         return steps.select("step", self.date_of(F.col("step")).alias("date"))
 
 
-CALENDARS = {"B": BusinessDayCalendar, "ME": MonthEndCalendar}
+@dataclass(frozen=True)
+class EvenCalendar:
+    """Dates a fixed time apart, weekends included."""
+
+    start: dt.datetime  # step 0
+    spacing_us: int
+    n_steps: int
+    freq: str
+
+    @staticmethod
+    def every(freq: str, hours: int, weekday: int | None = None):
+        """A maker of calendars of ``hours`` between dates; with ``weekday`` (0 = Monday) they start
+        on the first such day."""
+        def between(start: dt.datetime, end: dt.datetime) -> "EvenCalendar":
+            if weekday is not None:
+                start = start + dt.timedelta(days=(weekday - start.weekday()) % 7)
+            spacing = dt.timedelta(hours=hours)
+            return EvenCalendar(start, hours * _DAY_US // 24, max((end - start) // spacing + 1, 0), freq)
+        return between
+
+    def _since_start(self, ts: Column) -> Column:
+        days = F.date_diff(F.to_date(ts), F.lit(self.start.date())).cast("bigint")
+        return days * _DAY_US + micros_of_day(ts) - _tod_us(self.start)
+
+    def date_of(self, step: Column) -> Column:
+        seconds = (step.cast("bigint") * self.spacing_us / 1_000_000).cast("decimal(18,6)")
+        return F.lit(self.start.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+    def exact_step(self, ts: Column) -> Column:
+        since = self._since_start(ts)
+        step = F.floor(since / self.spacing_us)
+        return F.when((since % self.spacing_us == 0) & step.between(0, self.n_steps - 1), step.cast("int"))
+
+    def asof_step(self, ts: Column) -> Column:
+        step = F.greatest(F.ceil(self._since_start(ts) / self.spacing_us), F.lit(0))
+        return F.when(step < self.n_steps, step.cast("int"))
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        steps = spark.range(self.n_steps).select(F.col("id").cast("int").alias("step"))
+        return steps.select("step", self.date_of(F.col("step")).alias("date"))
+
+
+CALENDARS = {"B": BusinessDayCalendar.between, "ME": MonthEndCalendar.between, "h": EvenCalendar.every("h", 1),
+             "D": EvenCalendar.every("D", 24), "W": EvenCalendar.every("W", 7 * 24, weekday=6)}
 
 
 def make_calendar(start: dt.datetime, end: dt.datetime, freq: str = "B"):
-    """Calendar of frequency ``freq`` ('B' business days or 'ME' month ends) between bounds."""
+    """Calendar of frequency ``freq`` between bounds: 'B' business days, 'ME' month ends, 'h' hours,
+    'D' days or 'W' Sundays."""
     if freq not in CALENDARS:
         raise ValueError(f"unsupported calendar frequency {freq!r}; use one of {sorted(CALENDARS)}")
     if start is None or end is None:
         raise ValueError("cannot build a calendar from empty price feeds")
-    return CALENDARS[freq].between(start, end)
+    return CALENDARS[freq](start, end)

@@ -43,7 +43,7 @@ def futures_block(panel: DataFrame, lags: int) -> DataFrame:
 
 
 def target_rows(panel: DataFrame, targets: DataFrame, max_lags: int, horizons: list[int],
-                products: int = 0) -> DataFrame:
+                products: int | None = None) -> DataFrame:
     """Per target and step: own lags 1..L, the label (return h steps ahead) and the date.
 
     ``targets`` holds ``symbol, lags, horizon_steps``; lags and leads are computed up to
@@ -62,7 +62,7 @@ def target_rows(panel: DataFrame, targets: DataFrame, max_lags: int, horizons: l
 
 def assemble(panel: DataFrame, targets: DataFrame, n_fut: int, n_steps: int, require_label: bool = True,
              lag_values: list[int] | None = None, horizons: list[int] | None = None,
-             products: int = 0) -> DataFrame:
+             products: int | None = None) -> DataFrame:
     """``symbol, step, date, features, y`` for every target.
 
     Rows need every feature non-null (and the label, unless ``require_label`` is False).
@@ -119,7 +119,7 @@ def chronological_split(features: DataFrame, fraction: float = 0.8) -> DataFrame
                     F.when(F.col("position") <= cut, "train").otherwise("test").alias("split"))
 
 
-def standardization(features: DataFrame, chunk_rows: DataFrame, products: int = 0) -> DataFrame:
+def standardization(features: DataFrame, chunk_rows: DataFrame, products: int | None = None) -> DataFrame:
     """Per symbol and feature position: mean and population deviation (1 when 0) over the
     first ``chunk`` rows of the symbol (``chunk_rows`` holds ``symbol, chunk``)."""
     p = positions(features).join(broadcast_if(chunk_rows, products), "symbol")

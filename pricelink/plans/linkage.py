@@ -52,7 +52,7 @@ SUMMARY_COLUMNS = ["rank", "chem", "future", "pearson", "spearman", "granger_min
 
 
 def summarize(top: DataFrame, spearman: DataFrame, min_p: DataFrame, coint: DataFrame, n: int) -> DataFrame:
-    """One report row per ranked pair of ``top`` (at most ``n`` rows, ``rank, chem, future,
+    """One row per ranked pair of ``top`` (at most ``n`` rows, ``rank, chem, future,
     pearson``) with its Spearman correlation, smallest Granger p-value and the order reaching
     it, and its cointegration p-value and status, in rank order.
 
@@ -76,10 +76,10 @@ def summarize(top: DataFrame, spearman: DataFrame, min_p: DataFrame, coint: Data
 def linkage_summary(panel: Panel, n: int = 6, max_lag: int = 5) -> DataFrame:
     """The ``n`` most linked pairs by absolute Pearson correlation, each with its signed
     Pearson and Spearman correlations, Granger minimum p-value (orders 1 to ``max_lag``)
-    and Engle-Granger p-value on returns: the headline table of the linkage report.
+    and Engle-Granger p-value on returns: the headline table of the linkage analysis.
 
     Pearson runs over every pair; the rank correlation and both regression tests run only
-    on the top pairs' series.  The top list is a bounded ``n``-row report, so it is fetched
+    on the top pairs' series.  The top list is a bounded ``n``-row list, so it is fetched
     once and reused by every branch instead of being recomputed per join.
     """
     from pricelink.operators.causality import cointegration as coint

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelink.config import ensure_checkpoint_dir
+from pricelink.config import fresh_dir
 from pricelink.operators.calendar import make_calendar
 from pricelink.operators.panel import PANEL_COLUMNS, densify, feed_bounds, land, tag_feed
 from pricelink.operators.wide import from_wide
-from pricelink.sources.feeds import chem_feed, daily_last_price, parse_price_feed
+from pricelink.sources.feeds import chem_feed, daily_last_price, parse_price_feed, read_price_files
 
 
 @dataclass
@@ -36,29 +36,33 @@ class Panel:
         return [r[0] for r in self.chem.select("symbol").distinct().orderBy("symbol").collect()]
 
 
-def prepare(history: DataFrame, settles: DataFrame, freq: str = "B", fill: str = "ffill",
-            align: str = "exact", chem: DataFrame | None = None, materialize: bool = True) -> Panel:
+def prepare(history: DataFrame | None, settles: DataFrame | None, freq: str = "B", fill: str = "ffill",
+            align: str = "exact", chem: DataFrame | None = None, materialize: bool = True,
+            fut: DataFrame | None = None) -> Panel:
     """Chemical price history and futures settles on one calendar.
 
+    ``chem`` and ``fut`` (``ts, symbol, price``) take the place of the tables where given.
     The chem feed is the price history (rows with date, symbol and price); the futures
     feed is the last settle per timestamp and contract for exact alignment, or every
     parsed settle for as-of alignment (the latest timestamp, then seq, wins per step).
     The calendar spans the union of both feeds.
 
-    With ``materialize`` the panel is checkpointed to the session's shared checkpoint
-    folder once, since every statistic reads it several times; the checkpoint keeps its
-    partitioning by symbol and cuts the lineage back to the raw feeds.
+    With ``materialize`` the panel is written once to the session's shared folder as Parquet
+    by kind, since every statistic reads it several times: a reader of the futures skips the
+    products, and only the columns in use are read.
     """
     chem = chem if chem is not None else chem_feed(history)
-    parsed = parse_price_feed(settles)
-    fut = daily_last_price(parsed).select("ts", "symbol", "price") if align == "exact" else parsed
+    parsed = fut if fut is not None else parse_price_feed(settles)
+    if fut is None:
+        fut = daily_last_price(parsed).select("ts", "symbol", "price") if align == "exact" else parsed
     start, end, fut_symbols, n_chem = feed_bounds(chem, parsed)
     calendar = make_calendar(start, end, freq)
     prices = tag_feed(chem, "chem").unionByName(tag_feed(fut, "fut"))
     frame = densify(land(prices, calendar, align), calendar, fill)
     if materialize:
-        ensure_checkpoint_dir(frame.sparkSession)
-        frame = frame.checkpoint(eager=True)
+        path = fresh_dir(frame.sparkSession, "panel")
+        frame.write.partitionBy("kind").parquet(path)
+        frame = frame.sparkSession.read.schema(frame.schema).parquet(path).select(*PANEL_COLUMNS)
     return Panel(frame, calendar, chem, fut, fut_symbols, n_chem)
 
 
@@ -87,6 +91,13 @@ def write_panel(panel: Panel, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/panel").select("kind", "symbol", "step", "date", "level", "ret")
 
 
+def prepare_files(spark: SparkSession, chem_path: str, fut_path: str, out_dir: str) -> DataFrame:
+    """The business-day panel from two folders of price files (CSV), in which later lines correct
+    earlier ones; written with its metadata below ``out_dir``."""
+    chem, fut = read_price_files(spark, chem_path), read_price_files(spark, fut_path)
+    return write_panel(prepare(None, None, chem=chem, fut=fut, materialize=False), out_dir)
+
+
 def metadata_json(meta: DataFrame) -> str:
     """The metadata row as a JSON document."""
     return json.dumps(meta.first().asDict(), indent=2)

@@ -10,6 +10,7 @@ holds a large share of all lines costs one partial row per input partition.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 from pricelink.config import ensure_checkpoint_dir
 from pricelink.functions.decimals import MONEY, mean_half_up, micros_to_money, ratio_micros, to_money
 from pricelink.functions.units import DEFAULT_GALLON_RULES, gallons_per_unit
-from pricelink.sources.feeds import write_prices_csv
+from pricelink.sources.feeds import CSV_OPTIONS, write_prices_csv
+from pricelink.sources.files import exists
+
+log = logging.getLogger(__name__)
 
 INVOICE = 3
 DEFAULT_MIN_DATE = "2015-01-01"
@@ -34,19 +38,20 @@ def _first_of_month_after(day: dt.date) -> dt.date:
 
 
 def priced_invoice_lines(lines: DataFrame, headers: DataFrame, min_date=DEFAULT_MIN_DATE,
-                         rules=DEFAULT_GALLON_RULES, since=None) -> DataFrame:
+                         rules=DEFAULT_GALLON_RULES, since=None, header_columns=()) -> DataFrame:
     """Qualifying invoice lines with month end, gallons per unit and unit prices.
 
     Invoices only (returns, orders and quotes never count), shipped quantity above zero,
     dated on or after ``min_date`` (and on or after ``since`` when given, which lets an
     incremental export read only the months it needs).  Lines without a header drop out.
     Item codes lose trailing blanks; unit text is kept as typed.
+    ``header_columns`` names further columns of the header to keep.
     """
     lo = F.to_date(F.lit(str(min_date)))
     hdr = headers.where((F.col("doc_type") == INVOICE) & (F.col("doc_date") >= lo))
     if since is not None:
         hdr = hdr.where(F.col("doc_date") >= F.to_date(F.lit(str(since))))
-    hdr = hdr.select("doc_type", "doc_no", "doc_date")
+    hdr = hdr.select("doc_type", "doc_no", "doc_date", *header_columns)
     ln = lines.where((F.col("doc_type") == INVOICE) & (F.col("qty") > 0)).select(
         "doc_type", "doc_no", "line_seq", "item", "location", "uom", "qty", "revenue", "list_price")
     joined = ln.join(hdr, ["doc_type", "doc_no"], "inner")
@@ -59,7 +64,7 @@ def priced_invoice_lines(lines: DataFrame, headers: DataFrame, min_date=DEFAULT_
         qty.alias("qty"), revenue.alias("revenue"), to_money(F.col("list_price")).alias("list_price"),
         gallons.alias("gallons_per_unit"),
         ratio_micros(revenue, qty).alias("uom_micros"),
-        ratio_micros(revenue, qty, gallons).alias("gallon_micros"),
+        ratio_micros(revenue, qty, gallons).alias("gallon_micros"), *header_columns,
     )
     return priced.select(
         "*", micros_to_money(F.col("uom_micros")).alias("price_per_uom"),
@@ -170,6 +175,28 @@ def incremental_prices(history: DataFrame | None, lines: DataFrame, headers: Dat
         return merged, new
 
 
+def reconcile(history: DataFrame, lines: DataFrame, headers: DataFrame, min_date=DEFAULT_MIN_DATE,
+              rules=DEFAULT_GALLON_RULES) -> DataFrame:
+    """``date, symbol, exported, current, status, lines, late_lines``: every closed month's exported
+    price beside the price that the invoices give today.
+
+    ``late_lines`` counts the lines posted after their month ended, the usual reason for a change.
+    Months after the last exported one are still open and left out.
+    """
+    last = last_exported_date(history)
+    priced = priced_invoice_lines(lines, headers, min_date, rules, header_columns=("posted_at",))
+    late = F.when(F.to_date("posted_at") > F.col("month_end"), F.col("gallon_micros"))
+    now = (priced.where(F.col("month_end") <= F.lit(last).cast("date")).groupBy(F.col("month_end").alias("date"), F.col("item").alias("symbol"))
+           .agg(F.sum("gallon_micros").alias("micros"), F.count("gallon_micros").alias("lines"), F.count(late).alias("late_lines"))
+           .where("lines > 0").withColumn("current", mean_half_up(F.col("micros"), F.col("lines"))))
+    both = history.select("date", "symbol", F.col("price").alias("exported"), F.lit(True).alias("known")).join(now, ["date", "symbol"], "full")
+    status = (F.when(F.col("known").isNull(), "not exported").when(F.col("micros").isNull(), "no invoices")
+              .when(F.abs(F.col("exported") - F.col("current")) < 0.0000005, "same").otherwise("changed"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return both.select("date", "symbol", "exported", F.col("current").cast("double").alias("current"), status.alias("status"),
+                       count("lines"), count("late_lines"))
+
+
 @dataclass
 class ExportResult:
     history: DataFrame  # the rewritten history, read back from disk
@@ -182,23 +209,22 @@ def export_prices(spark: SparkSession, history_path: str | None, lines: DataFram
                   mode: str = "append", history: DataFrame | None = None) -> ExportResult:
     """Read the high-water mark from the existing history (CSV at ``history_path`` or the
     ``history`` DataFrame), merge new months, rewrite the history as CSV ordered by date
-    then symbol at ``out_path`` and report total and added (or restated) rows."""
-    if history is None and history_path is not None:
-        try:
-            history = read_history_csv(spark, history_path)
-            history.limit(1).count()
-        except Exception:  # absent or unreadable history: export everything
-            history = None
+    then symbol at ``out_path`` and log total and added (or restated) rows.  Without a history
+    everything is exported; one that can't be read is an error."""
+    if history is None and history_path is not None and exists(spark, history_path):
+        history = read_history_csv(spark, history_path)
     merged, added = incremental_prices(history, lines, headers, min_date, rules, mode, materialize=True)
     added_rows = added.count()
     write_prices_csv(merged, out_path)
     written = read_history_csv(spark, out_path)
-    return ExportResult(written, written.count(), added_rows)
+    result = ExportResult(written, written.count(), added_rows)
+    log.info("price history: %d rows in total, %d added", result.total_rows, result.added_rows)
+    return result
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """A price history written by :func:`export_prices`."""
-    return spark.read.option("header", True).schema(PRICE_SCHEMA).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(PRICE_SCHEMA).csv(path)
 
 
 __all__ = ["MONEY", "priced_invoice_lines", "realized_monthly_prices", "unmapped_units", "high_water_mark",

@@ -18,7 +18,7 @@ from pricelink.functions import sgd
 from pricelink.operators import features as feats
 from pricelink.operators.frequency import horizon_steps
 from pricelink.plans.panel import Panel
-from pricelink.sources.model_store import MODEL_COLUMNS
+from pricelink.sources.model_store import MODEL_COLUMNS, ModelStore, latest_models
 
 FIRST_CHUNK = 200
 TEST_FRACTION = 0.2
@@ -59,14 +59,14 @@ def valid_targets(targets: DataFrame, panel: Panel, symbols: list[str] | None =
     return targets.join(ok, "symbol").select("symbol", "lags", "horizon_steps", "step")
 
 
-def targets_report(targets: DataFrame, panel: Panel) -> DataFrame:
+def targets_overview(targets: DataFrame, panel: Panel) -> DataFrame:
     """``symbol, valid, reason, feature_rows, first_step, last_step, first_date, last_date``
     per training target, before any model work: whether it can train, the first reason it
     cannot, and how many labelled feature rows it has and where they start and end.
 
     Feature rows are built once for all valid targets and reduced per symbol by one
-    grouped aggregate; invalid targets report no rows.  A valid target with no complete
-    feature row (a history shorter than its lags and horizon) is reported as unable to
+    grouped aggregate; invalid targets have no rows.  A valid target with no complete
+    feature row (a history shorter than its lags and horizon) counts as unable to
     train as well.
     """
     checked = check_targets(targets, panel)
@@ -243,7 +243,7 @@ def _run_learner(rows: DataFrame, params: DataFrame) -> DataFrame:
     return left.groupBy("symbol").cogroup(right.groupBy("symbol")).applyInPandas(_learn, LEARN_SCHEMA)
 
 
-def _std_arrays(rows: DataFrame, targets: DataFrame, products: int = 0) -> DataFrame:
+def _std_arrays(rows: DataFrame, targets: DataFrame, products: int | None = None) -> DataFrame:
     """``symbol, mean, scale`` arrays in feature order over each target's first chunk."""
     stats = feats.standardization(rows, _chunk(targets), products)
     return stats.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("position", "mean", "scale"))).alias("s")
@@ -259,7 +259,7 @@ def _next_versions(saved: DataFrame | None, targets: DataFrame) -> DataFrame:
 
 
 def fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
-             saved: DataFrame | None = None, learn_rest: bool = False, products: int = 0) -> DataFrame:
+             saved: DataFrame | None = None, learn_rest: bool = False, products: int | None = None) -> DataFrame:
     """A fresh model per target fitted on its first max(step, 200) rows of ``rows``
     (``symbol, step, date, features, y``); with ``learn_rest`` the later rows are then
     learned in order.  Rows of the model store layout with the next free version, plus
@@ -285,7 +285,7 @@ def fit_initial(panel: Panel, targets: DataFrame, saved: DataFrame | None = None
                     saved, learn_rest, panel.n_chem)
 
 
-def update_rows(rows: DataFrame, models: DataFrame, products: int = 0) -> DataFrame:
+def update_rows(rows: DataFrame, models: DataFrame, products: int | None = None) -> DataFrame:
     """Continue each model on its ``rows`` dated after its ``trained_through``, with its
     frozen standardization.  Models without new rows give no row; the others come back as
     the next version with ``rows_used``."""
@@ -306,6 +306,39 @@ def update_models(panel: Panel, models: DataFrame) -> DataFrame:
                        panel.n_chem)
 
 
+def save_updates(store: ModelStore, updates: DataFrame, models: DataFrame, staging: str) -> DataFrame:
+    """Append the continued ``models`` to the store and return ``updates``, learned once and read
+    back from ``staging``."""
+    updates.write.parquet(staging)
+    done = updates.sparkSession.read.schema(updates.schema).parquet(staging)
+    store.append(as_store_rows(done, models))
+    return done
+
+
+def continue_and_save(panel: Panel, targets: DataFrame, store: ModelStore, out_dir: str) -> DataFrame:
+    """Bring every target's model up to date and append the new versions to the store.
+
+    Saved models continue on rows they have not seen, so an unchanged panel adds no version.
+    The hold-out metrics of the models as they were before go to ``<out_dir>/metrics`` as JSON.
+    Returns the new versions with ``action`` (resumed or fitted).
+    """
+    spark = panel.frame.sparkSession
+    saved = store.read()
+    if saved is not None:
+        write_metrics(holdout_metrics(scored_rows(panel, compatible_models(panel, latest_models(saved)))), f"{out_dir}/metrics")
+    models = resume_or_fit(panel, targets, saved)
+    models.write.parquet(f"{out_dir}/new_models")
+    new = spark.read.schema(models.schema).parquet(f"{out_dir}/new_models")
+    store.append(new)
+    return new
+
+
+def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
+    """Write the metrics of each symbol as a line of JSON; return them as written."""
+    metrics.write.json(path)
+    return metrics.sparkSession.read.schema(metrics.schema).json(path)
+
+
 def as_store_rows(updates: DataFrame, models: DataFrame) -> DataFrame:
     """Updated parameters completed with the unchanged model columns, in store layout."""
     keep = models.select("symbol", "feature_names", "mean", "scale", "lags", "horizon_steps", "freq")
@@ -313,16 +346,15 @@ def as_store_rows(updates: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
-                       saved: DataFrame | None, products: int = 0) -> DataFrame:
+                       saved: DataFrame | None, products: int | None = None, full_chunk: bool = False) -> DataFrame:
     """Bring every target's model up to date from feature ``rows``.
 
     A target whose newest saved model is compatible (same feature names, lags and horizon)
     continues it on the rows it has not seen; any other target gets a fresh model fitted on
     its first chunk that then learns the rest.  ``action`` says which happened; targets
-    with nothing new to learn give no row.
+    with nothing new to learn give no row.  With ``full_chunk`` a fresh model waits until its
+    target has all rows of its first chunk, so it doesn't depend on how many have come yet.
     """
-    from pricelink.sources.model_store import latest_models
-
     fresh_targets = targets
     parts = []
     if saved is not None:
@@ -335,6 +367,10 @@ def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, fr
         resumed = as_store_rows(update_rows(rows, ok, products), ok).withColumn("action", F.lit("resumed"))
         parts.append(resumed)
         fresh_targets = targets.join(ok.select("symbol"), "symbol", "left_anti")
+    if full_chunk:
+        counts = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+        ready = counts.join(_chunk(fresh_targets), "symbol").where("n >= chunk")
+        fresh_targets = fresh_targets.join(ready.select("symbol"), "symbol", "left_semi")
     fitted = fit_rows(rows, fresh_targets, names, freq, saved, learn_rest=True, products=products).drop("rows_used") \
         .withColumn("action", F.lit("fitted"))
     parts.append(fitted)
@@ -370,9 +406,10 @@ def _train_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pred = model.predict(z[train_rows:])
     test = y[train_rows:]
     r2 = mae = None
-    if len(test) >= 1:
+    # With no training row left, the test rows have taught the model and can't judge it.
+    if seen and len(test) >= 1:
         mae = float(np.mean(np.abs(test - pred)))
-    if len(test) >= 2:
+    if seen and len(test) >= 2:
         if np.all(test == test[0]):
             r2 = 1.0 if np.all(pred == test) else 0.0
         else:
@@ -406,8 +443,6 @@ def train_and_save(panel: Panel, targets: DataFrame, saved: DataFrame | None, st
     """Train every target, append the models to the store at ``store_path`` (seeded with
     ``saved`` when new) and write per-symbol metrics as JSON; returns the metrics read
     back from disk."""
-    from pricelink.sources.model_store import ModelStore
-
     spark = panel.frame.sparkSession
     store = ModelStore(spark, store_path, seed=saved)
     runs = train(panel, targets, store.read())

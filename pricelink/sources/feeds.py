@@ -9,6 +9,9 @@ from pricelink.functions.timestamps import parse_iso_timestamp, to_midnight
 from pricelink.sources.tables import require_columns
 
 PRICE_COLUMNS = ["date", "symbol", "price"]
+# Symbols keep their blanks, quotes and line breaks.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
 
 
 def _finite(price) -> F.Column:
@@ -55,19 +58,28 @@ def daily_last_price(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A tidy ``date,symbol,price`` CSV with a header, read as text and typed per row.
+def read_price_files(spark: SparkSession, path: str) -> DataFrame:
+    """``ts, symbol, price`` from the CSV files (``date``, ``symbol``, ``price`` with a header) at ``path``.
 
-    Symbols stay strings (``002`` is not the number 2).  Unreadable dates and prices become
-    NULL rather than failing the read.
+    Of several prices for one timestamp and symbol the last one counts, in order of file name,
+    then line.  The time of day is kept; symbols are text, exactly as written.  Rows without a
+    readable date, a symbol or a price drop out; a file whose header differs is refused.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    require_columns(raw, PRICE_COLUMNS, f"price CSV {path}")
-    return raw.select(
-        F.to_date(parse_iso_timestamp(F.col("date"))).alias("date"),
-        F.col("symbol"),
-        F.col("price").try_cast("double").alias("price"),
-    )
+    reader = spark.read.options(**CSV_OPTIONS)
+    names = reader.csv(path)
+    require_columns(names, PRICE_COLUMNS, f"price files {path}")
+    raw = reader.option("enforceSchema", False).schema(names.schema).csv(path)
+    # A file is read by one task from top to bottom, so the row ids follow its lines.
+    rows = raw.select(
+        parse_iso_timestamp(F.col("date")).alias("ts"), "symbol", F.col("price").try_cast("double").alias("price"),
+        F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("line")).alias("place"))
+    good = rows.where(F.col("ts").isNotNull() & (F.col("symbol") != "") & _finite(F.col("price")))
+    return good.groupBy("ts", "symbol").agg(F.max_by("price", "place").alias("price"))
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as CSV files in their order, symbols exactly as they are."""
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_prices_csv(prices: DataFrame, path: str) -> None:
@@ -76,5 +88,4 @@ def write_prices_csv(prices: DataFrame, path: str) -> None:
     The global sort range-partitions the rows, so the part files read in name order are in
     order; no single task receives the whole history.
     """
-    (prices.select("date", "symbol", "price").orderBy("date", "symbol")
-     .write.mode("overwrite").option("header", True).csv(path))
+    write_csv(prices.select("date", "symbol", "price").orderBy("date", "symbol"), path)

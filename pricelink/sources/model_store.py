@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelink.sources.files import exists
+
 MODEL_COLUMNS = ["symbol", "version", "feature_names", "mean", "scale", "coef", "intercept", "t",
                  "trained_through", "lags", "horizon_steps", "freq"]
 
@@ -29,11 +31,7 @@ class ModelStore:
             seed.select(*MODEL_COLUMNS).write.mode("append").parquet(path)
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(0).collect()
-            return True
-        except Exception:  # no store written yet
-            return False
+        return exists(self.spark, self.path)
 
     def read(self) -> DataFrame | None:
         return self.spark.read.parquet(self.path) if self.exists() else None

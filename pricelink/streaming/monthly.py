@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelink.functions.decimals import mean_half_up
 from pricelink.plans.sales import DEFAULT_MIN_DATE, _first_of_month_after, priced_invoice_lines
+from pricelink.sources.files import exists
 from pricelink.streaming.upsert import read_keyed, read_stream, run_available
 
 KEYS = ["date", "symbol"]
@@ -50,13 +51,11 @@ def _watermark(spark: SparkSession, checkpoint: str, history: DataFrame) -> dt.d
     """The export watermark, fixed when the job first starts and kept with the checkpoint
     so that a restart never moves it."""
     path = f"{checkpoint}/export_watermark"
-    try:
-        row = spark.read.json(path).first()
-    except Exception:  # first start: record the latest exported date
+    if not exists(spark, path):  # first start: record the latest exported date
         last = history.agg(F.max("date").alias("d")).first()["d"]
         (spark.createDataFrame([(last.isoformat() if last else "",)], "last_date string")
          .coalesce(1).write.mode("ignore").json(path))
-        row = spark.read.json(path).first()
+    row = spark.read.json(path).first()
     return dt.date.fromisoformat(row["last_date"]) if row["last_date"] else None
 
 

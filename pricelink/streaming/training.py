@@ -3,12 +3,14 @@
 A batch job appends finished feature rows (a row is ready once its label exists) to a
 Parquet folder; this stream consumes them and, per micro-batch, resumes or fits each
 target's model and appends the new versions to the model store.  Rows at or before a
-model's ``trained_through`` are ignored, so a replayed micro-batch adds nothing.
+model's ``trained_through`` are ignored, so a replayed micro-batch adds nothing.  A new model
+waits until its first chunk is complete, so it doesn't depend on how the rows were batched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelink.plans.training import resume_or_fit_rows
 from pricelink.sources.model_store import ModelStore
@@ -29,10 +31,16 @@ def run_training_stream(spark: SparkSession, features_path: str, targets: DataFr
             targets.select("symbol"), "symbol", "left_semi")
         if rows.isEmpty():
             return
-        staged = f"{checkpoint}/staged/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(staged)  # cut lineage: the batch is read twice
-        rows = spark.read.parquet(staged)
-        models = resume_or_fit_rows(rows, targets, names, freq, store.read(), products)
+        rows.write.mode("overwrite").parquet(f"{checkpoint}/staged/batch_id={batch_id}")
+        staged = spark.read.parquet(f"{checkpoint}/staged").where(F.col("batch_id") <= batch_id)
+        # A target without a model waits for its first chunk, so earlier rows of it count too.
+        latest = store.latest()
+        waiting = staged.where(F.col("batch_id") < batch_id)
+        if latest is not None:
+            known = latest.join(names, ["symbol", "feature_names"]).join(targets, ["symbol", "lags", "horizon_steps"])
+            waiting = waiting.join(known.select("symbol"), "symbol", "left_anti")
+        rows = staged.where(F.col("batch_id") == batch_id).unionByName(waiting).drop("batch_id")
+        models = resume_or_fit_rows(rows, targets, names, freq, store.read(), products, full_chunk=True)
         store.append(models.drop("action"))
 
     stream = read_stream(spark, features_path, max_files_per_trigger)

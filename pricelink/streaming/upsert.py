@@ -9,12 +9,12 @@ checkpoint this gives exactly-once results after any stop and restart.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelink.sources.files import exists, is_folder
+
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path`` (a folder, or a single file whose folder is
@@ -23,21 +23,12 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not _is_dir(spark, path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.isdir(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
-
-
 def batch_writer(table_path: str):
     """foreachBatch function writing each micro-batch's rows to its own folder."""
 
@@ -49,10 +40,9 @@ def batch_writer(table_path: str):
 
 def read_keyed(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame | None:
     """Current table: per key the row written by the highest batch."""
-    try:
-        log = spark.read.parquet(table_path)
-    except Exception:  # nothing committed yet
+    if not exists(spark, table_path):  # nothing committed yet
         return None
+    log = spark.read.parquet(table_path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 

@@ -109,12 +109,12 @@ def test_a_cluster_session_without_a_shared_folder_is_refused():
         work_root(_Session("spark://master:7077"))
 
 
-def test_targets_report_counts_the_feature_rows_of_every_target(spark, tables_small):
+def test_targets_overview_counts_the_feature_rows_of_every_target(spark, tables_small):
     from pricelink.plans import training
 
     panel = _panel(spark, tables_small)
     targets = read_table(spark, tables_small, "train_targets")
-    got = {r.symbol: r for r in training.targets_report(targets, panel).collect()}
+    got = {r.symbol: r for r in training.targets_overview(targets, panel).collect()}
     checked = {r.symbol: r for r in training.check_targets(targets, panel).collect()}
     assert set(got) == {r.symbol for r in targets.select("symbol").collect()}
     rows = training.build_features(panel, training.valid_targets(targets, panel)).collect()
