@@ -7,14 +7,6 @@ from pyspark.sql import functions as F
 
 from pricelink.config import broadcast_if
 from pricelink.functions.stats import safe_corr
-from pricelink.operators.pairs import lagged_pairs, pair_series
-
-
-def pearson_by_pair(pairs: DataFrame) -> DataFrame:
-    """``chem, future, n_obs, pearson`` over the steps where both returns exist."""
-    return pairs.groupBy("chem", "future").agg(
-        F.regr_count("y", "x").alias("n_obs"),
-        safe_corr(F.col("y"), F.col("x")).alias("pearson"))
 
 
 def _avg_rank(col: str, by: list[str]) -> F.Column:
@@ -45,13 +37,6 @@ def spearman_by_pair(pairs: DataFrame) -> DataFrame:
         safe_corr(F.when(F.col("joint"), F.col("ry")), F.when(F.col("joint"), F.col("rx"))).alias("spearman"))
 
 
-def lead_lag_correlation(lagged: DataFrame) -> DataFrame:
-    """``chem, future, lag, n_obs, corr``: 2K+1 rows per pair, undefined lags included."""
-    return lagged.groupBy("chem", "future", "lag").agg(
-        F.regr_count("y", "x").alias("n_obs"),
-        safe_corr(F.col("y"), F.col("x")).alias("corr"))
-
-
 def peak_lead_lag(lead_lag: DataFrame) -> DataFrame:
     """Per pair, the lag of largest |corr|; ties go to the smaller |lag|, then the negative."""
     defined = lead_lag.where(F.col("corr").isNotNull())
@@ -86,11 +71,6 @@ def rolling_correlation(pairs: DataFrame, selected: DataFrame, window: int = 60,
                          F.when(full, safe_corr(F.col("y"), F.col("x"), over=w)).alias("corr"))
 
 
-__all__ = [
-    "pair_series", "lagged_pairs", "pearson_by_pair", "spearman_by_pair", "lead_lag_correlation",
-    "peak_lead_lag", "top_pairs", "top_futures_per_target", "rolling_correlation",
-]
-
 
 def pair_matrix(results: DataFrame, value: str, futures: list[str]) -> DataFrame:
     """A pair statistic laid out with one row per chemical and one column per future

@@ -30,22 +30,3 @@ def pair_series(panel: DataFrame, n_fut: int, n_steps: int, value: str = "ret")
     """``chem, future, step, y, x`` for every chem and future series at every step."""
     fut = broadcast_if(fut_side(panel, value), n_fut * n_steps)
     return chem_side(panel, value).join(fut, "step").select("chem", "future", "step", "y", "x")
-
-
-def lagged_pairs(panel: DataFrame, n_fut: int, n_steps: int, max_lag: int = 10,
-                 value: str = "ret") -> DataFrame:
-    """``chem, future, lag, y, x`` with y = chem at step t and x = future at step t + lag.
-
-    Negative lags mean the future leads.  The futures side is expanded over the lags; a
-    lag that would fall off the calendar keeps its row but with x = NULL (attached to the
-    future's own step), so every (chem, future, lag) group exists even on short calendars.
-    """
-    lags = F.sequence(F.lit(-max_lag), F.lit(max_lag))
-    fut = (fut_side(panel, value)
-           .select("future", "step", "x", F.explode(lags).alias("lag"))
-           .select("future", "lag",
-                   F.when((F.col("step") - F.col("lag")).between(0, n_steps - 1),
-                          F.col("step") - F.col("lag")).otherwise(F.col("step")).alias("step"),
-                   F.when((F.col("step") - F.col("lag")).between(0, n_steps - 1), F.col("x")).alias("x")))
-    fut = broadcast_if(fut, n_fut * n_steps * (2 * max_lag + 1))
-    return chem_side(panel, value).join(fut, "step").select("chem", "future", "lag", "y", "x")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelink.config import broadcast_if
 from pricelink.operators import correlation as corr
 from pricelink.operators.moments import correlation, lagged_moments
-from pricelink.operators.pairs import lagged_pairs, pair_series
+from pricelink.operators.pairs import pair_series
 from pricelink.plans.panel import Panel, panel_cte_sql
 
 

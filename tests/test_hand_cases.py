@@ -18,7 +18,8 @@ from pricelink.operators import correlation as corr
 from pricelink.operators import features as feats
 from pricelink.operators.calendar import BusinessDayCalendar
 from pricelink.operators.frequency import horizon_steps
-from pricelink.operators.pairs import lagged_pairs, pair_series
+from pricelink.operators.moments import correlation, lagged_moments
+from pricelink.operators.pairs import pair_series
 from pricelink.plans import sales
 from pricelink.plans.panel import prepare
 from pricelink.sources.feeds import daily_last_price, parse_price_feed
@@ -121,9 +122,10 @@ def _panel_df(spark, chem, fut, start=D(2024, 1, 1)):
 def test_pearson_spearman_and_rolling_values(spark):
     panel = _panel_df(spark, [1, 2, None, 4, 3, 9], [2, 1, 5, 7, 3, 4])
     pairs = pair_series(panel, 1, 6)
-    p = corr.pearson_by_pair(pairs).first()
+    m = lagged_moments(panel, [0], 1, 6)
+    p = m.select("n", correlation(m).alias("pearson")).first()
     s = corr.spearman_by_pair(pairs).first()
-    assert p["n_obs"] == 5 and p["pearson"] == pytest.approx(0.432352, abs=1e-6)
+    assert p["n"] == 5 and p["pearson"] == pytest.approx(0.432352, abs=1e-6)
     assert s["spearman"] == pytest.approx(0.8, abs=1e-12)
     sel = spark.createDataFrame([("X", "F")], "chem string, future string")
     rolled = [r["corr"] for r in corr.rolling_correlation(pairs, sel, 3).orderBy("step").collect()]
@@ -132,14 +134,16 @@ def test_pearson_spearman_and_rolling_values(spark):
 
 def test_constant_series_gives_null_not_an_error(spark):
     panel = _panel_df(spark, [0, 0, 0], [1, 2, 3])
-    assert corr.pearson_by_pair(pair_series(panel, 1, 3)).first()["pearson"] is None
+    m = lagged_moments(panel, [0], 1, 3)
+    assert m.select(correlation(m)).first()[0] is None
 
 
 def test_future_leading_by_two_steps_peaks_at_lag_minus_two(spark):
     rng = np.random.default_rng(7)
     fut = rng.normal(size=60).tolist()
     chem = [None, None] + fut[:-2]  # chem[t] = fut[t-2]
-    ll = corr.lead_lag_correlation(lagged_pairs(_panel_df(spark, chem, fut), 1, 60, 10))
+    m = lagged_moments(_panel_df(spark, chem, fut), list(range(-10, 11)), 1, 60)
+    ll = m.select("chem", "future", "lag", F.col("n").alias("n_obs"), correlation(m).alias("corr"))
     assert ll.count() == 21
     peak = corr.peak_lead_lag(ll).first()
     assert peak["lag"] == -2 and peak["corr"] == pytest.approx(1.0)
