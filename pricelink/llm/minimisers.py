@@ -74,6 +74,27 @@ def runs(units: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndar
     return starts, ends, minimiser[starts], moves[ends - 1] > moves[starts]
 
 
+def _squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 6).compress(data, asbytes=True)
+
+
+def _unsqueezed(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def _steps(numbers, kind: type) -> bytes:
+    """``numbers`` as differences, first all their lowest bytes, then the next: neighbouring strings
+    come from one document, so most of these bytes are zero and take no room."""
+    steps = np.diff(np.array(numbers, kind), prepend=kind(0))
+    return _squeezed(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes())
+
+
+def _unstepped(data: bytes, kind: type) -> list[int]:
+    size = np.dtype(kind).itemsize
+    steps = np.frombuffer(_unsqueezed(data), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+    return np.cumsum(steps, dtype=kind).tolist()
+
+
 class Blocks:
     """Strings gathered by a task, each once, and sent to their buckets in compressed blocks.
 
@@ -104,19 +125,16 @@ class Blocks:
             block += [(key, string, d, s) if not i else (key, b"", d, s) for i, (d, s) in enumerate(unsettled)]
             known += [(d, s, self.units(string)) for d, s in repeated]
         self.strings, self.size = {}, 0
-        codec, rows = pa.Codec("zstd", 3), []
+        rows = []
         for bucket, block in by_bucket.items():
             keys, strings, docs, starts = zip(*block)
-            text = b"".join(strings)
-            rows.append((bucket, len(text).to_bytes(8, "little") + codec.compress(text, asbytes=True),
+            rows.append((bucket, _squeezed(b"".join(strings)),
                          (np.array(keys, np.uint64) // np.uint64(self.buckets)).astype(np.uint32).tobytes(),
-                         np.array([len(s) for s in strings], np.int32).tobytes(),
-                         np.array(docs, np.int64).tobytes(), np.array(starts, np.int32).tobytes()))
+                         _steps([len(s) for s in strings], np.int32), _steps(docs, np.int64), _steps(starts, np.int32)))
         if known:
             # Places already settled need no company; their bucket only passes them on.
             docs, starts, lengths = zip(*known)
-            rows.append((int(docs[0]) % self.buckets, None, None, np.array(lengths, np.int32).tobytes(),
-                         np.array(docs, np.int64).tobytes(), np.array(starts, np.int32).tobytes()))
+            rows.append((int(docs[0]) % self.buckets, None, None, _steps(lengths, np.int32), _steps(docs, np.int64), _steps(starts, np.int32)))
         for row in rows:
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, [pa.int64(), *[pa.binary()] * 5])],
                                              ["bucket", "text", "keys", "lengths", "docs", "starts"])
@@ -125,14 +143,13 @@ class Blocks:
 def unpacked(table: pa.Table) -> Iterator[tuple[int | None, bytes | int, int, int]]:
     """Key, string, document and start from the blocks of a bucket.  The key is missing for settled
     places, which come with the length of their span."""
-    codec = pa.Codec("zstd")
     for row in table.to_pylist():
-        lengths, docs = np.frombuffer(row["lengths"], np.int32).tolist(), np.frombuffer(row["docs"], np.int64).tolist()
-        starts = np.frombuffer(row["starts"], np.int32).tolist()
+        lengths, docs = _unstepped(row["lengths"], np.int32), _unstepped(row["docs"], np.int64)
+        starts = _unstepped(row["starts"], np.int32)
         if row["text"] is None:
             yield from ((None, n, d, s) for n, d, s in zip(lengths, docs, starts))
             continue
-        text = codec.decompress(row["text"][8:], int.from_bytes(row["text"][:8], "little"), asbytes=True)
+        text = _unsqueezed(row["text"])
         at, string = 0, b""
         for key, n, d, s in zip(np.frombuffer(row["keys"], np.uint32).tolist(), lengths, docs, starts):
             if n:  # without a string of its own, a place belongs to the one before
@@ -164,9 +181,18 @@ def repeated_spans(docs: DataFrame, cut: Callable, settle: Callable, judge: Call
 
 
 def spans_table(spans: list[tuple[int, int, int]]) -> pa.Table:
-    columns = list(zip(*spans)) or [(), (), ()]
-    kinds = (pa.int64(), pa.int32(), pa.int32())
-    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=["doc_id", "start", "end"])
+    """``spans`` as a table; those of one document that touch or overlap are joined."""
+    kinds = (np.int64, np.int32, np.int32)
+    doc, start, end = (np.array(c, t) for c, t in zip(list(zip(*spans)) or [(), (), ()], kinds))
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    if len(doc):
+        # Ends count from the start of each document's own range, so their running maximum stays in it.
+        of_doc = np.cumsum(np.r_[0, doc[1:] != doc[:-1]]) << 32
+        reach = np.maximum.accumulate(of_doc + end)
+        first = np.flatnonzero(np.r_[True, of_doc[1:] + start[1:] > reach[:-1]])
+        doc, start, end = doc[first], start[first], (reach & 0xFFFFFFFF)[np.r_[first[1:] - 1, len(doc) - 1]].astype(np.int32)
+    return pa.table([pa.array(c) for c in (doc, start, end)], names=["doc_id", "start", "end"])
 
 
 def merged(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
