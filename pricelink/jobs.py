@@ -308,6 +308,14 @@ def feature_names_by_target(spark: SparkSession, tables: str) -> DataFrame:
         "symbol", "feature_names", F.col("n_features").cast("int").alias("n_features"))
 
 
+def features_on_fitting_calendar(spark: SparkSession, tables: str) -> DataFrame:
+    """Features of each target on a weekly, daily or hourly calendar that its horizon fits."""
+    history, settles = read_table(spark, tables, "price_history"), read_table(spark, tables, "futures_settles")
+    return training.features_on_fitting_calendars(
+        read_table(spark, tables, "train_targets"),
+        lambda freq, symbols: prepare(history, settles, freq=freq, align="asof", only=symbols))
+
+
 def latest_saved_models(spark: SparkSession, tables: str) -> DataFrame:
     """The newest saved model per symbol."""
     return latest_models(read_table(spark, tables, "saved_models"))
@@ -363,7 +371,8 @@ def fit_initial_models(spark: SparkSession, tables: str) -> DataFrame:
 def resume_or_fit_models(spark: SparkSession, tables: str) -> DataFrame:
     """Every valid target's model brought up to date, resumed or fitted afresh."""
     p = _panel(spark, tables)
-    return training.resume_or_fit(p, _targets(spark, tables, p), read_table(spark, tables, "saved_models"))
+    models = training.resume_or_fit(p, _targets(spark, tables, p), read_table(spark, tables, "saved_models"))
+    return models.drop("rows_used")
 
 
 def train_models(spark: SparkSession, tables: str) -> DataFrame:
@@ -428,3 +437,22 @@ def refresh_all(spark: SparkSession, tables: str) -> DataFrame:
                                read_table(spark, tables, "futures_settles"),
                                read_table(spark, tables, "train_targets"),
                                read_table(spark, tables, "saved_models"), fresh_dir(spark, "refresh"))
+
+
+def refresh_and_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """The scheduled run from invoices to next-return forecasts, one row per target."""
+    lines, headers = _sales(spark, tables)
+    return refresh.refresh_and_forecast(spark, lines, headers, read_table(spark, tables, "price_history"),
+                                        read_table(spark, tables, "futures_settles"),
+                                        read_table(spark, tables, "train_targets"),
+                                        read_table(spark, tables, "saved_models"), fresh_dir(spark, "forecast"))
+
+
+def walk_forward_evaluation(spark: SparkSession, tables: str) -> DataFrame:
+    """Each newest saved model judged on the rows since its training, as it would have served them."""
+    lines, headers = _sales(spark, tables)
+    p = refresh.refresh_panel(spark, lines, headers, read_table(spark, tables, "price_history"),
+                              read_table(spark, tables, "futures_settles"), fresh_dir(spark, "walk_forward"), align="asof").panel
+    models = training.compatible_models(p, latest_saved_models(spark, tables))
+    rows = training.build_features(p, models.select("symbol", "lags", "horizon_steps"))
+    return training.walk_forward(rows, models, p.n_chem)

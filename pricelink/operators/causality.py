@@ -1,8 +1,7 @@
 """Granger causality and Engle-Granger cointegration for every (chem, future) pair.
 
-The pair rows come from the step join of the panel (futures broadcast), which keeps the
-chem side's partitioning by symbol, so the grouped pandas functions below run without a
-further shuffle.  Each group is one pair's series, bounded by the calendar length.
+Each pair is one row that holds both series (see :func:`pricelink.operators.pairs.whole_series`),
+so the tests run where the product's series is, without a further shuffle.
 """
 
 from __future__ import annotations
@@ -10,37 +9,22 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelink.config import ship_package
 from pricelink.functions.regression import engle_granger, granger_tests
+from pricelink.operators.pairs import of_each_pair
 
 GRANGER_SCHEMA = "chem string, future string, lag_order int, n_obs bigint, f_stat double, p_value double"
 COINT_SCHEMA = "chem string, future string, n_obs bigint, adf_lags int, tau double, p_value double, status string"
 
 
-def _complete(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.dropna(subset=["y", "x"]).sort_values("step")
-
-
 def granger_by_order(pairs: DataFrame, max_lag: int = 5) -> DataFrame:
     """``chem, future, lag_order, n_obs, f_stat, p_value``: ``max_lag`` rows per pair.
 
     Uses the pair's complete steps in step order, so lags span gaps.
     """
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        chem, future = pdf["chem"].iloc[0], pdf["future"].iloc[0]
-        d = _complete(pdf)
-        y, x = d["y"].to_numpy(float), d["x"].to_numpy(float)
-        out = [(chem, future, p, n, f, pv) for p, n, f, pv in granger_tests(y, x, max_lag)]
-        return pd.DataFrame(out, columns=["chem", "future", "lag_order", "n_obs", "f_stat", "p_value"])
-
-    ship_package(pairs.sparkSession)
-    return (pairs.select("chem", "future", "step", "y", "x")
-            .groupBy("chem", "future").applyInPandas(run, GRANGER_SCHEMA))
+    return of_each_pair(pairs, lambda y, x: granger_tests(y, x, max_lag), GRANGER_SCHEMA)
 
 
 def granger_min_p(by_order: DataFrame) -> DataFrame:
@@ -52,32 +36,24 @@ def granger_min_p(by_order: DataFrame) -> DataFrame:
              F.when(F.col("min_p").isNotNull(), F.col("order0")).cast("int").alias("best_order"))
 
 
+def _engle_granger(y: np.ndarray, x: np.ndarray) -> list[tuple]:
+    tau = p_value = lags = None
+    status = "ok"
+    if len(y) < 4:
+        status = "too few observations"
+    elif np.ptp(x) == 0 or np.ptp(y) == 0:
+        status = "constant series"
+    else:
+        try:
+            tau, p_value, lags = engle_granger(y, x)
+            if tau is not None and math.isnan(tau):
+                tau, p_value, status = None, None, "degenerate regression"
+        except (ValueError, np.linalg.LinAlgError) as exc:
+            status = f"failed: {exc}"
+    return [(len(y), lags, None if tau is None or math.isinf(tau) else tau, p_value, status)]
+
+
 def cointegration(pairs: DataFrame) -> DataFrame:
     """``chem, future, n_obs, adf_lags, tau, p_value, status`` per pair (Engle-Granger with
     a constant, MacKinnon p-value).  ``status`` says why a p-value is missing."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        chem, future = pdf["chem"].iloc[0], pdf["future"].iloc[0]
-        d = _complete(pdf)
-        y, x = d["y"].to_numpy(float), d["x"].to_numpy(float)
-        n = len(y)
-        tau = pv = lags = None
-        status = "ok"
-        if n < 4:
-            status = "too few observations"
-        elif np.ptp(x) == 0 or np.ptp(y) == 0:
-            status = "constant series"
-        else:
-            try:
-                tau, pv, lags = engle_granger(y, x)
-                if tau is not None and math.isnan(tau):
-                    tau, pv, status = None, None, "degenerate regression"
-            except (ValueError, np.linalg.LinAlgError) as exc:
-                status = f"failed: {exc}"
-        tau = None if tau is None or math.isinf(tau) else tau
-        return pd.DataFrame([(chem, future, n, lags, tau, pv, status)],
-                            columns=["chem", "future", "n_obs", "adf_lags", "tau", "p_value", "status"])
-
-    ship_package(pairs.sparkSession)
-    return (pairs.select("chem", "future", "step", "y", "x")
-            .groupBy("chem", "future").applyInPandas(run, COINT_SCHEMA))
+    return of_each_pair(pairs, _engle_granger, COINT_SCHEMA)

@@ -2,39 +2,35 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelink.config import broadcast_if
 from pricelink.functions.stats import safe_corr
+from pricelink.operators.pairs import of_each_pair
+
 
+def _average_ranks(values: np.ndarray) -> np.ndarray:
+    """Ranks from 1; equal values share the mean of their positions."""
+    _, place, count = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(count) - (count - 1) / 2)[place]
 
-def _avg_rank(col: str, by: list[str]) -> F.Column:
-    """Average rank of ``col`` within ``by``: ties share the mean of their positions.
 
-    rank() is 1 + the number of smaller values; a RANGE frame up to the current row counts
-    the values less than or equal; their mean is the average position of the tie group.
-    """
-    w = Window.partitionBy(*by).orderBy(col)
-    le = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (F.rank().over(w) + le) / 2.0
+def _spearman(y: np.ndarray, x: np.ndarray) -> list[tuple]:
+    if len(y) < 2:
+        return [(len(y), None)]
+    ry, rx = (r - r.mean() for r in (_average_ranks(y), _average_ranks(x)))
+    spread = math.sqrt((ry @ ry) * (rx @ rx))
+    return [(len(y), float(ry @ rx) / spread if spread else None)]
 
 
 def spearman_by_pair(pairs: DataFrame) -> DataFrame:
     """``chem, future, n_obs, spearman``: Pearson on average ranks taken within each pair's
-    own joint steps (so every pair ranks its own set of steps).
-
-    Ranks are computed in a window partitioned by pair and completeness, so incomplete
-    steps never take a rank and every pair still yields a row, in a single pass.
-    """
-    by = ["chem", "future"]
-    both = F.col("y").isNotNull() & F.col("x").isNotNull()
-    flagged = pairs.select(*by, "y", "x", both.alias("joint"))
-    part = by + ["joint"]
-    ranked = flagged.select(*by, "joint", _avg_rank("y", part).alias("ry"), _avg_rank("x", part).alias("rx"))
-    return ranked.groupBy(*by).agg(
-        F.count_if("joint").alias("n_obs"),
-        safe_corr(F.when(F.col("joint"), F.col("ry")), F.when(F.col("joint"), F.col("rx"))).alias("spearman"))
+    own joint steps (so every pair ranks its own set of steps)."""
+    return of_each_pair(pairs, _spearman, "chem string, future string, n_obs bigint, spearman double")
 
 
 def peak_lead_lag(lead_lag: DataFrame) -> DataFrame:
@@ -71,7 +67,6 @@ def rolling_correlation(pairs: DataFrame, selected: DataFrame, window: int = 60,
                          F.when(full, safe_corr(F.col("y"), F.col("x"), over=w)).alias("corr"))
 
 
-
 def pair_matrix(results: DataFrame, value: str, futures: list[str]) -> DataFrame:
     """A pair statistic laid out with one row per chemical and one column per future
     (futures in the given order).  The pivot values are explicit, so Spark does not scan

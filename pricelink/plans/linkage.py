@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelink.config import broadcast_if
 from pricelink.operators import correlation as corr
 from pricelink.operators.moments import correlation, lagged_moments
-from pricelink.operators.pairs import pair_series
+from pricelink.operators.pairs import pair_series, whole_series
 from pricelink.plans.panel import Panel, panel_cte_sql
 
 
@@ -21,6 +21,11 @@ def pairs_of(panel: Panel, value: str = "ret") -> DataFrame:
     return pair_series(panel.frame, _n_fut(panel), panel.calendar.n_steps, value)
 
 
+def whole_pairs(panel: Panel, value: str = "ret") -> DataFrame:
+    """Every (chem, future) pair as one row with both whole series."""
+    return whole_series(panel.frame, panel.fut_symbols, panel.calendar.n_steps, value)
+
+
 def pearson(panel: Panel) -> DataFrame:
     """``chem, future, n_obs, pearson`` from pair moments (see :mod:`pricelink.operators.moments`)."""
     m = lagged_moments(panel.frame, [0], _n_fut(panel), panel.calendar.n_steps)
@@ -28,7 +33,7 @@ def pearson(panel: Panel) -> DataFrame:
 
 
 def spearman(panel: Panel) -> DataFrame:
-    return corr.spearman_by_pair(pairs_of(panel))
+    return corr.spearman_by_pair(whole_pairs(panel))
 
 
 def lead_lag(panel: Panel, max_lag: int = 10) -> DataFrame:
@@ -87,7 +92,7 @@ def linkage_summary(panel: Panel, n: int = 6, max_lag: int = 5) -> DataFrame:
 
     ranked = corr.top_pairs(pearson(panel), n)
     top = panel.frame.sparkSession.createDataFrame(ranked.collect(), ranked.schema)
-    pairs = pairs_of(panel).join(broadcast_if(top.select("chem", "future"), n), ["chem", "future"], "left_semi")
+    pairs = whole_pairs(panel).join(broadcast_if(top.select("chem", "future"), n), ["chem", "future"], "left_semi")
     return summarize(top, corr.spearman_by_pair(pairs), granger_min_p(granger_by_order(pairs, max_lag)),
                      coint(pairs), n)
 
@@ -177,11 +182,11 @@ FROM win w JOIN calendar k ON k.step = w.step"""
 
 def granger(panel: Panel, max_lag: int = 5) -> DataFrame:
     from pricelink.operators.causality import granger_by_order
-    return granger_by_order(pairs_of(panel), max_lag)
+    return granger_by_order(whole_pairs(panel), max_lag)
 
 
 def cointegration(panel: Panel, on: str = "ret") -> DataFrame:
     """Engle-Granger test per pair on returns (``ret``, as the analysis runs it) or on
     filled price levels (``level``, the form the test is meant for)."""
     from pricelink.operators.causality import cointegration as coint
-    return coint(pairs_of(panel, value=on))
+    return coint(whole_pairs(panel, value=on))

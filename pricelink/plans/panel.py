@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelink.config import fresh_dir
+from pricelink.config import broadcast_if, fresh_dir
 from pricelink.operators.calendar import make_calendar
 from pricelink.operators.panel import PANEL_COLUMNS, densify, feed_bounds, land, tag_feed
 from pricelink.operators.wide import from_wide
@@ -38,14 +38,15 @@ class Panel:
 
 def prepare(history: DataFrame | None, settles: DataFrame | None, freq: str = "B", fill: str = "ffill",
             align: str = "exact", chem: DataFrame | None = None, materialize: bool = True,
-            fut: DataFrame | None = None) -> Panel:
+            fut: DataFrame | None = None, only: DataFrame | None = None) -> Panel:
     """Chemical price history and futures settles on one calendar.
 
     ``chem`` and ``fut`` (``ts, symbol, price``) take the place of the tables where given.
     The chem feed is the price history (rows with date, symbol and price); the futures
     feed is the last settle per timestamp and contract for exact alignment, or every
     parsed settle for as-of alignment (the latest timestamp, then seq, wins per step).
-    The calendar spans the union of both feeds.
+    The calendar spans the union of both feeds, also where ``only`` (``symbol``) names the
+    products to keep.
 
     With ``materialize`` the panel is written once to the session's shared folder as Parquet
     by kind, since every statistic reads it several times: a reader of the futures skips the
@@ -57,6 +58,8 @@ def prepare(history: DataFrame | None, settles: DataFrame | None, freq: str = "B
         fut = daily_last_price(parsed).select("ts", "symbol", "price") if align == "exact" else parsed
     start, end, fut_symbols, n_chem = feed_bounds(chem, parsed)
     calendar = make_calendar(start, end, freq)
+    if only is not None:
+        chem = chem.join(broadcast_if(only, n_chem), "symbol", "left_semi")
     prices = tag_feed(chem, "chem").unionByName(tag_feed(fut, "fut"))
     frame = densify(land(prices, calendar, align), calendar, fill)
     if materialize:

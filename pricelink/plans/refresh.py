@@ -117,4 +117,14 @@ def refresh_all(spark: SparkSession, lines: DataFrame, headers: DataFrame, histo
     return spark.createDataFrame(outputs, "stage string, output string, path string, rows bigint")
 
 
-__all__ = ["refresh_panel", "write_linkage", "refresh_all", "panel_metadata", "F"]
+def refresh_and_forecast(spark: SparkSession, lines: DataFrame, headers: DataFrame, history: DataFrame,
+                         settles: DataFrame, targets: DataFrame, saved: DataFrame | None, out_dir: str,
+                         models_path: str | None = None) -> DataFrame:
+    """From invoices to forecasts: export new months, rebuild the panel, continue every target's model
+    (``saved``, or the store at ``models_path``) and forecast its next return."""
+    panel = refresh_panel(spark, lines, headers, history, settles, out_dir, align="asof").panel
+    store = ModelStore(spark, models_path or f"{out_dir}/models", seed=saved)
+    return training.continue_and_forecast(panel, training.valid_targets(targets, panel), store, f"{out_dir}/training")
+
+
+__all__ = ["refresh_panel", "write_linkage", "refresh_all", "refresh_and_forecast", "panel_metadata", "F"]

@@ -8,9 +8,11 @@ feature rows, bounded by the calendar length).  Scoring and metrics run in the J
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelink.config import PER_PRODUCT_MAX_ROWS, broadcast_if, ship_package
@@ -157,6 +159,15 @@ def scored_rows(panel: Panel, models: DataFrame) -> DataFrame:
         "symbol", "step", "date", "y", feats.score().alias("prediction"))
 
 
+def _accuracy() -> tuple[Column, Column]:
+    """R2 and mean absolute error of ``prediction`` for ``y``, as aggregates."""
+    error = F.col("y") - F.col("prediction")
+    r2 = (F.when(F.count("y") < 2, F.lit(None).cast("double"))
+          .when(F.min("y") == F.max("y"), F.when(F.max(F.abs(error)) == 0, 1.0).otherwise(0.0))
+          .otherwise(1 - F.try_divide(F.sum(error * error), F.var_pop("y") * F.count("y"))))
+    return r2, F.avg(F.abs(error))
+
+
 def holdout_metrics(scored: DataFrame, fraction: float = TEST_FRACTION) -> DataFrame:
     """``symbol, r2, mae, train_rows, test_rows`` on the last ``fraction`` of each symbol's
     rows in step order.  R2 with a constant test label is 1 for a perfect prediction and
@@ -164,20 +175,12 @@ def holdout_metrics(scored: DataFrame, fraction: float = TEST_FRACTION) -> DataF
     p = feats.positions(scored)
     train_rows = F.floor(F.col("n") * (1 - fraction)).cast("bigint")
     test = p.withColumn("train_rows", train_rows).where(F.col("position") > F.col("train_rows"))
-    err = F.col("y") - F.col("prediction")
+    r2, mae = _accuracy()
     agg = test.groupBy("symbol").agg(
-        F.first("n").alias("n"), F.first("train_rows").alias("train_rows"),
-        F.count(F.lit(1)).alias("test_rows"),
-        F.sum(err * err).alias("sse"), F.var_pop("y").alias("var_y"),
-        F.min("y").alias("y_min"), F.max("y").alias("y_max"),
-        F.max(F.abs(err)).alias("max_err"), F.avg(F.abs(err)).alias("mae"))
-    sst = F.col("var_y") * F.col("test_rows")
-    r2 = (F.when(F.col("test_rows") < 2, F.lit(None))
-          .when(F.col("y_min") == F.col("y_max"), F.when(F.col("max_err") == 0, 1.0).otherwise(0.0))
-          .otherwise(1 - F.col("sse") / sst))
+        F.first("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"), r2.alias("r2"), mae.alias("mae"))
     every = p.groupBy("symbol").agg(F.first("n").alias("n"))
-    out = every.join(agg.drop("n"), "symbol", "left")
-    return out.select("symbol", r2.cast("double").alias("r2"), F.col("mae"),
+    out = every.join(agg, "symbol", "left")
+    return out.select("symbol", "r2", "mae",
                       F.coalesce("train_rows", F.floor(F.col("n") * (1 - fraction)).cast("bigint")).alias("train_rows"),
                       F.coalesce("test_rows", F.lit(0).cast("bigint")).alias("test_rows"))
 
@@ -320,7 +323,7 @@ def continue_and_save(panel: Panel, targets: DataFrame, store: ModelStore, out_d
 
     Saved models continue on rows they have not seen, so an unchanged panel adds no version.
     The hold-out metrics of the models as they were before go to ``<out_dir>/metrics`` as JSON.
-    Returns the new versions with ``action`` (resumed or fitted).
+    Returns the new versions with ``action`` (resumed or fitted) and ``rows_used``.
     """
     spark = panel.frame.sparkSession
     saved = store.read()
@@ -339,10 +342,101 @@ def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
     return metrics.sparkSession.read.schema(metrics.schema).json(path)
 
 
-def as_store_rows(updates: DataFrame, models: DataFrame) -> DataFrame:
-    """Updated parameters completed with the unchanged model columns, in store layout."""
+def continue_and_forecast(panel: Panel, targets: DataFrame, store: ModelStore, out_dir: str) -> DataFrame:
+    """Continue every target's model as :func:`continue_and_save` does, then forecast its next return.
+
+    ``symbol, resumed, version, rows_learned, trained_through, step, date, predicted_next_return``,
+    one row per target with labelled rows; ``step`` and ``date`` are those of the latest complete
+    features.  A model with nothing new to learn keeps its version.
+    """
+    new = continue_and_save(panel, targets, store, out_dir).select("symbol", "action", "rows_used")
+    rows = build_features(panel, targets, require_label=False)
+    last = (rows.groupBy("symbol").agg(F.max_by(F.struct("step", "date", "features"), "step").alias("r"), F.count("y").alias("labelled"))
+            .where("labelled > 0").select("symbol", "r.*"))
+    models = store.latest().select("symbol", "version", "trained_through", "mean", "scale", "coef", "intercept")
+    return last.join(models, "symbol").join(new, "symbol", "left").select(
+        "symbol", F.coalesce(F.col("action") == "resumed", F.lit(True)).alias("resumed"), "version",
+        F.coalesce("rows_used", F.lit(0)).cast("bigint").alias("rows_learned"), "trained_through", "step", "date",
+        feats.score().alias("predicted_next_return"))
+
+
+FORECAST_SCHEMA = "symbol string, date timestamp_ntz, y double, prediction double"
+
+
+def _forecast_then_learn(rows: pd.DataFrame, params: pd.DataFrame) -> pd.DataFrame:
+    """Forecast one symbol's rows in step order, each by the model that has learned the rows whose
+    return was known by then."""
+    if rows.empty or params.empty:
+        return pd.DataFrame(columns=["symbol", "date", "y", "prediction"])
+    rows, p = rows.sort_values("step"), params.iloc[0]
+    z = (_matrix(rows) - np.asarray(p["mean"], float)) / np.asarray(p["scale"], float)
+    y, steps = rows["y"].to_numpy(float), rows["step"].to_numpy()
+    model = sgd.LinearModel(np.asarray(p["coef"], float), float(p["intercept"]), int(p["t"]))
+    learned, forecasts = 0, []
+    for i, known in enumerate(np.searchsorted(steps, steps - int(p["horizon_steps"]), side="right")):
+        sgd.learn_rows(model, z[learned:known], y[learned:known])
+        learned = known
+        forecasts.append(float(model.predict(z[i])))
+    return rows[["symbol", "date", "y"]].assign(prediction=forecasts)
+
+
+def walk_forward(rows: DataFrame, models: DataFrame, products: int | None = None) -> DataFrame:
+    """``symbol, version, rows, first_date, last_date, mae, zero_mae, r2`` of each of ``models`` on the
+    feature ``rows`` it has not seen, had it served them one by one and learned each once its return
+    was known.  ``zero_mae`` is the error of always forecasting no change."""
+    seen = broadcast_if(models.select("symbol", "trained_through"), products)
+    unseen = (rows.join(seen, "symbol").where(F.col("date") > F.col("trained_through"))
+              .select(F.col("symbol").alias("symbol"), "step", "date", "features", "y"))
+    params = models.select(F.col("symbol").alias("symbol"), "mean", "scale", "coef", "intercept", "t", "horizon_steps")
+    ship_package(rows.sparkSession)
+    served = unseen.groupBy("symbol").cogroup(params.groupBy("symbol")).applyInPandas(_forecast_then_learn, FORECAST_SCHEMA)
+    r2, mae = _accuracy()
+    judged = served.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        mae.alias("mae"), F.avg(F.abs("y")).alias("zero_mae"), r2.alias("r2"))
+    return judged.join(models.select("symbol", "version"), "symbol").select(
+        "symbol", "version", "rows", "first_date", "last_date", "mae", "zero_mae", "r2")
+
+
+# Step lengths in seconds of the calendars that a horizon may be counted on, longest first.
+FITTING_CALENDARS = {"W": 604800.0, "D": 86400.0, "h": 3600.0}
+
+
+def fitting_calendars(targets: DataFrame) -> DataFrame:
+    """``symbol, lags, freq, horizon_steps``: the calendar with the longest step that divides a target's
+    horizon into whole steps.  Targets without one, with under two lags or without an update step
+    have no row."""
+    fits = []
+    for freq, seconds in FITTING_CALENDARS.items():
+        steps = horizon_steps(F.col("horizon"), seconds)
+        fits.append(F.when(steps.isNotNull(), F.struct(F.lit(freq).alias("freq"), steps.alias("horizon_steps"))))
+    return (targets.where("lags >= 2 AND step >= 1").select("symbol", "lags", F.coalesce(*fits).alias("fit"))
+            .where("fit IS NOT NULL").select("symbol", "lags", "fit.*"))
+
+
+def features_on_fitting_calendars(targets: DataFrame, panel_on: Callable[[str, DataFrame], Panel]) -> DataFrame:
+    """``symbol, freq, horizon_steps, step, date, features, y``: :func:`build_features` with each target
+    on its own calendar.  ``panel_on(freq, symbols)`` gives the panel of the products in ``symbols``."""
+    chosen, out = fitting_calendars(targets), None
+    columns = ["symbol", "freq", "horizon_steps", "step", "date", "features", "y"]
+    for freq in FITTING_CALENDARS:
+        here = chosen.where(F.col("freq") == freq)
+        if here.isEmpty():
+            continue
+        panel = panel_on(freq, here.select("symbol"))
+        rows = build_features(panel, here).join(broadcast_if(here.drop("lags"), panel.n_chem), "symbol").select(*columns)
+        out = rows if out is None else out.unionByName(rows)
+    if out is None:
+        return targets.sparkSession.createDataFrame([], "symbol string, freq string, horizon_steps int, step int, "
+                                                        "date timestamp_ntz, features array<double>, y double")
+    return out
+
+
+def as_store_rows(updates: DataFrame, models: DataFrame, *more: str) -> DataFrame:
+    """Updated parameters completed with the unchanged model columns, in store layout, then the
+    columns ``more`` of ``updates``."""
     keep = models.select("symbol", "feature_names", "mean", "scale", "lags", "horizon_steps", "freq")
-    return updates.join(keep, "symbol").select(*MODEL_COLUMNS)
+    return updates.join(keep, "symbol").select(*MODEL_COLUMNS, *more)
 
 
 def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
@@ -351,7 +445,8 @@ def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, fr
 
     A target whose newest saved model is compatible (same feature names, lags and horizon)
     continues it on the rows it has not seen; any other target gets a fresh model fitted on
-    its first chunk that then learns the rest.  ``action`` says which happened; targets
+    its first chunk that then learns the rest.  ``action`` says which happened and
+    ``rows_used`` how many rows were learned; targets
     with nothing new to learn give no row.  With ``full_chunk`` a fresh model waits until its
     target has all rows of its first chunk, so it doesn't depend on how many have come yet.
     """
@@ -364,14 +459,14 @@ def resume_or_fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, fr
         ok = latest.join(broadcast_if(want, products, PER_PRODUCT_MAX_ROWS), "symbol").where(
             (F.col("lags") == F.col("tl")) & (F.col("horizon_steps") == F.col("th"))
             & (F.col("feature_names") == F.col("tn"))).drop("tl", "th", "tn")
-        resumed = as_store_rows(update_rows(rows, ok, products), ok).withColumn("action", F.lit("resumed"))
+        resumed = as_store_rows(update_rows(rows, ok, products), ok, "rows_used").withColumn("action", F.lit("resumed"))
         parts.append(resumed)
         fresh_targets = targets.join(ok.select("symbol"), "symbol", "left_anti")
     if full_chunk:
         counts = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
         ready = counts.join(_chunk(fresh_targets), "symbol").where("n >= chunk")
         fresh_targets = fresh_targets.join(ready.select("symbol"), "symbol", "left_semi")
-    fitted = fit_rows(rows, fresh_targets, names, freq, saved, learn_rest=True, products=products).drop("rows_used") \
+    fitted = fit_rows(rows, fresh_targets, names, freq, saved, learn_rest=True, products=products) \
         .withColumn("action", F.lit("fitted"))
     parts.append(fitted)
     out = parts[0]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pricelink import jobs
 from pricelink.operators.calendar import make_calendar
-from pricelink.plans import sales, training
+from pricelink.functions import sgd
+from pricelink.plans import refresh, sales, training
 from pricelink.plans.panel import prepare, prepare_files
 from pricelink.sources import feeds
 from pricelink.sources.model_store import ModelStore, latest_models
@@ -135,3 +136,59 @@ def test_continued_models_learn_each_row_once(spark, tables_small, tmp_path):
     old = {r.symbol: r.version for r in latest_models(spark.read.parquet(f"{tables_small}/saved_models.parquet")).collect()}
     assert first.count() and all(r.version == old.get(r.symbol, 0) + 1 for r in first.collect())
     assert training.continue_and_save(panel, targets, store, f"{tmp_path}/2").count() == 0
+
+
+def test_a_second_refresh_learns_nothing_and_forecasts_the_same(spark, tables_small, tmp_path):
+    read = lambda name: spark.read.parquet(f"{tables_small}/{name}.parquet")
+    tables = [read(t) for t in ("invoice_lines", "invoice_headers", "price_history", "futures_settles", "train_targets", "saved_models")]
+    first, second = ({r.symbol: r for r in refresh.refresh_and_forecast(
+        spark, *tables, f"{tmp_path}/{run}", models_path=f"{tmp_path}/models").collect()} for run in (1, 2))
+    assert first and first.keys() == second.keys() and any(r.rows_learned for r in first.values())
+    for symbol, r in second.items():
+        assert r.resumed and r.rows_learned == 0
+        assert (r.version, r.trained_through, r.step, r.predicted_next_return) == (
+            first[symbol].version, first[symbol].trained_through, first[symbol].step, first[symbol].predicted_next_return)
+
+
+def test_walking_forward_never_uses_a_return_before_it_is_known(spark):
+    rng = np.random.default_rng(5)
+    steps, x, y = [0, 1, 2, 5, 6, 7, 9], rng.normal(size=(7, 2)), rng.normal(size=7)
+    day = lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
+    rows = spark.createDataFrame([("C", s, day(s), x[i].tolist(), float(y[i])) for i, s in enumerate(steps)],
+                                 "symbol string, step int, date timestamp_ntz, features array<double>, y double")
+    model = ("C", 3, [0.1, 0.2], [2.0, 0.5], [0.3, -0.1], 0.05, 40, day(0), 2)
+    models = spark.createDataFrame([model], "symbol string, version long, mean array<double>, scale array<double>, coef array<double>, "
+                                            "intercept double, t long, trained_through timestamp_ntz, horizon_steps int")
+    z, errors = (x - [0.1, 0.2]) / [2.0, 0.5], []
+    for i in range(1, 7):
+        known = [k for k in range(1, 7) if steps[k] <= steps[i] - 2]
+        fresh = sgd.LinearModel(np.array([0.3, -0.1]), 0.05, 40)
+        sgd.learn_rows(fresh, z[known], y[known])
+        errors.append(y[i] - fresh.predict(z[i]))
+    got = training.walk_forward(rows, models).first()
+    assert (got.version, got.rows, got.first_date, got.last_date) == (3, 6, day(1), day(9))
+    assert got.mae == pytest.approx(np.abs(errors).mean()) and got.zero_mae == pytest.approx(np.abs(y[1:]).mean())
+    assert got.r2 == pytest.approx(1 - np.square(errors).sum() / np.square(y[1:] - y[1:].mean()).sum())
+
+
+def test_horizons_find_the_calendar_that_fits(spark):
+    targets = spark.createDataFrame(
+        [("a", "14D", 2, 1), ("b", "48h", 2, 1), ("c", "36h", 3, 1), ("d", "90min", 2, 1), ("e", "1D", 1, 1), ("f", "1D", 2, 0), ("g", "soon", 2, 1)],
+        "symbol string, horizon string, lags int, step int")
+    assert {r.symbol: (r.freq, r.horizon_steps) for r in training.fitting_calendars(targets).collect()} == {
+        "a": ("W", 2), "b": ("D", 2), "c": ("h", 36)}
+
+
+def test_features_count_the_steps_of_their_own_calendar(spark):
+    start = dt.date(2021, 1, 1)
+    price = lambda n, k: float(10 + (n * k) % 7)
+    history = spark.createDataFrame([(start + dt.timedelta(days=n), "C", price(n, 3)) for n in range(12)], "date date, symbol string, price double")
+    settles = spark.createDataFrame([(n, str(start + dt.timedelta(days=n)), "F", price(n, 2)) for n in range(12)],
+                                    "seq long, date string, symbol string, price double")
+    targets = spark.createDataFrame([("C", "48h", 2, 1), ("unknown", "36h", 2, 1)], "symbol string, horizon string, lags int, step int")
+    rows = training.features_on_fitting_calendars(
+        targets, lambda freq, symbols: prepare(history, settles, freq=freq, align="asof", only=symbols)).collect()
+    ret = lambda n: np.log(price(n, 3) / price(n - 1, 3))
+    assert sorted(r.step for r in rows) == list(range(3, 10)) and {(r.freq, r.horizon_steps) for r in rows} == {("D", 2)}
+    for r in rows:
+        assert r.y == pytest.approx(ret(r.step + 2)) and r.features[:2] == pytest.approx([ret(r.step - 1), ret(r.step - 2)])

@@ -19,7 +19,7 @@ from pricelink.operators import features as feats
 from pricelink.operators.calendar import BusinessDayCalendar
 from pricelink.operators.frequency import horizon_steps
 from pricelink.operators.moments import correlation, lagged_moments
-from pricelink.operators.pairs import pair_series
+from pricelink.operators.pairs import pair_series, whole_series
 from pricelink.plans import sales
 from pricelink.plans.panel import prepare
 from pricelink.sources.feeds import daily_last_price, parse_price_feed
@@ -124,7 +124,7 @@ def test_pearson_spearman_and_rolling_values(spark):
     pairs = pair_series(panel, 1, 6)
     m = lagged_moments(panel, [0], 1, 6)
     p = m.select("n", correlation(m).alias("pearson")).first()
-    s = corr.spearman_by_pair(pairs).first()
+    s = corr.spearman_by_pair(whole_series(panel, ["F"], 6)).first()
     assert p["n"] == 5 and p["pearson"] == pytest.approx(0.432352, abs=1e-6)
     assert s["spearman"] == pytest.approx(0.8, abs=1e-12)
     sel = spark.createDataFrame([("X", "F")], "chem string, future string")

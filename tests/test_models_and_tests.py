@@ -17,8 +17,8 @@ from pricelink.plans import training
 
 
 def _pairs(spark, y, x):
-    rows = [("C", "F", i, float(a), float(b)) for i, (a, b) in enumerate(zip(y, x))]
-    return spark.createDataFrame(rows, "chem string, future string, step int, y double, x double")
+    row = ("C", "F", [float(v) for v in y], [float(v) for v in x])
+    return spark.createDataFrame([row], "chem string, future string, y array<double>, x array<double>")
 
 
 def test_f_distribution_tail_matches_table_values():

@@ -30,7 +30,7 @@ def _same(a, b):
 def test_linkage_summary_equals_the_full_tables_joined(spark, tables_small):
     panel = _panel(spark, tables_small)
     got = [r.asDict() for r in linkage.linkage_summary(panel, 6, 5).collect()]
-    pairs = linkage.pairs_of(panel)
+    pairs = linkage.whole_pairs(panel)
     top = corr.top_pairs(linkage.pearson(panel), 6).collect()
     spear = {(r.chem, r.future): r.spearman for r in linkage.spearman(panel).collect()}
     minp = {(r.chem, r.future): r for r in granger_min_p(granger_by_order(pairs, 5)).collect()}
