@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelink.llm.tables import text_of, without
+from pricelink.config import broadcast_if
+from pricelink.llm.tables import saved, text_of
 from pricelink.sources.tables import read_table
 
 SALTS = 16
@@ -41,8 +42,23 @@ def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every text."""
-    return without(docs, exact_copies(docs).where("NOT kept"))
+    """``docs`` with one row of every text, that of the largest ``doc_id``.
+
+    Of repeated rows with that id one stays.  A document without an id stays only if no other has
+    its text.  Rows that share an id but not the text are judged each on its own.
+    """
+    rows = exact_copies(docs).groupBy(F.col("doc_id").alias("of"), F.col("text_sha256").alias("digest")).agg(
+        F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    marked = saved(rows.where("NOT kept OR n > 1"))
+    digest = F.sha2(text_of(docs), 256)
+    same_row = marked["of"].eqNullSafe(docs["doc_id"]) & (marked["digest"] == digest)
+    once = docs.join(broadcast_if(marked, marked.count()), same_row, "left_anti")
+    again = marked.where("kept")
+    n = again.count()
+    if not n:
+        return once
+    repeated = docs.join(broadcast_if(again, n), same_row, "left_semi").withColumn("digest of text", digest)
+    return once.unionByName(repeated.dropDuplicates(["digest of text"]).drop("digest of text"))
 
 
 def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
