@@ -3,9 +3,9 @@
 The panel has one row per (kind, symbol, step) with the price level after gap filling and
 the log return against the previous step.  It is produced without a dense join: the
 landed prices of a series are ordered once by a window, each landed price emits the range
-of steps it covers, and ``sequence``/``explode`` materialise the rows.  Steps before a
-series' first price (and series with no price at all) are emitted from a marker row that
-every series carries through the same window.
+of steps it covers, and ``sequence``/``explode`` materialise the rows.  The first row of a
+series also covers the steps before it; a series without any landed price has one row
+without a step, which covers the whole calendar.
 """
 
 from __future__ import annotations
@@ -46,29 +46,21 @@ def land(prices: DataFrame, calendar, align: str = "exact", partitions: int | No
     ``exact`` keeps prices whose timestamp is a calendar timestamp.  ``asof`` moves each
     price to the first step at or after it and drops prices after the last step; when
     several land on one step the latest original timestamp wins, then the greatest seq.
-    Every series also yields one marker row with a NULL step, so series whose prices all
-    miss the calendar still appear.  Rows are hash-partitioned by symbol once; the
+    Prices that miss the calendar leave one row with a NULL step and price, so series whose
+    prices all miss it still appear.  Rows are hash-partitioned by symbol once; the
     aggregate, the densifying window and every later per-series or per-pair step (which
     group by keys that include the symbol) reuse that partitioning without a shuffle.
     """
     if align not in ALIGN_METHODS:
         raise ValueError(f"unknown alignment {align!r}; use one of {ALIGN_METHODS}")
     step = calendar.exact_step(F.col("ts")) if align == "exact" else calendar.asof_step(F.col("ts"))
-    marked = prices.select(
-        "kind", "symbol",
-        F.explode(F.array(
-            F.struct(step.alias("step"), F.col("price"), F.col("ts"), F.col("seq")),
-            F.struct(F.lit(None).cast("int").alias("step"), F.lit(None).cast("double").alias("price"),
-                     F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("bigint").alias("seq")),
-        )).alias("r"),
-    ).select("kind", "symbol", "r.*")
-    # A price that missed the calendar keeps only its marker.
-    marked = marked.where(F.col("step").isNotNull() | F.col("price").isNull())
+    placed = (prices.select("kind", "symbol", step.alias("step"), "price", "ts", "seq")
+              .withColumn("price", F.when(F.col("step").isNotNull(), F.col("price"))))
     # The input is small (one row per price) but everything downstream is sized by series x
     # steps (x pairs x lags), so the partition count is fixed rather than left to adaptive
     # coalescing, which would fold the tiny price shuffle into a single task.
     n = partitions or int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (marked.repartition(n, "symbol")
+    return (placed.repartition(n, "symbol")
             .groupBy("kind", "symbol", "step")
             .agg(F.max_by("price", F.struct("ts", "seq")).alias("price")))
 
@@ -98,17 +90,20 @@ def densify(landed: DataFrame, calendar, fill: str = "ffill") -> DataFrame:
         "kind", "symbol", "step", "price",
         F.coalesce(F.lead("step", 1).over(w), F.lit(n)).alias("next_step"),
         F.lag("step", 1).over(w).alias("prev_step"),
-        F.lag("price", 1).over(w).alias("prev_price"))
+        F.lag("price", 1).over(w).alias("prev_price"),
+        F.lag(F.lit(True), 1, False).over(w).alias("follows"))
     s, p = F.col("step"), F.col("price")
     nxt, prev_step, prev_price = F.col("next_step"), F.col("prev_step"), F.col("prev_price")
     is_marker = s.isNull()
     none_d = F.lit(None).cast("double")
+    # Steps before the first row of a series; empty for all other rows.
+    head = _segment(F.lit(0), F.when(F.col("follows"), -1).otherwise(s - 1), none_d, none_d, none_d)
     flat = F.when(p > 0, F.lit(0.0))
     jump = _ln(p) - _ln(prev_price)
     if fill == "ffill":
         segments = F.when(
             is_marker, F.array(_segment(F.lit(0), nxt - 1, none_d, none_d, none_d))
-        ).otherwise(F.array(_segment(s, nxt - 1, p, F.when(s > 0, jump), flat)))
+        ).otherwise(F.array(head, _segment(s, nxt - 1, p, F.when(s > 0, jump), flat)))
     elif fill == "bfill":
         lo = F.coalesce(prev_step + 1, F.lit(0))
         segments = F.when(
@@ -123,6 +118,7 @@ def densify(landed: DataFrame, calendar, fill: str = "ffill") -> DataFrame:
         segments = F.when(
             is_marker, F.array(_segment(F.lit(0), nxt - 1, none_d, none_d, none_d))
         ).otherwise(F.array(
+            head,
             _segment(s, s, p, F.when((s > 0) & (prev_step == s - 1), jump), none_d),
             _segment(s + 1, nxt - 1, none_d, none_d, none_d),
         ))
