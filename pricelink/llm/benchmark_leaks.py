@@ -2,9 +2,10 @@
 
 Both sides are brought to templates: words in small letters without signs at their ends, where
 numbers, units after numbers and names inside sentences give way to typed slots.  Windows of a
-benchmark item's template are joined with those of the documents by their hash.  A match counts if
-the slots are filled consistently: the same value of the item always stands for the same value in
-the document.
+benchmark item's template are joined with those of the documents by their hash.  A second template
+keeps names as they are written, so a copy is found wherever a text puts its capitals.  A match
+counts if the slots are filled consistently: the same value of the item always stands for the same
+value in the document.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pricelink.sources.tables import read_table
 WINDOW = 8     # template words in a window; shorter items are one window
 COVERED = 13   # template words of an item that a document must repeat, or the whole item
 CACHED = 500_000
+FILTER_BITS = 24  # leading bits of a hash by which documents' windows are sifted
 UNITS = frozenset((
     "mm cm m km in ft yd mi mg g kg lb lbs oz ml l gal s sec min h hr hours minutes seconds days weeks months years "
     "percent dollars cents euros miles meters metres kilometers feet inches pounds kilograms grams liters litres degrees mph kph").split())
@@ -33,6 +35,9 @@ _ENDS = " \t.,;:!?\"'()[]{}<>*_`~|#&%$"
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|st|nd|rd|th)?$")
 
 
+_ITEM_NAMES = ["item_id", "form", "item_at", "size", "hash"]
+_ITEM_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
+
 # What the low bits of a word's code say of it.
 ENDS, NAME, NUMBER_SLOT, UNIT = 1, 2, 4, 8
 
@@ -68,57 +73,100 @@ class _Codes(dict):
         return code
 
 
-def template(words: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the template words, and the position in ``words`` of each."""
+def templates(words: list[str], codes: _Codes) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Two templates of ``words``, the first with names as they are written and the second with
+    slots for them: hashes of the template words, and the position in ``words`` of each."""
     if len(codes) > CACHED:
         codes.clear()
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    if not len(code):
-        return code, np.zeros(0, np.int64)
     kind = (code & np.uint64(15)).astype(np.uint8)
     code &= np.uint64(2 ** 64 - 16)
-    code[1:][(kind[1:] & NAME > 0) & (kind[:-1] & ENDS == 0)] = _NAME_CODE
     code[1:][(kind[1:] & UNIT > 0) & (kind[:-1] & NUMBER_SLOT > 0)] = _UNIT_CODE
     kept = np.flatnonzero(code)
-    return code[kept], kept
+    slots = code.copy()
+    slots[1:][(kind[1:] & NAME > 0) & (kind[:-1] & ENDS == 0)] = _NAME_CODE
+    return [(code[kept], kept), (slots[kept], kept)]
 
 
-def _windows(rows: DataFrame, key: str, sizes: list[int] | None) -> DataFrame:
-    """``key``, ``at``, ``size`` and ``hash`` of all template windows.
+def _hashes(code: np.ndarray, size: int, form: int) -> np.ndarray:
+    """Hashes of the windows of a template, different for the two templates of a text."""
+    return gram_hashes(code, size) ^ np.uint64(form)
 
-    Texts with at least ``WINDOW`` template words have windows of that size.  With ``sizes``
-    missing, a shorter text is one window; else windows of these sizes are taken as well.
-    """
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``form`` (which template), ``item_at``, ``size`` and ``hash`` of the windows of all items.
+    An item of fewer than ``WINDOW`` template words is one window."""
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = _Codes()
+        for b in batches:
+            rows = []
+            for k, text in zip(b.column("item_id").to_pylist(), b.column("text")):
+                for form, (code, _) in enumerate(templates(text.as_py().split(), codes)):
+                    size = min(len(code), WINDOW)
+                    if size:
+                        rows += [(k, form, i, size, h) for i, h in enumerate(_hashes(code, size, form).view(np.int64).tolist())]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ITEM_TYPES)], _ITEM_NAMES)
+
+    texts = benchmark.select(F.col("item_id").cast("long"), text_of(benchmark).alias("text")).where("item_id IS NOT NULL")
+    return ready_for_python(texts).mapInArrow(of_batches, "item_id long, form int, item_at int, size int, hash long")
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """Bits of the filter that belong to ``hashes``."""
+    return (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _filter(wanted: DataFrame, n: int) -> np.ndarray | None:
+    """Which leading bits the hashes of ``wanted`` have, packed; missing where most would be set."""
+    if n > 1 << (FILTER_BITS - 2):
+        return None
+    seen = np.zeros(1 << FILTER_BITS, bool)
+    leading = F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int")
+    seen[wanted.select(leading.alias("at")).distinct().toPandas()["at"].to_numpy(np.int64)] = True
+    return np.packbits(seen)
+
+
+def _document_windows(docs: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
+    """``doc_id``, ``at``, ``size`` and ``hash`` of the windows of these sizes in both templates,
+    without those that the filter ``wanted`` shows to be in no item."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
+        seen = None if wanted is None else np.unpackbits(wanted).view(bool)
         for b in batches:
-            keys, lengths, found = [], [], [np.zeros(0, np.uint64)]
-            for k, text in zip(b.column(key).to_pylist(), b.column("text")):
-                code, _ = template(text.as_py().split(), codes)
-                for size in [min(len(code), WINDOW)] if sizes is None else [WINDOW, *sizes]:
-                    if 0 < size <= len(code):
-                        keys.append(k)
-                        lengths.append(size)
-                        found.append(gram_hashes(code, size))
-            ends = np.cumsum([len(h) for h in found], dtype=np.int32)
-            hashes = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lengths, pa.int32()), hashes], [key, "size", "hashes"])
-
-    texts = ready_for_python(rows.select(F.col(key).cast("long"), text_of(rows).alias("text")).where(F.col(key).isNotNull()))
-    arrays = texts.mapInArrow(of_batches, f"{key} long, size int, hashes array<long>")
-    return arrays.select(key, "size", F.posexplode("hashes").alias("at", "hash"))
-
-
-def _fillings(item: list[str], doc: list[str], codes: _Codes, pairs: list[tuple[int, int]], size: int) -> int:
-    """How many template words of ``item`` the windows ``pairs`` (start in the item, start in the
-    document) cover with slots filled consistently."""
-    (a, at_a), (b, at_b) = template(item, codes), template(doc, codes)
+            keys, lengths, counts, places, found = [], [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for k, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
+                for form, (code, _) in enumerate(templates(text.as_py().split(), codes)):
+                    for size in sizes:
+                        hashes = _hashes(code, size, form)
+                        at = np.arange(len(hashes)) if seen is None else np.flatnonzero(seen[_places(hashes)])
+                        if len(at):
+                            keys.append(k)
+                            lengths.append(size)
+                            counts.append(len(at))
+                            places.append(at)
+                            found.append(hashes[at])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.array(keys, np.int64), counts)), pa.array(np.repeat(np.array(lengths, np.int32), counts)),
+                 pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(found).view(np.int64))],
+                ["doc_id", "size", "at", "hash"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text")).where("doc_id IS NOT NULL")
+    return ready_for_python(texts).mapInArrow(of_batches, "doc_id long, size int, at int, hash long")
+
+
+def _fillings(item: list[str], doc: list[str], codes: _Codes, pairs: list[tuple[int, int, int]]) -> tuple[int, int]:
+    """How many words of ``item`` the windows ``pairs`` (template, start in the item, start in the
+    document) cover with slots filled consistently, and how many words it has."""
+    forms = list(zip(templates(item, codes), templates(doc, codes)))
     best = 0
     # Windows on one diagonal belong to one copy of the passage.
-    diagonals: dict[int, list[int]] = {}
-    for i, j in pairs:
-        diagonals.setdefault(j - i, []).append(i)
-    for shift, starts in diagonals.items():
+    diagonals: dict[tuple[int, int], list[int]] = {}
+    for form, i, j in pairs:
+        diagonals.setdefault((form, j - i), []).append(i)
+    for (form, shift), starts in diagonals.items():
+        (a, at_a), (b, at_b) = forms[form]
+        size = min(len(a), WINDOW)
         there: dict[str, str] = {}
         back: dict[str, str] = {}
         covered = set()
@@ -131,7 +179,7 @@ def _fillings(item: list[str], doc: list[str], codes: _Codes, pairs: list[tuple[
                 back.update((y, x) for x, y in values)
                 covered.update(range(i, i + size))
         best = max(best, len(covered))
-    return best
+    return best, len(forms[0][0][0])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -140,26 +188,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Items without words, and missing texts, match nothing.
     """
-    items = saved(_windows(benchmark, "item_id", None))
-    lengths = saved(items.groupBy("item_id", "size").agg((F.max("at") + F.col("size")).alias("item_words")))
-    short = [r["size"] for r in lengths.where(F.col("size") < WINDOW).select("size").distinct().collect()]
-    wanted = items.select("item_id", "size", F.col("at").alias("item_at"), "hash").distinct()
-    matches = _windows(docs, "doc_id", sorted(short)).join(broadcast_if(wanted, items.count()), ["size", "hash"])
-    per_item = saved(matches.groupBy("doc_id", "item_id", "size")
-                     .agg(F.collect_list(F.struct("item_at", "at")).alias("pairs")))
+    items = saved(_item_windows(benchmark))
+    n = items.count()
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    matches = _document_windows(docs, sizes, _filter(items, n)).join(broadcast_if(items, n), ["size", "hash"])
+    per_item = saved(matches.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("form", "item_at", "at")).alias("pairs")))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
         for b in batches:
-            rows = b.to_pylist()
-            n = [_fillings(r["item"].split(), r["text"].split(), codes, [(p["item_at"], p["at"]) for p in r["pairs"]], r["size"]) for r in rows]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("item_id"), pa.array(n, pa.int32()), b.column("item_words")],
+            found = [_fillings(r["item"].split(), r["text"].split(), codes, [(p["form"], p["item_at"], p["at"]) for p in r["pairs"]])
+                     for r in b.to_pylist()]
+            covered, words = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("item_id"), pa.array(covered, pa.int32()), pa.array(words, pa.int32())],
                                              ["doc_id", "item_id", "covered", "item_words"])
 
-    found = per_item.join(lengths, ["item_id", "size"]).join(
-        benchmark.select("item_id", F.col("text").alias("item")), "item_id")
+    found = per_item.join(benchmark.select("item_id", F.col("text").alias("item")), "item_id")
     checked = (docs.select("doc_id", "text").join(broadcast_if(found, per_item.count(), 200_000), "doc_id")
-               .select("doc_id", F.col("item_id").cast("long"), F.col("size"), "item_words", "pairs", "item", "text"))
+               .where("text IS NOT NULL AND item IS NOT NULL")
+               .select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), "pairs", "item", "text"))
     return (ready_for_python(checked).mapInArrow(of_batches, "doc_id long, item_id long, covered int, item_words int")
             .where(F.col("covered") >= F.least(F.lit(COVERED), F.col("item_words"))).distinct())
 
