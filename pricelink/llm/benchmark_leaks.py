@@ -5,7 +5,7 @@ numbers, units after numbers and names inside sentences give way to typed slots.
 benchmark item's template are joined with those of the documents by their hash.  A second template
 keeps names as they are written, so a copy is found wherever a text puts its capitals.  A match
 counts if the slots are filled consistently: the same value of the item always stands for the same
-value in the document.
+value in the document, while two values of the item may become one.
 """
 
 from __future__ import annotations
@@ -168,15 +168,13 @@ def _fillings(item: list[str], doc: list[str], codes: _Codes, pairs: list[tuple[
         (a, at_a), (b, at_b) = forms[form]
         size = min(len(a), WINDOW)
         there: dict[str, str] = {}
-        back: dict[str, str] = {}
         covered = set()
         for i in sorted(set(starts)):
-            if not np.array_equal(a[i:i + size], b[i + shift:i + shift + size]):
+            if i + size > len(a) or not np.array_equal(a[i:i + size], b[i + shift:i + shift + size]):
                 continue
             values = [(item[at_a[k]].strip(_ENDS).lower(), doc[at_b[k + shift]].strip(_ENDS).lower()) for k in range(i, i + size)]
-            if all(there.get(x, y) == y and back.get(y, x) == x for x, y in values) and len(dict(values)) == len({*values}):
+            if all(there.get(x, y) == y for x, y in values) and len(dict(values)) == len({*values}):
                 there.update(values)
-                back.update((y, x) for x, y in values)
                 covered.update(range(i, i + size))
         best = max(best, len(covered))
     return best, len(forms[0][0][0])
