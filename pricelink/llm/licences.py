@@ -7,6 +7,8 @@ sequence of identifiers.  A longer rule takes precedence over a shorter one with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,10 @@ SENTENCES = {
     "bsd-names": "(3 )?neither the name of {x} nor the names of {x}",
     "gpl-licensed": "(this {x} is )?(licensed|released|distributed) under the (terms of the )?(gnu general public license|gnu gpl|gpl)( {x})?",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license {x}",
+    "free-software": "({x} )?is free software",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license( {x})?",
+    "lgpl-terms": "you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public license( {x})?",
+    "agpl-terms": "you can redistribute it and or modify it under the terms of the gnu affero general public license( {x})?",
     "lgpl-licensed": "(this {x} is )?(licensed|released|distributed) under the (terms of the )?(gnu lesser general public license|gnu lgpl|lgpl)( {x})?",
     "agpl-licensed": "(this {x} is )?(licensed|released|distributed) under the (terms of the )?(gnu affero general public license|gnu agpl|agpl)( {x})?",
     "mpl-licensed": "(this {x} is )?(licensed|released|distributed|subject) (under|to) the (terms of the )?mozilla public license( {x})?",
@@ -54,6 +60,9 @@ RULES = (
     ("BSD-2-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD", "permissive", ("bsd-licensed",)),
     ("GPL", "copyleft", ("gpl-free",)),
+    ("GPL", "copyleft", ("free-software", "gpl-terms")),
+    ("LGPL", "copyleft", ("free-software", "lgpl-terms")),
+    ("AGPL", "copyleft", ("free-software", "agpl-terms")),
     ("GPL", "copyleft", ("gpl-licensed",)),
     ("LGPL", "copyleft", ("lgpl-licensed",)),
     ("AGPL", "copyleft", ("agpl-licensed",)),
@@ -66,7 +75,10 @@ RULES = (
     ("all-rights-reserved", "restricted", ("reserved",)),
 )
 # Every known sentence holds one of these words, so other texts need not be cut up.
-KEYWORDS = r"(?i)licen[cs]e|licensed|released|distribut|permission|copyright|warranty|rights\s+reserved|neither the name|dedicated|subject\s+to"
+KEYWORDS = r"(?i)licen[cs]e|licensed|released|distribut|permission|copyright|warranty|rights\s+reserved|neither the name|dedicated|subject\s+to|free\s+software"
+# How sentences start that may run over several lines.
+STARTS = ("^(this|licensed|released|distributed|dedicated|subject|you (may|can)|unless required|permission is|the (above|software)|"
+          "([123] )?(redistribution|neither the name)|all rights)")
 
 
 def _pattern(sentence: str) -> str:
@@ -78,11 +90,41 @@ def _identifier(sentence: Column) -> Column:
     return F.coalesce(*[F.when(sentence.rlike(_pattern(p.replace(",?", ""))), F.lit(k)) for k, p in SENTENCES.items()])
 
 
-def _known(text: Column, ends: str) -> Column:
-    """Identifiers of the licence sentences of ``text`` in order, sentences ending at ``ends``."""
-    cut = F.filter(F.split(text, ends), lambda s: s.rlike(KEYWORDS))
-    simple = F.transform(cut, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}0-9]+", " ")))
-    return F.filter(F.transform(simple, _identifier), lambda k: k.isNotNull())
+def _with(value: Column, f: Callable[[Column], Column]) -> Column:
+    """``f(value)``, with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), f), 1)
+
+
+def _plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}0-9]+", " "))
+
+
+def _of_lines(lines: Column) -> Column:
+    """Identifiers of the licence sentences in ``lines`` (``line``, ``id`` of a line that is one by
+    itself); others run from the start of a line to the next such line or the end."""
+    def of_line(x: Column, i: Column) -> Column:
+        following = F.array_position(F.transform(F.slice(lines, i + 2, F.size(lines)), lambda y: y["id"].isNotNull()), True).cast("int")
+        length = F.when(following > 0, following).otherwise(F.size(lines) - i)
+        joined = F.array_join(F.transform(F.slice(lines, i + 1, length), lambda y: y["line"]), " ")
+        return F.coalesce(x["id"], F.when(x["line"].rlike(STARTS), _with(joined, _identifier)))
+
+    return F.filter(F.transform(lines, of_line), lambda k: k.isNotNull())
+
+
+def _of_piece(piece: Column) -> Column:
+    """Identifiers of the licence sentences in text without full stops, colons and empty lines."""
+    lines = F.transform(F.transform(F.split(piece, "\n"), _plain), lambda s: F.struct(
+        s.alias("line"), F.when(s.rlike(KEYWORDS), _identifier(s)).alias("id")))
+    whole = F.filter(F.transform(F.array(_plain(piece)), _identifier), lambda k: k.isNotNull())
+    several = _with(lines, _of_lines)
+    return F.when(~piece.contains("\n"), whole).otherwise(_with(F.struct(whole.alias("whole"), several.alias("several")), lambda x: F.when(
+        (F.size(x["whole"]) > 0) & (F.size(x["several"]) < 2), x["whole"]).otherwise(x["several"])))
+
+
+def _known(text: Column) -> Column:
+    """Identifiers of the licence sentences of ``text`` in order."""
+    pieces = F.filter(F.split(text, r"[.:;]+(?=\s|$)|\n\s*\n"), lambda s: s.rlike(KEYWORDS))
+    return F.flatten(F.transform(pieces, _of_piece))
 
 
 def licences(docs: DataFrame) -> DataFrame:
@@ -90,15 +132,12 @@ def licences(docs: DataFrame) -> DataFrame:
     order), ``licences`` (what the rules make of them), and ``use``: the strictest of restricted,
     copyleft and permissive, or none.
 
-    Sentences end at full stops and colons; where licence texts stand in lines of their own without
-    such an end, line ends count too, and the cut that finds more sentences is used.
+    Sentences end at full stops, colons, semicolons and empty lines.  Between two such ends, licence
+    sentences may also stand in lines of their own.
     """
     text = text_of(docs)
     none = F.expr("CAST(array() AS ARRAY<STRING>)")
-    cut = docs.select("doc_id", F.when(text.rlike(KEYWORDS), F.struct(
-        _known(text, r"[.:;]+(?=\s|$)|\n\s*\n").alias("flowing"), _known(text, r"[.:;]+(?=\s|$)|\n").alias("lines"))).alias("k"))
-    known = saved(cut.select("doc_id", F.coalesce(F.when(
-        F.size("k.flowing") > F.size("k.lines"), F.col("k.flowing")).otherwise(F.col("k.lines")), none).alias("sentences")))
+    known = saved(docs.select("doc_id", F.coalesce(F.when(text.rlike(KEYWORDS), _known(text)), none).alias("sentences")))
     # Identifiers joined by commas; each rule replaces its sequence by its own number.
     row = F.concat(F.lit(","), F.array_join("sentences", ",,"), F.lit(","))
     for i, (_, _, sequence) in enumerate(RULES):
