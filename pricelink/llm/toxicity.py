@@ -3,7 +3,8 @@
 Disguised words ("1d1ot", "i d i o t", "idiiiot") are treated as the output of a noisy channel:
 each sign may stand for several letters, repeated letters for one or two, and signs between
 letters for nothing.  A Viterbi search finds the most likely letters under a character model
-counted over all documents.  The restored words are then weighed by how much more often they
+counted over all documents; where single letters follow one another, it also places the spaces
+between words.  The restored words are then weighed by how much more often they
 occur in toxic documents than in others.
 """
 
@@ -30,6 +31,7 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e"}
 PREFIX = 4          # words also count by their first letters, which inflected forms share
 LEXICON = 50_000    # most telling words kept
+WORD_COST = -math.log(LEXICON)  # of a known word among letters without spaces
 CACHED = 500_000    # words that a task remembers
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _CODE = np.zeros(256, np.int32)  # 1 to 26 for letters, 0 for anything else
@@ -73,18 +75,23 @@ def restore(word: str, model: np.ndarray) -> str:
         counts = range(1, times + 1) if times < 3 and not sign.isalpha() else (times,) if times < 3 else (1, 2)
         choices.append([c * k for c in letters for k in counts] or [""])
     code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 0
-    paths = {(0, 0): (0.0, "")}
+    # A path is its last string and the path before it.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for options in choices:
-        step: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, path) in paths.items():
             for o in options:
                 s, x, y = score, a, b
                 for c in o:
                     s, x, y = s + model[x, y, code(c)], y, code(c)
                 if (x, y) not in step or s > step[x, y][0]:
-                    step[x, y] = s, text + o
+                    step[x, y] = s, (path, o)
         paths = step
-    return max((s + model[a, b, 0], t) for (a, b), (s, t) in paths.items())[1]
+    path, found = max(((s + model[a, b, 0], p) for (a, b), (s, p) in paths.items()), key=lambda x: x[0])[1], []
+    while path:
+        path, o = path
+        found.append(o)
+    return "".join(reversed(found))
 
 
 def plain(word: str, model: np.ndarray) -> str:
@@ -109,12 +116,18 @@ class _Known(dict):
         return found
 
 
+def _single(word: str) -> str:
+    """The only character of ``word`` besides punctuation at its ends, or nothing."""
+    core = word if len(word) == 1 else word.strip(_PUNCTUATION)
+    return core if len(core) == 1 else ""
+
+
 def spelled_out(words: list[str]) -> list[str]:
-    """Runs of three or more single letters or signs, each joined to one word."""
+    """Runs of three or more single letters or signs, each joined to one string."""
     found, run = [], []
-    for w in [*words, ""]:
-        if len(w) == 1:
-            run.append(w)
+    for c in [*map(_single, words), ""]:
+        if c:
+            run.append(c)
         elif run:
             if len(run) >= 3:
                 found.append("".join(run))
@@ -122,6 +135,48 @@ def spelled_out(words: list[str]) -> list[str]:
     return found
 
 
+def split_up(letters: str, model: np.ndarray, words: dict[str, float]) -> list[str]:
+    """The most likely words that ``letters`` spell without spaces.  One of ``words`` costs the same
+    whatever its letters, other words cost what the character model says."""
+    code = [ord(c) - 96 if "a" <= c <= "z" else 0 for c in letters]
+    longest = max(map(len, words), default=0)
+    # At each place, the best path by the last two letters; a path is where its last word starts and
+    # the path before that word.
+    paths: list[dict[tuple[int, int], tuple[float, int, tuple | None]]] = [{} for _ in range(len(letters) + 1)]
+    paths[0][0, 0] = 0.0, 0, None
+
+    def reach(at: int, state: tuple[int, int], score: float, start: int, before: tuple | None) -> None:
+        if state not in paths[at] or score > paths[at][state][0]:
+            paths[at][state] = score, start, before
+
+    for i, c in enumerate(code):
+        ended = None
+        for (a, b), (score, start, before) in list(paths[i].items()):
+            if start < i:
+                reach(i + 1, (b, c), score + model[a, b, c], start, before)
+                score, before = score + model[a, b, 0], (start, before)
+            if ended is None or score > ended[0]:
+                ended = score, b, before
+        score, b, before = ended
+        reach(i + 1, (0, c), score + model[b, 0, c], i, before)
+        for j in range(i + 1, min(i + longest, len(code)) + 1):
+            if letters[i:j] in words:
+                reach(j, (code[j - 2] if j - i > 1 else 0, code[j - 1]), score + WORD_COST, i, before)
+        paths[i] = {}
+    _, start, before = max(((s + model[a, b, 0], i, p) for (a, b), (s, i, p) in paths[-1].items()), key=lambda x: x[0])
+    found, end = [letters[start:]], start
+    while before:
+        start, before = before
+        found.append(letters[start:end])
+        end = start
+    return [w for w in reversed(found) if w]
+
+
+def words_of_runs(words: list[str], model: np.ndarray, known: dict[str, float]) -> list[str]:
+    """The words that runs of single characters in ``words`` spell, some of them ``known``."""
+    return [w for run in spelled_out(words) if not run.isdigit() for w in split_up(restore(run, model), model, known)]
+
+
 def _grams(word: str) -> tuple[str, ...]:
     return (word, "^" + word[:PREFIX]) if len(word) > PREFIX else (word,) if word else ()
 
@@ -146,7 +201,7 @@ def lexicon(rows: DataFrame, model: np.ndarray) -> dict[str, float]:
         for b in batches:
             for text, label in zip(b.column("text"), b.column("label")):
                 words = (text.as_py() or "").split()
-                distinct = {known[w] for w in set(words)} | {plain(w, model) for w in spelled_out(words)}
+                distinct = {known[w] for w in set(words)} | {*words_of_runs(words, model, {})}
                 # The empty string counts the documents.
                 counts[label.as_py() == 1].update({g for w in distinct for g in _grams(w)} | {""})
         for label, n in enumerate(counts):
@@ -166,11 +221,11 @@ def lexicon(rows: DataFrame, model: np.ndarray) -> dict[str, float]:
     return {r["gram"]: r["odds"] for r in top.collect()}
 
 
-def _measures(text: str, known: _Known, weigh) -> list[float]:
+def _measures(text: str, known: _Known, weigh, spelled) -> list[float]:
     words = text.split()
     w = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
     if np.isnan(w).sum() >= 3:
-        w = np.append(w, [weigh(x) for x in spelled_out(words)])
+        w = np.append(w, [weigh(x) for x in spelled(words)])
     w = np.nan_to_num(w)
     return [1.0, math.log1p(w.sum()), float((w > 0).any()), math.log1p(100 * (w > 0).sum() / max(len(w), 1))]
 
@@ -187,6 +242,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFr
     rows = saved(one_of_each(rows))
     words = lexicon(rows, model)
     weight = words.get
+    whole = {w: odds for w, odds in words.items() if len(w) > 2 and w[0] != "^"}
+    spelled = lambda text: words_of_runs(text, model, whole)
 
     def weigh(word: str) -> float:
         core = word.strip(_PUNCTUATION)
@@ -197,9 +254,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFr
     def measured(column: str, kind: pa.DataType, weights: np.ndarray | None):
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Single characters are set apart, to be joined where they spell a word.
-            known = _Known(lambda w: math.nan if len(w) == 1 else weigh(w))
+            known = _Known(lambda w: math.nan if _single(w) else weigh(w))
             for b in batches:
-                x = np.array([_measures(t.as_py(), known, weigh) for t in b.column("text")]).reshape(-1, 4)
+                x = np.array([_measures(t.as_py(), known, weigh, spelled) for t in b.column("text")]).reshape(-1, 4)
                 out = pa.array(list(x), pa.list_(pa.float64())) if weights is None else pa.array(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
                 yield pa.RecordBatch.from_arrays([b.column(column).cast(kind), out], [column, "x"])
         return of_batches
