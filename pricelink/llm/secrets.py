@@ -105,7 +105,8 @@ def random_tokens(tokens: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFra
     each length class by itself.  The rule needs only how many tokens fall in each of 400 steps
     of ``p``.
     """
-    mixed = F.col("hit").rlike("[0-9]") & F.col("hit").rlike("[A-Za-z]")
+    has = F.col("hit").rlike
+    mixed = has("[0-9]") & has("[A-Za-z]") | has("[a-z]") & has("[A-Z]")
     tested = randomness(tokens.where(mixed))
     step = F.least(F.lit(399), F.floor(-10 * F.log(F.greatest("p", F.lit(1e-17)))).cast("int"))
     long = F.length("hit")
