@@ -31,7 +31,6 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e"}
 PREFIX = 4          # words also count by their first letters, which inflected forms share
 LEXICON = 50_000    # most telling words kept
-WORD_COST = -math.log(LEXICON)  # of a known word among letters without spaces
 CACHED = 500_000    # words that a task remembers
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _CODE = np.zeros(256, np.int32)  # 1 to 26 for letters, 0 for anything else
@@ -39,7 +38,8 @@ for _i, _c in enumerate(_LETTERS, 1):
     _CODE[ord(_c)] = _CODE[ord(_c.upper())] = _i
 _ENDS = re.compile(r"^[^\w@$!|+(€]+|([^\w\s])\1+$|[^\w@$|+€]+$")
 _PUNCTUATION = ".,;:?!\"'()[]%&*#"
-_TRIPLE = re.compile(r"(.)\1\1").search
+_DOUBLE = re.compile(r"([^\W\d_])\1").search
+_NUMBER = re.compile(r"[\d.,:;/%€$£()+-]*\d[\d.,:;/%€$£()+-]*$").match
 _DISGUISED = re.compile(r"[^\W\d_]\W|\W[^\W\d_]|[^\W\d_]\d|\d[^\W\d_]|_|([^\W\d_])\1\1")
 
 
@@ -65,14 +65,15 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The most likely letters behind a disguised ``word``."""
+def restore(word: str, model: np.ndarray, doubled: bool = False) -> str:
+    """The most likely letters behind a disguised ``word``; with ``doubled``, two equal letters may
+    stand for one as well."""
     # Each stretch of one sign offers strings of letters.
     choices = []
     for m in re.finditer(r"(.)\1*", word.lower()):
         sign, times = m[1], len(m[0])
         letters = STANDS_FOR.get(sign, sign if sign.isalpha() else "")
-        counts = range(1, times + 1) if times < 3 and not sign.isalpha() else (times,) if times < 3 else (1, 2)
+        counts = range(1, times + 1) if times < 3 and (doubled or not sign.isalpha()) else (times,) if times < 3 else (1, 2)
         choices.append([c * k for c in letters for k in counts] or [""])
     code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 0
     # A path is its last string and the path before it.
@@ -99,7 +100,21 @@ def plain(word: str, model: np.ndarray) -> str:
     core = _ENDS.sub("", _ENDS.sub("", word))
     if core.isalpha() and not _DISGUISED.search(core):
         return core.lower()
-    return restore(core, model) if len(core) <= 40 and _DISGUISED.search(core) else core.lower()
+    return restore(core, model) if _DISGUISED.search(core) else core.lower()
+
+
+def readings(word: str, model: np.ndarray) -> set[str]:
+    """What ``word`` may mean: the word as written without punctuation, and restored with and without
+    the signs at its ends.  Numbers have no other meaning."""
+    core = word.strip(_PUNCTUATION)
+    found = {core.lower()}
+    if not _NUMBER(word) and not (word.isalpha() and not _DOUBLE(word.lower())):
+        for w in {_ENDS.sub("", _ENDS.sub("", word)), core}:
+            if not w.isalpha() or _DISGUISED.search(w):
+                found.add(restore(w, model))
+            if _DOUBLE(w.lower()):
+                found.add(restore(w, model, doubled=True))
+    return found - {""}
 
 
 class _Known(dict):
@@ -136,40 +151,40 @@ def spelled_out(words: list[str]) -> list[str]:
 
 
 def split_up(letters: str, model: np.ndarray, words: dict[str, float]) -> list[str]:
-    """The most likely words that ``letters`` spell without spaces.  One of ``words`` costs the same
-    whatever its letters, other words cost what the character model says."""
+    """The most likely words that ``letters`` spell without spaces.  Every one of
+    ``words`` is as likely as the others; other words are as likely as the character model says."""
     code = [ord(c) - 96 if "a" <= c <= "z" else 0 for c in letters]
     longest = max(map(len, words), default=0)
-    # At each place, the best path by the last two letters; a path is where its last word starts and
-    # the path before that word.
-    paths: list[dict[tuple[int, int], tuple[float, int, tuple | None]]] = [{} for _ in range(len(letters) + 1)]
-    paths[0][0, 0] = 0.0, 0, None
-
-    def reach(at: int, state: tuple[int, int], score: float, start: int, before: tuple | None) -> None:
-        if state not in paths[at] or score > paths[at][state][0]:
-            paths[at][state] = score, start, before
-
-    for i, c in enumerate(code):
-        ended = None
-        for (a, b), (score, start, before) in list(paths[i].items()):
-            if start < i:
-                reach(i + 1, (b, c), score + model[a, b, c], start, before)
-                score, before = score + model[a, b, 0], (start, before)
-            if ended is None or score > ended[0]:
-                ended = score, b, before
-        score, b, before = ended
-        reach(i + 1, (0, c), score + model[b, 0, c], i, before)
+    chance = -math.log(2 * len(words) or 1)
+    # At each place, the best path inside a word by its last two letters, and the best one that ends
+    # a word.  A path is where its last word starts and the path before that word.
+    inside: dict[tuple[int, int], tuple[float, int, tuple | None]] = {}
+    ends: list[tuple[float, int, tuple | None] | None] = [(0.0, 0, None), *[None] * len(code)]
+    for i in range(len(code) + 1):
+        for (a, b), (score, start, before) in inside.items():
+            score += model[a, b, 0]
+            if ends[i] is None or score > ends[i][0]:
+                ends[i] = score, b, (start, before)
+        if i == len(code):
+            break
+        c, step = code[i], {}
+        for (a, b), (score, start, before) in inside.items():
+            score += model[a, b, c]
+            if (b, c) not in step or score > step[b, c][0]:
+                step[b, c] = score, start, before
+        score, b, before = ends[i]
+        if (0, c) not in step or score + model[b, 0, c] > step[0, c][0]:
+            step[0, c] = score + model[b, 0, c], i, before
         for j in range(i + 1, min(i + longest, len(code)) + 1):
-            if letters[i:j] in words:
-                reach(j, (code[j - 2] if j - i > 1 else 0, code[j - 1]), score + WORD_COST, i, before)
-        paths[i] = {}
-    _, start, before = max(((s + model[a, b, 0], i, p) for (a, b), (s, i, p) in paths[-1].items()), key=lambda x: x[0])
-    found, end = [letters[start:]], start
-    while before:
-        start, before = before
+            if letters[i:j] in words and (ends[j] is None or score + chance > ends[j][0]):
+                ends[j] = score + chance, code[j - 1], (i, before)
+        inside = step
+    path, end, found = ends[-1][2], len(letters), []
+    while path:
+        start, path = path
         found.append(letters[start:end])
         end = start
-    return [w for w in reversed(found) if w]
+    return found[::-1]
 
 
 def words_of_runs(words: list[str], model: np.ndarray, known: dict[str, float]) -> list[str]:
@@ -196,12 +211,12 @@ def lexicon(rows: DataFrame, model: np.ndarray) -> dict[str, float]:
     words (likelihood ratio test).
     """
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Known(lambda w: plain(w, model))
+        known = _Known(lambda w: readings(w, model))
         counts = Counter(), Counter()
         for b in batches:
             for text, label in zip(b.column("text"), b.column("label")):
                 words = (text.as_py() or "").split()
-                distinct = {known[w] for w in set(words)} | {*words_of_runs(words, model, {})}
+                distinct = {r for w in set(words) for r in known[w]} | {*words_of_runs(words, model, {})}
                 # The empty string counts the documents.
                 counts[label.as_py() == 1].update({g for w in distinct for g in _grams(w)} | {""})
         for label, n in enumerate(counts):
@@ -246,10 +261,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFr
     spelled = lambda text: words_of_runs(text, model, whole)
 
     def weigh(word: str) -> float:
-        core = word.strip(_PUNCTUATION)
-        core = core.lower() if core.isalpha() and not _TRIPLE(core) else plain(word, model)
-        a, b = weight(core, 0.0), weight("^" + core[:PREFIX], 0.0) if len(core) > PREFIX else 0.0
-        return a if a > b else b
+        return max((weight(g, 0.0) for r in readings(word, model) for g in _grams(r)), default=0.0)
 
     def measured(column: str, kind: pa.DataType, weights: np.ndarray | None):
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
