@@ -393,20 +393,23 @@ def streaming_last_settle(spark: SparkSession, tables: str) -> DataFrame:
                                           f"{run}/checkpoint")
 
 
+def _stored_headers(spark: SparkSession, tables: str, run: str) -> DataFrame:
+    return stream_monthly.headers_by_document(read_table(spark, tables, "invoice_headers"),
+                                              f"headers_{run.rsplit('-', 1)[-1]}", f"{run}/headers")
+
+
 def streaming_monthly_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Realized monthly prices maintained from the invoice-line stream."""
     run = fresh_dir(spark, "monthly_prices")
     return stream_monthly.run_monthly_prices(spark, f"{tables}/invoice_lines.parquet",
-                                             read_table(spark, tables, "invoice_headers"),
-                                             f"{run}/table", f"{run}/checkpoint")
+                                             _stored_headers(spark, tables, run), f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_price_export(spark: SparkSession, tables: str) -> DataFrame:
     """The incremental price export run as a stream over invoice lines."""
     run = fresh_dir(spark, "price_export")
     return stream_monthly.run_price_export(spark, f"{tables}/invoice_lines.parquet",
-                                           read_table(spark, tables, "invoice_headers"),
-                                           read_table(spark, tables, "price_history"),
+                                           _stored_headers(spark, tables, run), read_table(spark, tables, "price_history"),
                                            f"{run}/table", f"{run}/checkpoint")
 
 

@@ -18,3 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, located = _located(spark, path)
     return files.getFileStatus(located).isDirectory()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``; none if there is no such folder."""
+    files, located = _located(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(located)] if files.exists(located) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that it holds.  Callers pass only folders that they have written themselves."""
+    files, located = _located(spark, path)
+    files.delete(located, True)

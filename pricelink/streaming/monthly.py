@@ -1,5 +1,9 @@
 """Realized monthly prices and the incremental price export, maintained while invoice
-lines arrive as a stream (headers are a static table)."""
+lines arrive as a stream (headers are a static table).
+
+Every micro-batch joins its lines with the headers.  Headers stored by
+:func:`headers_by_document` stay where they are, so a batch moves its own lines alone.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,23 @@ from pyspark.sql import functions as F
 from pricelink.functions.decimals import mean_half_up
 from pricelink.plans.sales import DEFAULT_MIN_DATE, _first_of_month_after, priced_invoice_lines
 from pricelink.sources.files import exists
-from pricelink.streaming.upsert import read_keyed, read_stream, run_available
+from pricelink.streaming.upsert import KeyedTable, read_stream, run_available
 
 KEYS = ["date", "symbol"]
+DOCUMENT = ["doc_type", "doc_no"]
+
+
+def headers_by_document(headers: DataFrame, table: str, path: str, buckets: int | None = None) -> DataFrame:
+    """``headers`` stored at ``path`` as the catalog table ``table``, dealt into sorted buckets by document.
+
+    A join on the document reads a bucket where it needs it, without a shuffle of the headers, if there are
+    at least as many ``buckets`` as shuffle partitions (the default).
+    """
+    spark = headers.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (headers.repartition(n, *DOCUMENT).write.mode("overwrite").option("path", path)
+     .bucketBy(n, *DOCUMENT).sortBy(*DOCUMENT).saveAsTable(table))
+    return spark.table(table)
 
 
 def monthly_sums_stream(lines: DataFrame, headers: DataFrame, min_date=DEFAULT_MIN_DATE,
@@ -40,11 +58,12 @@ def run_monthly_prices(spark: SparkSession, lines_source: str, headers: DataFram
     """Consume the invoice lines available at ``lines_source`` and return the current
     monthly prices upserted at ``table_path``."""
     sums = monthly_sums_stream(read_stream(spark, lines_source, max_files_per_trigger), headers)
-    run_available(sums.writeStream.outputMode("update"), checkpoint, table_path)
-    table = read_keyed(spark, table_path, KEYS)
-    if table is None:
+    table = KeyedTable(spark, table_path, KEYS)
+    run_available(sums.writeStream.outputMode("update"), checkpoint, table)
+    current = table.read()
+    if current is None:
         return spark.createDataFrame([], "date date, symbol string, price double")
-    return _prices(table)
+    return _prices(current)
 
 
 def _watermark(spark: SparkSession, checkpoint: str, history: DataFrame) -> dt.date | None:
@@ -65,8 +84,9 @@ def run_price_export(spark: SparkSession, lines_source: str, headers: DataFrame,
     their lines arrive; exported rows never change.  Returns the current history."""
     w = _watermark(spark, checkpoint, history)
     sums = monthly_sums_stream(read_stream(spark, lines_source, max_files_per_trigger), headers, after=w)
-    run_available(sums.writeStream.outputMode("update"), checkpoint, table_path)
-    new = read_keyed(spark, table_path, KEYS)
+    table = KeyedTable(spark, table_path, KEYS)
+    run_available(sums.writeStream.outputMode("update"), checkpoint, table)
+    new = table.read()
     base = history.select("date", "symbol", "price", F.lit(0).alias("origin"))
     if new is None:
         return base.drop("origin")

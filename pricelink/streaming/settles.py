@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelink.sources.feeds import parse_price_feed
-from pricelink.streaming.upsert import read_keyed, read_stream, run_available
+from pricelink.streaming.upsert import KeyedTable, read_stream, run_available
 
 KEYS = ["ts", "symbol"]
 
@@ -26,8 +26,9 @@ def run_last_settle(spark: SparkSession, source: str, table_path: str, checkpoin
     """Consume what is available at ``source`` (restartable from ``checkpoint``) and return
     the upserted table at ``table_path``."""
     agg = last_settle_stream(read_stream(spark, source, max_files_per_trigger))
-    run_available(agg.writeStream.outputMode("update"), checkpoint, table_path)
-    table = read_keyed(spark, table_path, KEYS)
-    if table is None:
+    table = KeyedTable(spark, table_path, KEYS)
+    run_available(agg.writeStream.outputMode("update"), checkpoint, table)
+    settles = table.read()
+    if settles is None:
         return spark.createDataFrame([], "ts timestamp_ntz, symbol string, price double, rows bigint")
-    return table.select("ts", "symbol", "price", "rows")
+    return settles.select("ts", "symbol", "price", "rows")

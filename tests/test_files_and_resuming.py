@@ -128,6 +128,23 @@ def test_the_training_stream_does_not_depend_on_batches(spark, tmp_path):
     assert found[0]["t"] == found[1]["t"] and np.allclose(found[0]["coef"], found[1]["coef"])
 
 
+def test_a_batch_reads_its_rows_and_those_that_wait(spark, tmp_path):
+    start = dt.datetime(2020, 1, 1)
+    rows = [(s, i, start + dt.timedelta(days=i), [float(i % 7)], float(i % 5)) for s, n in (("early", 250), ("late", 60)) for i in range(n)]
+    rows = spark.createDataFrame(rows, "symbol string, step int, date timestamp_ntz, features array<double>, y double")
+    targets = spark.createDataFrame([("early", 2, 1, 10), ("late", 2, 1, 10)], "symbol string, lags int, horizon_steps int, step int")
+    names = spark.createDataFrame([("early", ["a"], 1), ("late", ["a"], 1)], "symbol string, feature_names array<string>, n_features int")
+    for low in range(0, 250, 50):
+        append_feature_rows(rows.where(F.col("step").between(low, low + 49)).coalesce(1), f"{tmp_path}/rows")
+    store = ModelStore(spark, f"{tmp_path}/models")
+    latest = run_training_stream(spark, f"{tmp_path}/rows", targets, names, store, f"{tmp_path}/checkpoint", max_files_per_trigger=1)
+    assert [r["symbol"] for r in latest.collect()] == ["early"] and store.read().count() == 2  # fitted, then continued
+    waiting = {n: spark.read.parquet(f"{tmp_path}/checkpoint/waiting/{n.name}") for n in (tmp_path / "checkpoint" / "waiting").iterdir() if n.is_dir()}
+    assert len(waiting) == 2  # the last batch and the one before it
+    last = waiting[max(waiting)]
+    assert last.count() == 60 and [r[0] for r in last.select("symbol").distinct().collect()] == ["late"]
+
+
 def test_continued_models_learn_each_row_once(spark, tables_small, tmp_path):
     panel = jobs._panel(spark, tables_small)
     store = ModelStore(spark, f"{tmp_path}/models", seed=spark.read.parquet(f"{tables_small}/saved_models.parquet"))

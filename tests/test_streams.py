@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from pricelink.plans import sales
 from pricelink.sources.feeds import daily_last_price, parse_price_feed
-from pricelink.streaming.monthly import run_monthly_prices, run_price_export
+from pricelink.streaming import upsert
+from pricelink.streaming.monthly import headers_by_document, run_monthly_prices, run_price_export
 from pricelink.streaming.settles import run_last_settle
 
 
@@ -77,3 +78,35 @@ def test_monthly_price_stream_and_export_stream_equal_batch(spark, tables_small)
     exported = run_price_export(spark, landing, headers, history, f"{work}/e_table", f"{work}/e_ckpt")
     merged, _ = sales.incremental_prices(history, lines, headers)
     assert_same_rows(exported, merged.toPandas(), ["date", "symbol"])
+
+
+def test_a_batch_moves_its_own_lines_alone(spark, tables_small, tmp_path):
+    headers = headers_by_document(spark.read.parquet(f"{tables_small}/invoice_headers.parquet"), "headers_of_a_test", f"{tmp_path}/headers")
+    lines = spark.read.parquet(f"{tables_small}/invoice_lines.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = sales.priced_invoice_lines(lines, headers)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(doc_type") == 1 and "Bucketed: true" in plan
+        assert headers.count() == spark.read.parquet(f"{tables_small}/invoice_headers.parquet").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_keyed_tables_are_merged_and_keep_the_last_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MERGE_EVERY", 3)
+    table, want = upsert.KeyedTable(spark, f"{tmp_path}/table", ["k"]), {}
+    assert table.read() is None
+    for batch in [0, 1, 2, 3, 4, 5, 5, 6, 7, 8, 9]:  # the stream repeats batch 5, in which a merge took place
+        want |= {batch % 4: batch, 100 + batch: batch}
+        table.write(spark.createDataFrame([(batch % 4, batch), (100 + batch, batch)], "k int, v int"), batch)
+        assert {r.k: r.v for r in table.read().collect()} == want
+        assert {r.k: r.v for r in upsert.read_keyed(spark, f"{tmp_path}/table", ["k"]).collect()} == want
+    folders = lambda path: sorted(n for n in os.listdir(path) if n.startswith("batch_id"))
+    assert folders(f"{tmp_path}/table") == [f"batch_id={n}" for n in (6, 7, 8, 9)]
+    assert folders(f"{tmp_path}/table_merged") == ["batch_id=5", "batch_id=8"]
+    again = upsert.KeyedTable(spark, f"{tmp_path}/table", ["k"])
+    for batch in (10, 11):  # a new run removes nothing of the earlier one
+        again.write(spark.createDataFrame([(0, batch)], "k int, v int"), batch)
+    assert {r.k: r.v for r in again.read().collect()} == want | {0: 11}
+    assert folders(f"{tmp_path}/table_merged") == ["batch_id=11", "batch_id=5", "batch_id=8"]
