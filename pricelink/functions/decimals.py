@@ -52,11 +52,6 @@ def ratio_micros(num: Column, den: Column, den_factor: Column | None = None) ->
     return F.when(d != 0, F.when(F.abs(n) < _LONG_SAFE, fast).otherwise(slow))
 
 
-def ratio_half_up(num: Column, den: Column) -> Column:
-    """num / den rounded half up to six places as decimal(18,6); NULL when den is 0."""
-    return micros_to_money(ratio_micros(num, den))
-
-
 def mean_half_up(micros_sum: Column, n: Column) -> Column:
     """Mean of values given as a sum of millionths, rounded half up to six places and
     returned as a double; exact integer division floor((2|s| + n) / 2n) with the sign of s."""

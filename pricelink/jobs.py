@@ -22,8 +22,7 @@ from pricelink.plans import linkage, refresh, sales, training
 from pricelink.operators import panel as panel_ops
 from pricelink.operators.frequency import base_frequency
 from pricelink.operators.panel import PANEL_COLUMNS, tag_feed
-from pricelink.operators.wide import to_wide
-from pricelink.plans.panel import Panel, prepare, read_panel, write_panel
+from pricelink.plans.panel import Panel, prepare, read_panel, write_panel, write_slices
 from pricelink.plans.panel import panel_metadata as describe_panel
 from pricelink.sources import feeds
 from pricelink.sources.model_store import ModelStore, latest_models
@@ -94,17 +93,17 @@ def month_end_panel(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def wide_panel_export(spark: SparkSession, tables: str) -> DataFrame:
-    """The panel in the wide layout: one row per date, level and return columns per series."""
-    p = _panel(spark, tables)
-    return to_wide(p.frame, p.symbols("chem"), p.symbols("fut"))
+    """The panel in the wide layout, written with the list of its series: for each hundred series one row per
+    date, with a level and a return column for each."""
+    return write_slices(_panel(spark, tables), fresh_dir(spark, "wide_panel"))
 
 
 def panel_from_wide_export(spark: SparkSession, tables: str) -> DataFrame:
     """The wide export written as Parquet and read back as the long panel: what a consumer
     of the export file gets, and proof that the export loses nothing."""
     out = fresh_dir(spark, "wide_panel")
-    wide_panel_export(spark, tables).write.parquet(out)
-    return read_panel(spark, out, layout="wide", freq="B")
+    write_slices(_panel(spark, tables), out)
+    return read_panel(spark, out, layout="slices", freq="B")
 
 
 def panel_by_frequency(spark: SparkSession, tables: str) -> DataFrame:

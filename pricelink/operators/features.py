@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelink.config import broadcast_if
+from pricelink.operators.joins import BROADCAST_MAX_BYTES
 
 def _series() -> Window:
     return Window.partitionBy("kind", "symbol").orderBy("step")
@@ -42,6 +43,12 @@ def futures_block(panel: DataFrame, lags: int) -> DataFrame:
                           F.flatten(F.transform("fs", lambda s: s["v"])).alias("fut_features"))
 
 
+def block_bytes(lag_values: list[int], n_fut: int, n_steps: int) -> int:
+    """Size of the futures blocks for all of ``lag_values``: per step an array with the lags, mean and
+    deviation of every future."""
+    return sum(n_steps * (40 + 8 * n_fut * (lags + 3)) for lags in lag_values)
+
+
 def target_rows(panel: DataFrame, targets: DataFrame, max_lags: int, horizons: list[int],
                 products: int | None = None) -> DataFrame:
     """Per target and step: own lags 1..L, the label (return h steps ahead) and the date.
@@ -66,8 +73,8 @@ def assemble(panel: DataFrame, targets: DataFrame, n_fut: int, n_steps: int, req
     """``symbol, step, date, features, y`` for every target.
 
     Rows need every feature non-null (and the label, unless ``require_label`` is False).
-    The futures block is broadcast when its size (steps x distinct L) is under the bound,
-    the targets table when ``products`` (a bound on its rows) is.
+    The futures block is broadcast when its size in bytes, which grows with steps, futures and lags, is
+    under the bound, the targets table when ``products`` (a bound on its rows) is.
     """
     if lag_values is None or horizons is None:
         stats = targets.agg(F.collect_set("lags"), F.collect_set("horizon_steps")).first()
@@ -79,7 +86,7 @@ def assemble(panel: DataFrame, targets: DataFrame, n_fut: int, n_steps: int, req
     for L in lag_values:
         b = futures_block(panel, L)
         blocks = b if blocks is None else blocks.unionByName(b)
-    blocks = broadcast_if(blocks, n_steps * len(lag_values) * max(n_fut, 1))
+    blocks = broadcast_if(blocks, block_bytes(lag_values, n_fut, n_steps), BROADCAST_MAX_BYTES)
     rows = target_rows(panel, targets, max(lag_values), horizons, products)
     joined = rows.join(blocks, ["step", "lags"])
     feats = F.concat("own", "fut_features")

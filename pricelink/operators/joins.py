@@ -53,3 +53,17 @@ def join_uneven(rows: DataFrame, table: DataFrame, on: list[str], times: str, li
     frequent = table.where(often)
     rest = rows.join(F.broadcast(frequent.select(*on)), on, "left_anti").join(table.where(~often), on)
     return rows.join(F.broadcast(frequent), on).unionByName(rest)
+
+
+def join_spread(rows: DataFrame, table: DataFrame, on: list[str], by: str, most: int = 100_000) -> DataFrame:
+    """``rows`` joined with ``table`` by a shuffle in which no task gets all rows of a frequent key.
+
+    Rows of a key that more than ``most`` of ``rows`` have are dealt out by their value of ``by``, and the rows of
+    ``table`` with that key are repeated for each share.  Both sides may have many rows per key.
+    """
+    shares = rows.groupBy(*on).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("shares")).where("shares > 1")
+    # Fewer keys than a ``most``-th of the rows; Spark broadcasts them if they are few enough.
+    dealt = rows.join(shares, on, "left").withColumn("share", F.pmod(F.xxhash64(by), F.coalesce("shares", F.lit(1)))).drop("shares")
+    repeated = table.join(shares, on, "left").withColumn(
+        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("shares", F.lit(1)).cast("long") - 1))).drop("shares")
+    return dealt.join(repeated, [*on, "share"]).drop("share")

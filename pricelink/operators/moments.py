@@ -10,9 +10,9 @@ J = {t : y(t) and x(t+k) both present}: n, sum x, sum x^2, sum y, sum y^2, sum x
   steps [a, b].  Per future, prefix sums P(s) of count, x and x^2 give each run's share as
   P(b + k) - P(a - 1 + k), so each run costs two lookups per future and lag.
 
-Both parts are broadcast equi-joins against the futures side (bounded: futures x steps x
-lags) followed by grouped sums, so the chemical side keeps its partitioning and the work
-grows with the number of price changes and runs instead of with every calendar step.
+Both parts are equi-joins against the futures side (futures x steps x lags) followed by grouped
+sums, so the work grows with the number of price changes and runs instead of with every calendar
+step.  The futures side is broadcast up to a bound and shuffled beyond it.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelink.config import broadcast_if
+from pricelink.config import BROADCAST_MAX_ROWS
+from pricelink.operators.joins import join_spread
 
 MOMENT_KEYS = ["chem", "future", "lag"]
+SPREAD_ROWS = 10_000  # chemical rows of one step in a task; each meets every future at every lag
 
 
 def _runs(chem: DataFrame) -> DataFrame:
@@ -52,6 +54,14 @@ def _prefix(fut: DataFrame, n_steps: int, max_lag: int) -> DataFrame:
     return inside.unionByName(before).unionByName(after)
 
 
+def _meet(chem: DataFrame, fut: DataFrame, n: int) -> DataFrame:
+    """The chemical rows joined with the ``n`` futures rows of the same ``key``.  Most products' runs end with the
+    calendar and their prices change at month ends, so in a shuffle a few keys are spread over many tasks."""
+    if n <= BROADCAST_MAX_ROWS:
+        return chem.join(F.broadcast(fut), "key")
+    return join_spread(chem, fut, ["key"], "chem", SPREAD_ROWS)
+
+
 def lagged_moments(panel: DataFrame, lags: list[int], n_fut: int, n_steps: int, value: str = "ret") -> DataFrame:
     """``chem, future, lag, n, sx, sxx, sy, syy, sxy, nz, ymin, ymax`` for every chemical,
     future and lag in ``lags`` (raw sums over the joint steps; ``nz`` counts joint steps
@@ -73,8 +83,7 @@ def lagged_moments(panel: DataFrame, lags: list[int], n_fut: int, n_steps: int,
     ends = ends.unionByName(anchor)
     prefix = (_prefix(fut, n_steps, max_lag).select("future", "s", "c0", "c1", "c2", lag_col)
               .select("future", "lag", (F.col("s") - F.col("lag")).alias("key"), "c0", "c1", "c2"))
-    prefix = broadcast_if(prefix, n_fut * (n_steps + 2 * max_lag + 2) * len(lags))
-    counts = ends.join(prefix, "key").groupBy(*MOMENT_KEYS).agg(
+    counts = _meet(ends, prefix, n_fut * (n_steps + 2 * max_lag + 2) * len(lags)).groupBy(*MOMENT_KEYS).agg(
         F.sum(F.col("w") * F.col("c0")).alias("n"),
         F.sum(F.col("w") * F.col("c1")).alias("sx"),
         F.sum(F.col("w") * F.col("c2")).alias("sxx"))
@@ -83,8 +92,7 @@ def lagged_moments(panel: DataFrame, lags: list[int], n_fut: int, n_steps: int,
     moves = chem.where(F.col("y").isNotNull() & (F.col("y") != 0)).select("chem", F.col("step").alias("key"), "y")
     shifted = (fut.where(F.col("x").isNotNull()).select("future", "step", "x", lag_col)
                .select("future", "lag", (F.col("step") - F.col("lag")).alias("key"), "x"))
-    shifted = broadcast_if(shifted, n_fut * n_steps * len(lags))
-    ysums = moves.join(shifted, "key").groupBy(*MOMENT_KEYS).agg(
+    ysums = _meet(moves, shifted, n_fut * n_steps * len(lags)).groupBy(*MOMENT_KEYS).agg(
         F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"), F.count(F.lit(1)).alias("nz"),
         F.min("y").alias("ymin"), F.max("y").alias("ymax"))

@@ -29,10 +29,14 @@ def fut_side(panel: DataFrame, value: str = "ret") -> DataFrame:
             .select(F.col("symbol").alias("future"), "step", F.col(value).alias("x")))
 
 
-def pair_series(panel: DataFrame, n_fut: int, n_steps: int, value: str = "ret") -> DataFrame:
-    """``chem, future, step, y, x`` for every chem and future series at every step."""
-    fut = broadcast_if(fut_side(panel, value), n_fut * n_steps)
-    return chem_side(panel, value).join(fut, "step").select("chem", "future", "step", "y", "x")
+def pair_series(panel: DataFrame, n_fut: int, n_steps: int, value: str = "ret", only: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``chem, future, step, y, x`` for every chem and future series at every step, or for the few pairs
+    ``only``, whose series alone are then read and joined."""
+    chem, fut = chem_side(panel, value), fut_side(panel, value)
+    if only is not None:
+        chem, fut = chem.where(F.col("chem").isin([c for c, _ in only])), fut.where(F.col("future").isin([f for _, f in only]))
+        n_fut = min(n_fut, len(only))
+    return chem.join(broadcast_if(fut, n_fut * n_steps), "step").select("chem", "future", "step", "y", "x")
 
 
 def whole_series(panel: DataFrame, futures: list[str], n_steps: int, value: str = "ret") -> DataFrame:

@@ -47,9 +47,9 @@ def land(prices: DataFrame, calendar, align: str = "exact", partitions: int | No
     price to the first step at or after it and drops prices after the last step; when
     several land on one step the latest original timestamp wins, then the greatest seq.
     Prices that miss the calendar leave one row with a NULL step and price, so series whose
-    prices all miss it still appear.  Rows are hash-partitioned by symbol once; the
-    aggregate, the densifying window and every later per-series or per-pair step (which
-    group by keys that include the symbol) reuse that partitioning without a shuffle.
+    prices all miss it still appear.  Every task first reduces its own prices to one per step,
+    so a contract with many prices a step costs little to move.  The result is dealt out by symbol
+    for the densifying window.
     """
     if align not in ALIGN_METHODS:
         raise ValueError(f"unknown alignment {align!r}; use one of {ALIGN_METHODS}")
@@ -60,9 +60,8 @@ def land(prices: DataFrame, calendar, align: str = "exact", partitions: int | No
     # steps (x pairs x lags), so the partition count is fixed rather than left to adaptive
     # coalescing, which would fold the tiny price shuffle into a single task.
     n = partitions or int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (placed.repartition(n, "symbol")
-            .groupBy("kind", "symbol", "step")
-            .agg(F.max_by("price", F.struct("ts", "seq")).alias("price")))
+    reduced = placed.groupBy("kind", "symbol", "step").agg(F.max_by("price", F.struct("ts", "seq")).alias("price"))
+    return reduced.repartition(n, "symbol")
 
 
 def _ln(x: Column) -> Column:

@@ -16,9 +16,13 @@ def _n_fut(panel: Panel) -> int:
     return len(panel.fut_symbols)
 
 
-def pairs_of(panel: Panel, value: str = "ret") -> DataFrame:
-    """Every (chem, future) pair step by step, the futures side broadcast when bounded."""
-    return pair_series(panel.frame, _n_fut(panel), panel.calendar.n_steps, value)
+def rolling(panel: Panel, top: DataFrame, n: int, window: int) -> DataFrame:
+    """Trailing correlation of the pairs in ``top``, ``n`` at most.  Their names are fetched first, so
+    that no other series is read."""
+    chosen = [(r["chem"], r["future"]) for r in top.select("chem", "future").limit(n).collect()]
+    only = top.sparkSession.createDataFrame(chosen, "chem string, future string")
+    pairs = pair_series(panel.frame, _n_fut(panel), panel.calendar.n_steps, only=chosen)
+    return corr.rolling_correlation(pairs, only, window, n)
 
 
 def whole_pairs(panel: Panel, value: str = "ret") -> DataFrame:
@@ -46,8 +50,7 @@ def lead_lag(panel: Panel, max_lag: int = 10) -> DataFrame:
 
 def rolling_top_pairs(panel: Panel, n: int = 6, window: int = 60) -> DataFrame:
     """Trailing correlation series of the ``n`` most linked pairs, with step dates."""
-    top = corr.top_pairs(pearson(panel), n)
-    rolled = corr.rolling_correlation(pairs_of(panel), top, window, n)
+    rolled = rolling(panel, corr.top_pairs(pearson(panel), n), n, window)
     return rolled.select("chem", "future", "step",
                          panel.calendar.date_of(F.col("step")).alias("date"), "corr")
 

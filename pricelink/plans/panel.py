@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelink.config import broadcast_if, fresh_dir
 from pricelink.operators.calendar import make_calendar
 from pricelink.operators.panel import PANEL_COLUMNS, densify, feed_bounds, land, tag_feed
-from pricelink.operators.wide import from_wide
+from pricelink.operators.wide import SERIES, from_slices, from_wide, number_series, to_slices
 from pricelink.sources.feeds import chem_feed, daily_last_price, parse_price_feed, read_price_files
 
 
@@ -101,30 +100,38 @@ def prepare_files(spark: SparkSession, chem_path: str, fut_path: str, out_dir: s
     return write_panel(prepare(None, None, chem=chem, fut=fut, materialize=False), out_dir)
 
 
-def metadata_json(meta: DataFrame) -> str:
-    """The metadata row as a JSON document."""
-    return json.dumps(meta.first().asDict(), indent=2)
+def write_slices(panel: Panel, out_dir: str, width: int = SERIES) -> DataFrame:
+    """Export the whole panel in the wide layout: ``<out_dir>/slices`` with a row per date for each ``width`` series,
+    and ``<out_dir>/series``, the list of what stands in which column.  Returns the slices as written."""
+    spark = panel.frame.sparkSession
+    number_series(panel.frame, width).write.mode("overwrite").parquet(f"{out_dir}/series")
+    series = spark.read.parquet(f"{out_dir}/series")
+    to_slices(panel.frame, series, width).write.mode("overwrite").parquet(f"{out_dir}/slices")
+    return spark.read.parquet(f"{out_dir}/slices")
 
 
 def read_panel(spark: SparkSession, path: str, layout: str = "long", freq: str = "B") -> DataFrame:
     """The panel written at ``path`` as ``kind, symbol, step, date, level, ret``.
 
-    ``long`` reads the layout :func:`write_panel` writes.  ``wide`` reads the export layout
-    (a row per date, level and return columns per series) and unpivots it; steps are
+    ``long`` reads the layout :func:`write_panel` writes.  ``slices`` reads the export of :func:`write_slices`, and
+    ``wide`` a table with a row per date and columns named for each series.  Both are turned back into rows; steps are
     recovered from the dates on a calendar of frequency ``freq`` spanning the table's first
     and last date, found by one aggregate.
     """
     if layout == "long":
         return spark.read.parquet(path).select(*PANEL_COLUMNS)
-    if layout != "wide":
-        raise ValueError(f"unknown panel layout {layout!r}; expected 'long' or 'wide'")
-    wide = spark.read.parquet(path)
+    if layout not in ("wide", "slices"):
+        raise ValueError(f"unknown panel layout {layout!r}; expected 'long', 'wide' or 'slices'")
+    wide = spark.read.parquet(path if layout == "wide" else f"{path}/slices")
     bounds = wide.agg(F.min("date"), F.max("date")).first()
     if bounds[0] is None:
         return spark.createDataFrame([], "kind string, symbol string, step int, date timestamp_ntz, "
                                          "level double, ret double")
     calendar = make_calendar(bounds[0], bounds[1], freq)
-    return from_wide(wide, calendar.exact_step(F.col("date"))).select(*PANEL_COLUMNS)
+    step = calendar.exact_step(F.col("date"))
+    if layout == "slices":
+        return from_slices(wide, spark.read.parquet(f"{path}/series"), step).select(*PANEL_COLUMNS)
+    return from_wide(wide, step).select(*PANEL_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the prepared panel over the tables registered as views

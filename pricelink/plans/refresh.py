@@ -59,8 +59,7 @@ def write_linkage(panel: Panel, out_dir: str, window: int = 60, max_lag: int = 1
     top = corr.top_pairs(pearson, 6)
     save("corr_top_pairs", top)
     top.coalesce(1).write.mode("overwrite").json(f"{out_dir}/corr_summary")
-    pairs = linkage.pairs_of(panel)
-    save("rolling_corr_top_pairs", corr.rolling_correlation(pairs, top, window, 6))
+    save("rolling_corr_top_pairs", linkage.rolling(panel, top, 6, window))
     save("crosscorr", linkage.lead_lag(panel, max_lag).select("chem", "future", "lag", "corr"), fmt="csv")
     by_order = save("granger_by_order", linkage.granger(panel, 5))
     min_p = save("granger_minp", granger_min_p(by_order))

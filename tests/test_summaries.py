@@ -1,4 +1,4 @@
-"""Report tables checked against brute force over the full per-pair outputs, and the wide
+"""Summary tables checked against brute force over the full per-pair outputs, and the wide
 panel layout checked by an exact round trip."""
 
 from __future__ import annotations
@@ -7,11 +7,13 @@ import math
 import os
 import tempfile
 
+import pytest
+
 from pricelink.operators import correlation as corr
 from pricelink.operators.causality import cointegration, granger_by_order, granger_min_p
 from pricelink.operators.wide import to_wide
 from pricelink.plans import linkage
-from pricelink.plans.panel import prepare, read_panel
+from pricelink.plans.panel import prepare, read_panel, write_slices
 from pricelink.sources.tables import read_table
 
 
@@ -74,6 +76,18 @@ def test_wide_layout_keeps_symbols_with_underscores_and_null_cells(spark):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
+@pytest.mark.parametrize("width", [100, 3])
+def test_slices_of_the_wide_export_read_back_whole(spark, tables_small, tmp_path, width):
+    panel = _panel(spark, tables_small)
+    slices = write_slices(panel, str(tmp_path), width)
+    series = spark.read.parquet(f"{tmp_path}/series").orderBy("slice", "position").collect()
+    names = sorted([("chem", s) for s in panel.symbols("chem")] + [("fut", s) for s in panel.fut_symbols])
+    assert [(r.slice, r.position, r.kind, r.symbol) for r in series] == [(i // width, i % width, *n) for i, n in enumerate(names)]
+    assert slices.count() == panel.calendar.n_steps * -(-len(names) // width) and len(slices.columns) == 2 + 2 * width
+    back, want = read_panel(spark, str(tmp_path), layout="slices"), panel.frame
+    assert back.columns == want.columns and back.count() == want.count() and back.exceptAll(want).count() == 0
+
+
 class _Conf:
     def get(self, key, default=None):
         return default
