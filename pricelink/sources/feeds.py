@@ -9,6 +9,7 @@ from pricelink.functions.timestamps import parse_iso_timestamp, to_midnight
 from pricelink.sources.tables import require_columns
 
 PRICE_COLUMNS = ["date", "symbol", "price"]
+CSV_COLUMNS = 64  # columns of a price file, of which three are read
 # Symbols keep their blanks, quotes and line breaks.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
                "ignoreTrailingWhiteSpace": False}
@@ -63,16 +64,21 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
 
     Of several prices for one timestamp and symbol the last one counts, in order of file name,
     then line.  The time of day is kept; symbols are text, exactly as written.  Rows without a
-    readable date, a symbol or a price drop out; a file whose header differs is refused.
+    readable date, a symbol or a price drop out.  Each file's own header says where its columns stand, among
+    ``CSV_COLUMNS`` at most; a file without one of them is refused.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    names = reader.csv(path)
-    require_columns(names, PRICE_COLUMNS, f"price files {path}")
-    raw = reader.option("enforceSchema", False).schema(names.schema).csv(path)
-    # A file is read by one task from top to bottom, so the row ids follow its lines.
-    rows = raw.select(
-        parse_iso_timestamp(F.col("date")).alias("ts"), "symbol", F.col("price").try_cast("double").alias("price"),
-        F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("line")).alias("place"))
+    fields = [f"c{i}" for i in range(CSV_COLUMNS)]
+    lines = (spark.read.options(**CSV_OPTIONS | {"header": False}).schema(", ".join(f"{c} string" for c in fields)).csv(path)
+             .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("path"),
+                     # A file is read by one task from top to bottom, so the row ids follow its lines.
+                     F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("line")).alias("place")))
+    header = F.min_by("fields", "place")
+    at = lambda c: F.when(F.array_position(header, c) == 0, F.raise_error(F.concat(F.lit(f"no column {c} in the price file "), F.col("path")))
+                          ).otherwise(F.array_position(header, c).cast("int"))
+    headers = lines.groupBy("path").agg(*[at(c).alias(f"{c}_at") for c in PRICE_COLUMNS])
+    # The header line itself drops out below, as its date is no date.
+    raw = lines.join(headers, "path").select("place", *[F.element_at("fields", F.col(f"{c}_at")).alias(c) for c in PRICE_COLUMNS])
+    rows = raw.select("place", parse_iso_timestamp(F.col("date")).alias("ts"), "symbol", F.col("price").try_cast("double").alias("price"))
     good = rows.where(F.col("ts").isNotNull() & (F.col("symbol") != "") & _finite(F.col("price")))
     return good.groupBy("ts", "symbol").agg(F.max_by("price", "place").alias("price"))
 

@@ -55,6 +55,10 @@ def test_the_last_line_of_the_last_price_file_wins(spark, tmp_path):
     (tmp_path / "fut" / "a.csv").write_text("date,symbol,price\n2020-01-06,F,7\n2020-01-07,F,8\n")
     read = {(r.ts, r.symbol): r.price for r in feeds.read_price_files(spark, f"{tmp_path}/chem").collect()}
     assert read == {(dt.datetime(2020, 1, 6), "C"): 6.0, (dt.datetime(2020, 1, 8, 16, 30), "C"): 9.0}
+    (tmp_path / "chem" / "c.csv").write_text("note,price,symbol,date\n\"a\nb\",11,C,2020-01-06\n,12,D,2020-01-06\n")  # another order
+    read = {(r.ts, r.symbol): r.price for r in feeds.read_price_files(spark, f"{tmp_path}/chem").collect()}
+    assert read == {(dt.datetime(2020, 1, 6), "C"): 11.0, (dt.datetime(2020, 1, 8, 16, 30), "C"): 9.0, (dt.datetime(2020, 1, 6), "D"): 12.0}
+    (tmp_path / "chem" / "c.csv").unlink()
     panel = prepare_files(spark, f"{tmp_path}/chem", f"{tmp_path}/fut", f"{tmp_path}/out")
     assert {(r.symbol, r.step): r.level for r in panel.collect()} == {
         ("C", 0): 6.0, ("C", 1): 6.0, ("C", 2): 6.0, ("F", 0): 7.0, ("F", 1): 8.0, ("F", 2): 8.0}
