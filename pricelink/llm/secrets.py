@@ -2,8 +2,8 @@
 
 Three patterns find secrets by their form.  A battery of randomness tests adds tokens that no
 pattern names: a generated key looks like independent draws from its alphabet, written text does
-not.  Everything runs as Spark SQL expressions; texts are scanned once and only the tokens found
-are shuffled.
+not.  Everything runs as Spark SQL expressions; texts are scanned once and only the matches found
+are shuffled.  Each match is a row, so a text may hold any number of them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 KINDS = ("assign", "access", "hex", "random")
+RANDOM = 3  # the last kind, at first all tokens that may look random
 ASSIGN_LENGTH = 8
 
 FALSE_DISCOVERIES = 0.05
@@ -31,25 +32,30 @@ ENCODINGS = (("hex", r"^([0-9a-f]+|[0-9A-F]+)$", 16), ("base32", r"^[A-Z2-7]+=*$
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches in ``text`` from left to right: ``start``, ``end`` (in characters) and ``hit``.
-
-    The pieces between the matches and the matches themselves alternate, so their lengths add up
-    to the positions.
-    """
-    none = F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, hit: STRING>>)")
-    at = F.lit(0)
-    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+    """All matches in ``text`` from left to right: ``hit`` and how many characters lie between it and the one before."""
+    found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
-    found = F.aggregate(
-        F.filter(steps, lambda s: s["hit"].isNotNull()),
-        F.struct(at.alias("at"), none.alias("spans")),
-        lambda done, s: F.struct(
-            (done["at"] + s["gap"] + F.length(s["hit"])).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + s["gap"]).alias("start"),
-                (done["at"] + s["gap"] + F.length(s["hit"])).alias("end"), s["hit"].alias("hit")))).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: s["hit"].isNotNull()))
+
+
+def _spans(found: DataFrame) -> DataFrame:
+    """``row, kind, start, end, hit``: a row for each match in the arrays of ``found``, with its place in the text."""
+    every = found.select("row", F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(k).alias("matches")) for i, k in enumerate(KINDS)])).alias("k"))
+    matches = every.select("row", "k.kind", F.posexplode("k.matches").alias("at", "m")).select("row", "kind", "at", "m.*")
+    so_far = Window.partitionBy("row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.length("hit")).over(so_far).cast("int")
+    placed = matches.select("row", "kind", (end - F.length("hit")).alias("start"), end.alias("end"), "hit")
+    return placed.where((F.col("kind") != 0) | (F.length(F.regexp_extract("hit", ASSIGN, 2)) >= ASSIGN_LENGTH))
+
+
+def _apart(spans: DataFrame) -> DataFrame:
+    """The tokens among ``spans`` that overlap no match of the other patterns."""
+    token = F.col("kind") == RANDOM
+    before = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach, next_start = F.max(F.when(~token, F.col("end"))).over(before), F.min(F.when(~token, F.col("start"))).over(after)
+    marked = spans.withColumn("reach", reach).withColumn("next", next_start)
+    return marked.where(token & (F.coalesce("reach", F.lit(0)) <= F.col("start")) & (F.col("next").isNull() | (F.col("next") >= F.col("end")))).drop("reach", "next")
 
 
 def _upper_tail(z: Column) -> Column:
@@ -126,34 +132,24 @@ def secrets(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the secrets that
     the patterns find; ``base_sha256``, a digest of their spans; ``n_random``, further tokens that
     look random; and ``spans``, all of them as ``kind:start:end`` joined by commas, in order of
-    start.  Positions count characters, the end is exclusive.  A missing text has no secrets.
+    start.  Positions count characters, the end is exclusive.  A missing text has no secrets.  Repeated
+    rows and rows without a ``doc_id`` each have their own.
     """
     text = text_of(docs)
-    found = docs.select("doc_id", _matches(text, ASSIGN).alias("assign"), _matches(text, ACCESS).alias("access"),
-                        _matches(text, HEX).alias("hex"), _matches(text, TOKEN).alias("token"))
-    found = saved(found.withColumn("assign", F.filter("assign", lambda x: F.length(
-        F.regexp_extract(x["hit"], ASSIGN, 2)) >= ASSIGN_LENGTH)))
-    tokens = found.where(F.size("token") > 0).select(
-        "doc_id", F.array_union(F.array_union("assign", "access"), "hex").alias("base"), F.explode("token").alias("x"))
-    new = tokens.where(~F.exists("base", lambda b: (b["start"] < F.col("x.end")) & (F.col("x.start") < b["end"])))
-    random = (random_tokens(new.select("doc_id", "x.start", "x.end", "x.hit")).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "end", "hit")).alias("random")))
-    none = F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, hit: STRING>>)")
-    rows = found.join(random, "doc_id", "left").withColumn("random", F.coalesce("random", none))
-
-    def spans(order: int, kind: str) -> Column:
-        return F.transform(kind, lambda x: F.struct(
-            x["start"].alias("start"), F.lit(order).alias("order"),
-            F.concat_ws(":", F.lit(kind), x["start"], x["end"]).alias("span")))
-
-    def listed(kinds: tuple[str, ...]) -> Column:
-        ordered = F.array_sort(F.concat(*[spans(i, k) for i, k in enumerate(kinds)]))
-        return F.array_join(F.transform(ordered, lambda x: x["span"]), ",")
-
-    return rows.select(
-        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
-        F.sha2(listed(KINDS[:3]), 256).alias("base_sha256"), F.size("random").cast("long").alias("n_random"),
-        listed(KINDS).alias("spans"))
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                        *[_matches(text, p).alias(k) for k, p in zip(KINDS, (ASSIGN, ACCESS, HEX, TOKEN))])
+    found = saved(found)  # from here on a row keeps its number
+    spans = saved(_spans(found))
+    listed = spans.where(F.col("kind") != RANDOM).unionByName(random_tokens(_apart(spans)).select(spans.columns))
+    name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
+    count = lambda i: F.count(F.when(F.col("kind") == i, 1)).alias(f"n_{KINDS[i]}")
+    of_row = listed.groupBy("row").agg(*map(count, range(len(KINDS))), F.array_sort(F.collect_list(F.struct(
+        "start", "kind", F.concat_ws(":", name, "start", "end").alias("span")))).alias("listed"))
+    joined = lambda a: F.coalesce(F.array_join(a["span"], ","), F.lit(""))
+    return found.select("doc_id", "row").join(of_row, "row", "left").select(
+        "doc_id", *[F.coalesce(f"n_{k}", F.lit(0).cast("long")).alias(f"n_{k}") for k in KINDS[:3]],
+        F.sha2(joined(F.filter("listed", lambda x: x["kind"] != RANDOM)), 256).alias("base_sha256"),
+        F.coalesce("n_random", F.lit(0).cast("long")).alias("n_random"), joined(F.col("listed")).alias("spans"))
 
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
