@@ -95,63 +95,78 @@ def tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                         F.when(full, F.lit(float("nan"))).otherwise(F.col("tilt") * F.col("unit")).alias("tilt"))
 
 
-def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE) -> DataFrame:
-    """One row per document: ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words that
-    its source supplies) and ``taken`` (words that the mix takes, repeats counted).
-
-    A rate is rounded into whole copies by a hash of the document's id, so reruns agree.  The last
-    copy with which a source reaches its target is cut short, so each source meets its target to
-    the word.  Missing sources form one source; documents without words are taken zero times.
-    """
-    sized = saved(docs.select("doc_id", "source", F.regexp_count(text_of(docs), F.lit(WORD)).cast("long").alias("size")))
+def _sized(docs: DataFrame) -> tuple[Column, Column]:
+    """Words of a document, and a number below 1 drawn by a hash of its id and text."""
+    text = text_of(docs)
+    draw = (F.pmod(F.xxhash64("doc_id", text), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), draw.alias("draw")
+
+
+def _rated(sized: DataFrame, plan: DataFrame, n: int) -> DataFrame:
+    """``sized`` with the columns of its source in ``plan`` (``n`` rows), the ``whole`` copies of each document, and
+    its ``turn``: a document gets one more copy if its draw is below the rest of its rate, so those with the lowest draw
+    for their rest come first."""
+    rate = _rate(F.col("tilt"), F.col("size"))
+    return (sized.join(broadcast_if(plan.withColumnRenamed("source", "of"), n), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+            .withColumn("whole", F.least(F.floor(rate), F.lit(MOST - 1)))
+            .withColumn("turn", F.col("draw") / (F.col("draw") + rate - F.col("whole"))))
+
+
+def source_plan(docs: DataFrame, weights=WEIGHTS, share: float = SHARE) -> tuple[DataFrame, int]:
+    """What decides how often a document is taken, one row per source, and the number of rows: ``source``, ``source_size``,
+    ``target``, ``tilt`` and ``cut``, the last turn that gets one more copy."""
+    sized = saved(docs.select("source", *_sized(docs)))
     sizes = saved(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
-    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"),
-                                          F.sum("n").alias("docs"))
+    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("docs"))
     n = sources.count()
     tilted = tilts(sizes, saved(source_targets(sources.drop("docs"), weights, share)))
     counts = sources.select(F.col("source").alias("of"), F.ceil(F.sqrt("docs")).alias("bins"))
-    known = saved(tilted.join(broadcast_if(counts, n), F.col("source").eqNullSafe(F.col("of"))).drop("of"))
-
-    # A document gets an extra copy if its draw is below the fraction of its rate; ordered by
-    # draw / fraction, the extra copies of a source are the first ones up to its target.
-    draw = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rated = (sized.join(broadcast_if(known.withColumnRenamed("source", "of"), n), F.col("source").eqNullSafe(F.col("of")))
-             .drop("of").withColumn("rate", _rate(F.col("tilt"), F.col("size")))
-             .withColumn("whole", F.least(F.floor("rate"), F.lit(MOST - 1)))
-             .withColumn("turn", draw / (draw + F.col("rate") - F.col("whole")))
-             .withColumn("bin", F.floor(F.col("turn") * F.col("bins"))))
-    rated = saved(rated.select("doc_id", "source", "size", "source_size", "target", "turn", "bin",
-                               (F.col("whole") * F.col("size")).alias("base")))
-    bins = rated.groupBy("source", "bin").agg(F.sum("size").alias("extra"), F.sum("base").alias("base"),
+    plan = saved(tilted.join(broadcast_if(counts, n), F.col("source").eqNullSafe(F.col("of"))).drop("of"))
+    # The cut is looked for among bins of turns first, then inside one bin.
+    rated = _rated(sized, plan, n).withColumn("bin", F.floor(F.col("turn") * F.col("bins")))
+    bins = rated.groupBy("source", "bin").agg(F.sum("size").alias("more"), F.sum(F.col("whole") * F.col("size")).alias("whole"),
                                               F.first("target").alias("target"))
     of_source = Window.partitionBy("source")
     up_to = of_source.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    needed = F.round("target").cast("long") - F.sum("base").over(of_source)
-    cuts = (bins.withColumn("needed", needed).withColumn("sum", F.sum("extra").over(up_to))
-            .where("sum >= needed").groupBy("source")
-            .agg(F.min("bin").alias("cut"), F.min_by(F.col("needed") - F.col("sum") + F.col("extra"), "bin").alias("left"))
+    needed = F.col("target") - F.sum("whole").over(of_source)
+    last = (bins.withColumn("needed", needed).withColumn("sum", F.sum("more").over(up_to)).where("sum >= needed").groupBy("source")
+            .agg(F.min("bin").alias("last bin"), F.min_by(F.col("needed") - F.col("sum") + F.col("more"), "bin").alias("left"))
             .withColumnRenamed("source", "of"))
-    placed = saved(rated.join(broadcast_if(cuts, n), F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
-    at_cut = placed.where("bin = cut").withColumn("before", F.coalesce(F.sum("size").over(
-        of_source.orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = ["doc_id", "size", "source_size", "target"]
-    cut = at_cut.select(*out, (F.col("base") + F.greatest(F.lit(0), F.least("size", F.col("left") - F.col("before")))).alias("taken"))
-    rest = placed.where("cut IS NULL OR bin <> cut").select(
-        *out, (F.col("base") + F.when(F.col("cut").isNull() | (F.col("bin") < F.col("cut")), F.col("size")).otherwise(0)).alias("taken"))
-    return rest.unionByName(cut)
-
-
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The training mix itself: every copy that :func:`mix` takes as a row of ``docs`` with
-    ``copy`` (1, 2); a copy that is cut short holds its first words, joined by single spaces."""
-    taken = mix(docs).where("taken > 0").select("doc_id", "size", "taken")
-    copies = taken.select("doc_id", F.posexplode(F.array_compact(F.array(
-        F.least("size", "taken"), F.when(F.col("taken") > F.col("size"), F.col("taken") - F.col("size"))))).alias("at", "words"), "size")
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("words").cast("int")), " ")
-    plain = docs.select([c for c in docs.columns if c not in ("at", "words", "size", "copy")])
-    return (plain.join(copies, "doc_id")
-            .withColumn("text", F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("text")))
-            .withColumn("copy", F.col("at") + 1).drop("at", "words", "size"))
+    last = saved(last)
+    inside = rated.join(broadcast_if(last, n), F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("last bin")))
+    so_far = F.sum("size").over(of_source.orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The copy that passes the target counts if at least half of it is needed.
+    cuts = (inside.withColumn("fits", so_far - F.col("size") / 2 <= F.col("left")).groupBy("source", "last bin", "bins")
+            .agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("turn"))), F.col("last bin") / F.col("bins") - 1e-9).alias("cut"))
+            .select(F.col("source").alias("of"), "cut"))
+    plan = plan.join(broadcast_if(cuts, n), F.col("source").eqNullSafe(F.col("of")), "left")
+    return saved(plan.select("source", "source_size", "target", "tilt", F.coalesce("cut", F.lit(1.0)).alias("cut"))), n
+
+
+def _copies() -> Column:
+    return F.when(F.col("size") == 0, 0).otherwise(F.col("whole") + (F.col("turn") <= F.col("cut") * (1 + 1e-12)).cast("int")).cast("int")
+
+
+def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE) -> DataFrame:
+    """One row per document: ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words that
+    its source supplies) and ``taken`` (words that the mix takes, repeats counted).
+
+    A rate is rounded into whole copies by a hash of the document's id and text, so reruns agree and repeated rows
+    are taken equally often.  Each source meets its target but for half a document.  Missing sources form one source;
+    documents without words are taken zero times.
+    """
+    plan, n = source_plan(docs, weights, share)
+    rated = _rated(docs.select("doc_id", "source", *_sized(docs)), plan, n)
+    return rated.select("doc_id", "size", "source_size", "target", (_copies() * F.col("size")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights=WEIGHTS, share: float = SHARE) -> DataFrame:
+    """The training mix itself: every document as often as :func:`mix` takes it, whole and with all its columns, and
+    ``copy`` (1, 2) unless ``docs`` has such a column."""
+    plan, n = source_plan(docs, weights, share)
+    rated = _rated(docs.select("source", *_sized(docs), F.struct(*docs.columns).alias("row")), plan, n)
+    copies = rated.withColumn("copies", _copies()).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy of row"))
+    return copies.select("row.*", *[F.col("copy of row").alias("copy")] * ("copy" not in docs.columns))
 
 
 def mix_of_documents(spark: SparkSession, folder: str) -> DataFrame:
