@@ -5,7 +5,8 @@ numbers, units after numbers and names give way to typed slots.  Windows of a
 benchmark item's template are joined with those of the documents by their hash.  A second template
 keeps names as they are written, so a copy is found wherever a text puts its capitals.  A match
 counts if the slots are filled consistently: the same value of the item always stands for the same
-value in the document, while two values of the item may become one.
+value in the document, while two values of the item may become one.  Some words must be the same in both,
+so a table of numbers is no copy of a question about numbers.
 
 A capital at the start of a sentence says little, so such words get slots too.  Whether one may
 stand for another is settled when a match is checked: common first words, and words that the texts
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 from pricelink.config import broadcast_if
 from pricelink.llm.minimisers import gram_hashes
 from pricelink.llm.tables import ready_for_python, saved, text_of, without
+from pricelink.operators.joins import broadcast_within
 from pricelink.sources.tables import read_table
 
 WINDOW = 8     # template words in a window; shorter items are one window
+ALIKE = 3      # words of a window that must be the same in both texts; a row of other numbers is no copy
 COVERED = 13   # template words of an item that a document must repeat, or the whole item
 CACHED = 500_000
 FILTER_BITS = 24  # leading bits of a hash by which documents' windows are sifted
@@ -246,7 +249,8 @@ def _fillings(item: list[str], doc: list[str], codes: _Codes, pairs: list[tuple[
                         value = x[0], y[0]
                     values.append(value)
                 else:
-                    if all(there.get(x, y) == y for x, y in values) and len(dict(values)) == len({*values}):
+                    alike = sum(x == y for x, y in (*values, *at_edge.values()))
+                    if alike >= max(1, size * ALIKE // WINDOW) and all(there.get(x, y) == y for x, y in values) and len(dict(values)) == len({*values}):
                         there.update(values)
                         edges.update(at_edge)
                         covered.update(range(i, i + size))
@@ -259,7 +263,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``covered`` and ``item_words``: documents that repeat at least 13
     template words of a benchmark item, or all of a shorter one, and how many.
 
-    Items without words, and missing texts, match nothing.
+    Items without words, missing texts, and documents or items without an id match nothing.
     """
     items = saved(_item_windows(benchmark))
     n = items.count()
@@ -277,7 +281,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                              ["doc_id", "item_id", "covered", "item_words"])
 
     found = per_item.join(benchmark.select("item_id", F.col("text").alias("item")), "item_id")
-    checked = (docs.select("doc_id", "text").join(broadcast_if(found, per_item.count(), 200_000), "doc_id")
+    # Only texts with a match move, if the list of their ids is short enough to broadcast.
+    matched = docs.select("doc_id", "text").join(broadcast_within(saved(per_item.select("doc_id").distinct())), "doc_id", "left_semi")
+    checked = (matched.join(found, "doc_id")
                .where("text IS NOT NULL AND item IS NOT NULL")
                .select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), "pairs", "item", "text"))
     return (ready_for_python(checked).mapInArrow(of_batches, "doc_id long, item_id long, covered int, item_words int")

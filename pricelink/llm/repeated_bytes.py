@@ -100,6 +100,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
 
     A byte of the UTF-8 text goes if a string of 200 bytes around it starts at another place too, in
     the same document or any other.  Shorter documents, and missing texts, lose nothing.
+    Documents without an id take no part and lose nothing.
     """
     spans = repeated_spans(docs, _cut, _settle, _judge, len)
     return without_spans(docs, spans, _finish, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")

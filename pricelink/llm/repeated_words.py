@@ -95,6 +95,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
 
     A word goes if a window of 13 words around it also starts in a document with a smaller id.
     Documents of fewer words, and missing texts, lose nothing.
+    Documents without an id take no part and lose nothing.
     """
     spans = repeated_spans(docs, _cut, _settle, _judge, lambda string: string.count(b" ") + 1)
     return without_spans(docs, spans, _finish, "n_words long, n_removed long, kept_sha256 string")
