@@ -43,18 +43,26 @@ def _induced(s: np.ndarray, is_s: np.ndarray, lms: np.ndarray) -> np.ndarray:
 
     def pass_over(symbols, free: np.ndarray, step: int, wanted: bool, known) -> None:
         for c in symbols:
-            at = heads[c] if step > 0 else ends[c] - 1
-            while at != free[c]:  # what this range gains meanwhile is read as well
-                upto = int(free[c])
-                before = order[at:upto:step] - 1 if upto >= 0 else order[at::step] - 1
-                at = upto
-                before = before[before >= 0]
-                place(before[is_s[before] == wanted], free, step)
+            found = order[heads[c]:free[c]] if step > 0 else order[free[c] + 1:ends[c]][::-1]
+            # Each of these also brings in the suffixes before it that start with the same symbol: first one
+            # for each, then the second, and so on.
+            same = found - run_start[found]
+            if same.any():
+                turn = np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
+                more = (np.repeat(found, same) - turn - 1)[np.argsort(turn, kind="stable")]
+                order[free[c] + step * np.arange(len(more))] = more
+                free[c] += step * len(more)
+                found = (found - same)[np.argsort(same, kind="stable")]
+            before = found - 1
+            before = before[before >= 0]
+            place(before[is_s[before] == wanted], free, step)
             if known is not None:
                 before = known(c) - 1
                 before = before[before >= 0]
                 place(before[is_s[before] == wanted], free, step)
 
+    begins = np.flatnonzero(np.r_[True, s[1:] != s[:-1]])
+    run_start = np.repeat(begins, np.diff(np.r_[begins, len(s)]))
     free = heads.copy()
     if not is_s[-1]:
         place(np.array([len(s) - 1]), free, 1)  # the end of the string comes before everything
@@ -123,11 +131,18 @@ def repeated(s: np.ndarray, length: int, order: np.ndarray) -> np.ndarray:
         eight[:-k] |= padded[k:] << np.uint64(10 * k)
     common = np.zeros(len(measured), np.int64)
     active = np.arange(len(measured))
-    while len(active):
+    for _ in range(100):
         a, b = measured[active] + common[active], before[measured[active]] + common[active]
         equal = (np.maximum(a, b) < n) & (eight[np.minimum(a, n)] == eight[np.minimum(b, n)])
         active = active[equal]
         common[active] += 6
+    for k in active.tolist():  # the few long ones
+        a, b, block = measured[k] + common[k], before[measured[k]] + common[k], 4096
+        while (size := min(block, n - max(a, b))) > 0 and np.array_equal(s[a:a + size], s[b:b + size]):
+            a, b, block = a + size, b + size, 2 * block
+        # Fewer than six more are counted below.
+        unlike = np.flatnonzero(s[a:a + size] != s[b:b + size])[:1] if size > 0 else [0]
+        common[k] = a + int(unlike[0]) - measured[k]
     for _ in range(6):
         a, b = measured + common, before[measured] + common
         common += (np.maximum(a, b) < n) & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])
