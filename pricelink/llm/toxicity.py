@@ -95,14 +95,6 @@ def restore(word: str, model: np.ndarray, doubled: bool = False) -> str:
     return "".join(reversed(found))
 
 
-def plain(word: str, model: np.ndarray) -> str:
-    """``word`` in small letters without signs at its ends, restored if it looks disguised."""
-    core = _ENDS.sub("", _ENDS.sub("", word))
-    if core.isalpha() and not _DISGUISED.search(core):
-        return core.lower()
-    return restore(core, model) if _DISGUISED.search(core) else core.lower()
-
-
 def readings(word: str, model: np.ndarray) -> set[str]:
     """What ``word`` may mean: the word as written without punctuation, and restored with and without
     the signs at its ends.  Numbers have no other meaning."""
