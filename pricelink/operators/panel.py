@@ -10,8 +10,6 @@ without a step, which covers the whole calendar.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -12,7 +12,6 @@ and its own rows, nothing else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelink.plans.training import resume_or_fit_rows
 from pricelink.sources.model_store import ModelStore

@@ -4,7 +4,6 @@ resumed training against one run.  All series here are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import numpy as np
 import pytest
