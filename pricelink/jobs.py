@@ -18,7 +18,7 @@ from pricelink.config import fresh_dir
 from pricelink.operators import causality
 from pricelink.operators import features as features_ops
 from pricelink.operators import correlation as corr
-from pricelink.plans import linkage, refresh, sales, training
+from pricelink.plans import accounts, linkage, refresh, sales, training, upkeep
 from pricelink.operators import panel as panel_ops
 from pricelink.operators.frequency import base_frequency
 from pricelink.operators.panel import PANEL_COLUMNS, tag_feed
@@ -26,6 +26,7 @@ from pricelink.plans.panel import Panel, prepare, read_panel, write_panel, write
 from pricelink.plans.panel import panel_metadata as describe_panel
 from pricelink.sources import feeds
 from pricelink.sources.model_store import ModelStore, latest_models
+from pricelink.streaming import forecasts as stream_forecasting
 from pricelink.streaming import monthly as stream_monthly
 from pricelink.streaming import settles as stream_settles
 from pricelink.streaming import training as stream_training
@@ -224,6 +225,17 @@ def reconcile_price_history(spark: SparkSession, tables: str) -> DataFrame:
     return sales.reconcile(read_table(spark, tables, "price_history"), *_sales(spark, tables))
 
 
+def price_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every monthly price as it was known at the time, and how late documents revised it."""
+    return sales.price_revisions(*_sales(spark, tables))
+
+
+def account_for_input_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """What became of every invoice line and futures settle; rows to repair are set aside."""
+    return accounts.account_for_rows(*_sales(spark, tables), read_table(spark, tables, "price_history"),
+                                     read_table(spark, tables, "futures_settles"), fresh_dir(spark, "to_repair"))
+
+
 def monthly_pearson_by_pair(spark: SparkSession, tables: str) -> DataFrame:
     """Pearson correlation of monthly returns on the month-end panel."""
     return linkage.pearson(_panel(spark, tables, freq="ME", align="asof"))
@@ -251,6 +263,14 @@ def cointegration_levels(spark: SparkSession, tables: str) -> DataFrame:
     return linkage.cointegration(_panel(spark, tables), on="level")
 
 
+def futures_that_lead_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Futures whose monthly returns come before a product's, corrected for testing every pair."""
+    run = fresh_dir(spark, "leads")
+    refreshed = refresh.refresh_panel(spark, *_sales(spark, tables), read_table(spark, tables, "price_history"),
+                                      read_table(spark, tables, "futures_settles"), run, align="asof", freq="ME")
+    return linkage.leading_futures(refreshed.panel, f"{run}/tests")
+
+
 # ---- features and models ---------------------------------------------------------------
 
 def _targets(spark: SparkSession, tables: str, panel: Panel) -> DataFrame:
@@ -345,6 +365,25 @@ def predict_next_return(spark: SparkSession, tables: str) -> DataFrame:
     return training.predict_next(*_compatible(spark, tables))
 
 
+def explain_next_return(spark: SparkSession, tables: str) -> DataFrame:
+    """What each forecast rests on: the product's own past and every future."""
+    return upkeep.explain_next(*_compatible(spark, tables))
+
+
+def carry_models_to_new_futures(spark: SparkSession, tables: str) -> DataFrame:
+    """Saved models that don't fit today's futures, carried over and appended to the model store."""
+    p, run = _panel(spark, tables), fresh_dir(spark, "carry")
+    store = ModelStore(spark, f"{run}/models", seed=read_table(spark, tables, "saved_models"))
+    return upkeep.carry_and_save(p, store, f"{run}/carried")
+
+
+def compare_model_settings(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each target is forecast with two to five lags, with and without futures."""
+    p = refresh.refresh_panel(spark, *_sales(spark, tables), read_table(spark, tables, "price_history"),
+                              read_table(spark, tables, "futures_settles"), fresh_dir(spark, "settings"), align="asof").panel
+    return upkeep.compare_settings(p, _targets(spark, tables, p))
+
+
 def update_saved_models(spark: SparkSession, tables: str) -> DataFrame:
     """Newest compatible models continued on the feature rows they have not seen, and
     appended to the model store.  Incompatible models are refused and logged."""
@@ -424,6 +463,14 @@ def stream_train_models(spark: SparkSession, tables: str) -> DataFrame:
     return latest.join(targets.select("symbol"), "symbol", "left_semi")
 
 
+def stream_forecasts(spark: SparkSession, tables: str) -> DataFrame:
+    """Next-return forecasts kept current from the streams of invoice lines and settles."""
+    run = fresh_dir(spark, "stream_forecasts")
+    return stream_forecasting.run_forecasts(
+        spark, f"{tables}/invoice_lines.parquet", f"{tables}/futures_settles.parquet", _stored_headers(spark, tables, run),
+        read_table(spark, tables, "price_history"), read_table(spark, tables, "saved_models"), run)
+
+
 def refreshed_panel(spark: SparkSession, tables: str) -> DataFrame:
     """Panel rebuilt from the price history refreshed with newly exported months."""
     lines, headers = _sales(spark, tables)

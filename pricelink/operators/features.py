@@ -139,10 +139,14 @@ def standardization(features: DataFrame, chunk_rows: DataFrame, products: int |
                         "rows_used")
 
 
-def score(features: str = "features") -> Column:
-    """``intercept + sum_i coef_i * (x_i - mean_i) / scale_i`` from the row's ``features``,
-    ``mean``, ``scale``, ``coef`` and ``intercept`` columns, evaluated in the JVM."""
+def contributions(features: str = "features") -> Column:
+    """``coef_i * (x_i - mean_i) / scale_i`` per feature, from the row's ``features``, ``mean``, ``scale`` and
+    ``coef`` columns, evaluated in the JVM."""
     cells = F.arrays_zip(F.col(features).alias("x"), F.col("mean").alias("m"),
                          F.col("scale").alias("s"), F.col("coef").alias("c"))
-    terms = F.transform(cells, lambda e: e["c"] * (e["x"] - e["m"]) / e["s"])
-    return F.aggregate(terms, F.col("intercept"), lambda acc, v: acc + v)
+    return F.transform(cells, lambda e: e["c"] * (e["x"] - e["m"]) / e["s"])
+
+
+def score(features: str = "features") -> Column:
+    """A model's forecast: the row's ``intercept`` plus the :func:`contributions` of its features."""
+    return F.aggregate(contributions(features), F.col("intercept"), lambda acc, v: acc + v)

@@ -9,6 +9,7 @@ from pricelink.config import broadcast_if
 from pricelink.operators import correlation as corr
 from pricelink.operators.moments import correlation, lagged_moments
 from pricelink.operators.pairs import pair_series, whole_series
+from pricelink.operators.significance import false_discovery_rate
 from pricelink.plans.panel import Panel, panel_cte_sql
 
 
@@ -188,6 +189,21 @@ def granger(panel: Panel, max_lag: int = 5) -> DataFrame:
     return granger_by_order(whole_pairs(panel), max_lag)
 
 
+def leading_futures(panel: Panel, staging: str, max_lag: int = 5) -> DataFrame:
+    """``chem, future, n_obs, best_order, p_value, q_value``: which futures' returns come before a product's.
+
+    ``p_value`` is the smallest over lag orders 1 to ``max_lag``, corrected for trying that many; ``q_value`` also
+    corrects for testing every pair.  The tests are written to ``staging`` first, so they run once.
+    """
+    p = F.col("p_value")
+    best = granger(panel, max_lag).groupBy("chem", "future").agg(
+        F.max(F.col("n_obs") + F.col("lag_order")).alias("n_obs"), F.min(F.when(p.isNotNull(), F.struct("p_value", "lag_order"))).alias("best"))
+    corrected = F.when(F.col("best").isNotNull(), F.least(F.col("best.p_value") * max_lag, F.lit(1.0)))
+    tests = best.select("chem", "future", "n_obs", F.col("best.lag_order").alias("best_order"), corrected.alias("p_value"))
+    tests.write.parquet(staging)
+    return false_discovery_rate(tests.sparkSession.read.schema(tests.schema).parquet(staging))
+
+
 def cointegration(panel: Panel, on: str = "ret") -> DataFrame:
     """Engle-Granger test per pair on returns (``ret``, as the analysis runs it) or on
     filled price levels (``level``, the form the test is meant for)."""

@@ -29,12 +29,12 @@ class RefreshedPanel:
 
 def refresh_panel(spark: SparkSession, lines: DataFrame, headers: DataFrame, history: DataFrame,
                   settles: DataFrame, out_dir: str, min_date=sales.DEFAULT_MIN_DATE,
-                  align: str = "exact") -> RefreshedPanel:
+                  align: str = "exact", freq: str = "B") -> RefreshedPanel:
     """Export new months into ``<out_dir>/price_history`` (CSV), then prepare the panel
     from the refreshed history and the settles and write it with its metadata."""
     export = sales.export_prices(spark, None, lines, headers, f"{out_dir}/price_history", min_date,
                                  history=history)
-    panel = prepare(export.history, settles, align=align, chem=chem_feed(export.history))
+    panel = prepare(export.history, settles, freq=freq, align=align, chem=chem_feed(export.history))
     written = write_panel(panel, out_dir)
     return RefreshedPanel(Panel(written, panel.calendar, panel.chem, panel.fut, panel.fut_symbols, panel.n_chem),
                           export.history, export.added_rows)

@@ -13,7 +13,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
@@ -197,6 +197,23 @@ def reconcile(history: DataFrame, lines: DataFrame, headers: DataFrame, min_date
                        count("lines"), count("late_lines"))
 
 
+def price_revisions(lines: DataFrame, headers: DataFrame, min_date=DEFAULT_MIN_DATE, rules=DEFAULT_GALLON_RULES) -> DataFrame:
+    """``date, symbol, known_on, price, lines``: every monthly price as it stood at each month end at which
+    lines for it became known.
+
+    A line is known from the end of the month in which its document was posted, never before its own
+    month ends.  ``price`` and ``lines`` cover all lines known by then, so the last row of a month holds
+    its realized price, and a backtest that reads the latest row up to its own date uses no later knowledge.
+    """
+    priced = priced_invoice_lines(lines, headers, min_date, rules, header_columns=("posted_at",))
+    known_on = F.greatest(F.last_day(F.to_date("posted_at")), F.col("month_end"))
+    news = (priced.groupBy(F.col("month_end").alias("date"), F.col("item").alias("symbol"), known_on.alias("known_on"))
+            .agg(F.sum("gallon_micros").alias("micros"), F.count("gallon_micros").alias("n")).where(F.col("n") > 0))
+    so_far = Window.partitionBy("date", "symbol").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return (news.select("date", "symbol", "known_on", F.sum("micros").over(so_far).alias("micros"), F.sum("n").over(so_far).alias("lines"))
+            .select("date", "symbol", "known_on", mean_half_up(F.col("micros"), F.col("lines")).alias("price"), "lines"))
+
+
 @dataclass
 class ExportResult:
     history: DataFrame  # the rewritten history, read back from disk
@@ -268,6 +285,18 @@ SELECT month_end AS date, item AS symbol,
   CAST(sign(sum(p)) * ((2 * abs(sum(p)) + count(*)) // (2 * count(*))) AS DOUBLE) / 1000000 AS price
 FROM line_price GROUP BY month_end, item"""
 
+PRICE_REVISIONS_SQL = "WITH " + _PRICED_CTE_SQL.replace("h.doc_date,", "h.doc_date, h.posted_at,", 1) + r""",
+line_price AS (
+  SELECT month_end, item, greatest(last_day(posted_at), month_end) AS known_on,
+    sign(r) * ((2 * 1000000 * abs(r) + q * gallons) // (2 * q * gallons)) AS p
+  FROM micro WHERE gallons IS NOT NULL
+),
+moments AS (SELECT DISTINCT month_end, item, known_on FROM line_price)
+SELECT m.month_end AS date, m.item AS symbol, m.known_on,
+  CAST(sign(sum(p)) * ((2 * abs(sum(p)) + count(*)) // (2 * count(*))) AS DOUBLE) / 1000000 AS price, count(*) AS lines
+FROM moments m JOIN line_price l ON l.month_end = m.month_end AND l.item = m.item AND l.known_on <= m.known_on
+GROUP BY m.month_end, m.item, m.known_on"""
+
 UNMAPPED_UNITS_SQL = "WITH " + _PRICED_CTE_SQL + r"""
 SELECT uom, item, count(*) AS lines, CAST(sum(revenue) AS DECIMAL(28,6)) AS revenue,
   min(doc_date) AS first_date, max(doc_date) AS last_date

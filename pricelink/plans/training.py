@@ -159,7 +159,7 @@ def scored_rows(panel: Panel, models: DataFrame) -> DataFrame:
         "symbol", "step", "date", "y", feats.score().alias("prediction"))
 
 
-def _accuracy() -> tuple[Column, Column]:
+def accuracy() -> tuple[Column, Column]:
     """R2 and mean absolute error of ``prediction`` for ``y``, as aggregates."""
     error = F.col("y") - F.col("prediction")
     r2 = (F.when(F.count("y") < 2, F.lit(None).cast("double"))
@@ -175,7 +175,7 @@ def holdout_metrics(scored: DataFrame, fraction: float = TEST_FRACTION) -> DataF
     p = feats.positions(scored)
     train_rows = F.floor(F.col("n") * (1 - fraction)).cast("bigint")
     test = p.withColumn("train_rows", train_rows).where(F.col("position") > F.col("train_rows"))
-    r2, mae = _accuracy()
+    r2, mae = accuracy()
     agg = test.groupBy("symbol").agg(
         F.first("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"), r2.alias("r2"), mae.alias("mae"))
     every = p.groupBy("symbol").agg(F.first("n").alias("n"))
@@ -246,7 +246,7 @@ def _run_learner(rows: DataFrame, params: DataFrame) -> DataFrame:
     return left.groupBy("symbol").cogroup(right.groupBy("symbol")).applyInPandas(_learn, LEARN_SCHEMA)
 
 
-def _std_arrays(rows: DataFrame, targets: DataFrame, products: int | None = None) -> DataFrame:
+def first_rows_scaling(rows: DataFrame, targets: DataFrame, products: int | None = None) -> DataFrame:
     """``symbol, mean, scale`` arrays in feature order over each target's first chunk."""
     stats = feats.standardization(rows, _chunk(targets), products)
     return stats.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("position", "mean", "scale"))).alias("s")
@@ -267,7 +267,7 @@ def fit_rows(rows: DataFrame, targets: DataFrame, names: DataFrame, freq: str,
     (``symbol, step, date, features, y``); with ``learn_rest`` the later rows are then
     learned in order.  Rows of the model store layout with the next free version, plus
     ``rows_used``.  ``products`` bounds the number of targets (for broadcast decisions)."""
-    std = _std_arrays(rows, targets, products)
+    std = first_rows_scaling(rows, targets, products)
     params = std.join(_chunk(targets), "symbol").select(
         "symbol", "mean", "scale", "chunk", F.lit(learn_rest).alias("learn_rest"),
         F.lit(None).cast("array<double>").alias("coef"), F.lit(None).cast("double").alias("intercept"),
@@ -390,7 +390,7 @@ def walk_forward(rows: DataFrame, models: DataFrame, products: int | None = None
     params = models.select(F.col("symbol").alias("symbol"), "mean", "scale", "coef", "intercept", "t", "horizon_steps")
     ship_package(rows.sparkSession)
     served = unseen.groupBy("symbol").cogroup(params.groupBy("symbol")).applyInPandas(_forecast_then_learn, FORECAST_SCHEMA)
-    r2, mae = _accuracy()
+    r2, mae = accuracy()
     judged = served.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         mae.alias("mae"), F.avg(F.abs("y")).alias("zero_mae"), r2.alias("r2"))

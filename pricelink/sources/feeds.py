@@ -15,7 +15,7 @@ CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingW
                "ignoreTrailingWhiteSpace": False}
 
 
-def _finite(price) -> F.Column:
+def is_finite(price) -> F.Column:
     return price.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf"))
 
 
@@ -33,7 +33,7 @@ def parse_price_feed(settles: DataFrame) -> DataFrame:
         F.col("symbol").cast("string").alias("symbol"),
         F.col("price").cast("double").alias("price"),
     )
-    return parsed.where(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & _finite(F.col("price")))
+    return parsed.where(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & is_finite(F.col("price")))
 
 
 def chem_feed(history: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def chem_feed(history: DataFrame) -> DataFrame:
         F.col("symbol").cast("string").alias("symbol"),
         F.col("price").cast("double").alias("price"),
     )
-    return rows.where(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & _finite(F.col("price")))
+    return rows.where(F.col("ts").isNotNull() & F.col("symbol").isNotNull() & is_finite(F.col("price")))
 
 
 def daily_last_price(parsed: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     # The header line itself drops out below, as its date is no date.
     raw = lines.join(headers, "path").select("place", *[F.element_at("fields", F.col(f"{c}_at")).alias(c) for c in PRICE_COLUMNS])
     rows = raw.select("place", parse_iso_timestamp(F.col("date")).alias("ts"), "symbol", F.col("price").try_cast("double").alias("price"))
-    good = rows.where(F.col("ts").isNotNull() & (F.col("symbol") != "") & _finite(F.col("price")))
+    good = rows.where(F.col("ts").isNotNull() & (F.col("symbol") != "") & is_finite(F.col("price")))
     return good.groupBy("ts", "symbol").agg(F.max_by("price", "place").alias("price"))
 
 

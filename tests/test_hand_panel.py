@@ -13,7 +13,7 @@ import pytest
 
 from pricelink import jobs
 from pricelink.functions import sgd
-from pricelink.plans import refresh, training
+from pricelink.plans import linkage, refresh, training, upkeep
 from pricelink.plans.panel import prepare
 from pricelink.sources.model_store import ModelStore
 from pricelink.sources.tables import read_table
@@ -124,6 +124,78 @@ def test_saved_models_score_and_forecast(spark, tables, dates, returns):
     assert close(forecast[0].predicted_next_return, predict(features_of(returns, "A", 2, 1)[-1][1]))
 
 
+def test_forecasts_are_explained(spark, tables, dates, returns):
+    parts = {(r.symbol, r.kind, r.source): r for r in jobs.explain_next_return(spark, tables).collect()}
+    terms = [0.1 * i * (v - 0.02) / 2 for i, v in enumerate(features_of(returns, "A", 2, 1)[-1][1])]
+    want = {("A", "base", ""): 0.5, ("A", "chem", "A"): sum(terms[:2]), ("A", "fut", "F"): sum(terms[2:7]), ("A", "fut", "G"): sum(terms[7:])}
+    assert sorted(parts) == sorted(want) and all(close(parts[k].contribution, v) for k, v in want.items())
+    assert {r.step for r in parts.values()} == {len(dates) - 1}
+    assert close(sum(r.contribution for r in parts.values()), jobs.predict_next_return(spark, tables).first().predicted_next_return)
+
+
+def test_models_are_carried_over_to_other_futures(spark, tables, dates, returns, tmp_path):
+    panel = prepare(read_table(spark, tables, "price_history"), read_table(spark, tables, "futures_settles"))
+    saved = read_table(spark, tables, "saved_models")
+    # One more model, of futures X and F: X is gone, F stays where it moved to, G is new.  Another's product is unknown.
+    old = saved.where("symbol = 'B'").first().asDict()
+    names = ["lag1_chem_B", "lag2_chem_B", "lag0_fut_X", "roll_std_fut_F", "lag0_fut_F"]
+    moved = old | {"version": 7, "feature_names": names, "mean": [1.0, 2.0, 3.0, 4.0, 5.0], "scale": [6.0, 7.0, 8.0, 9.0, 10.0], "coef": [11.0, 12.0, 13.0, 14.0, 15.0]}
+    first = labelled(returns, "B", 2, 2)[1][:200]
+    now = names_of("B", 2)
+    for i, (models, before) in enumerate(((saved, old), (saved.unionByName(spark.createDataFrame([moved, moved | {"symbol": "none"}], saved.schema)), moved))):
+        store = ModelStore(spark, f"{tmp_path}/models{i}", seed=models)
+        [new] = upkeep.carry_and_save(panel, store, f"{tmp_path}/first{i}").collect()
+        assert (new.symbol, new.version, new.feature_names) == ("B", before["version"] + 1, now)
+        assert all(new[c] == before[c] for c in ("intercept", "t", "trained_through", "lags", "horizon_steps", "freq"))
+        was = dict(zip(before["feature_names"], zip(before["mean"], before["scale"], before["coef"])))
+        want = [was.get(n, (first[:, k].mean(), first[:, k].std(), 0.0)) for k, n in enumerate(now)]
+        assert close(list(zip(new["mean"], new["scale"], new["coef"])), want)
+        assert store.read().count() == models.count() + 1
+        assert upkeep.carry_and_save(panel, store, f"{tmp_path}/second{i}").count() == 0
+    # Where no feature dropped out, the carried model forecasts as the old one would.
+    carried = ModelStore(spark, f"{tmp_path}/models0").latest().where("symbol = 'B'")
+    x = features_of(returns, "B", 2, 2)[-1][1][:-1]
+    assert close(training.predict_next(panel, carried).first().predicted_next_return, 0.5 + sum(c * (v - m) / s for c, v, m, s in zip(old["coef"], x, old["mean"], old["scale"])))
+
+
+def test_model_settings_are_compared_on_the_same_rows(spark, tables, returns):
+    panel = prepare(read_table(spark, tables, "price_history"), read_table(spark, tables, "futures_settles"))
+    targets = training.valid_targets(read_table(spark, tables, "train_targets"), panel)
+    found = {(r.symbol, r.lags, r.with_futures): r for r in upkeep.compare_settings(panel, targets).collect()}
+    want = {}
+    for s, (_, h, _) in SETTINGS.items():
+        steps = labelled(returns, s, 5, h)[0]
+        cut = len(steps) * 4 // 5
+        for lags in (2, 3, 4, 5):
+            own, x, y = labelled(returns, s, lags, h)
+            keep = [i for i, t in enumerate(own) if t in steps]
+            for with_futures in (False, True):
+                z, label = x[keep] if with_futures else x[keep][:, :lags], y[keep]
+                z = (z - z[:min(cut, 200)].mean(axis=0)) / z[:min(cut, 200)].std(axis=0)
+                model = sgd.LinearModel(np.zeros(z.shape[1]), 0.0, 0)
+                sgd.learn_rows(model, z[:cut - (h - 1)], label[:cut - (h - 1)])
+                error = label[cut:] - model.predict(z[cut:])
+                want[s, lags, with_futures] = (1 - (error ** 2).sum() / ((label[cut:] - label[cut:].mean()) ** 2).sum(), np.abs(error).mean(), len(error))
+    assert sorted(found) == sorted(want)
+    assert all(close([found[k].r2, found[k].mae, found[k].test_rows], v) for k, v in want.items())
+    for s in SETTINGS:
+        assert [k for k, r in found.items() if k[0] == s and r.best] == [min((k for k in want if k[0] == s), key=lambda k: (want[k][1], *k[1:]))]
+    assert [k[2] for k, r in found.items() if k[0] == "A" and r.best] == [True]  # A follows a future
+
+
+def test_leading_futures_hold_up_among_all_pairs(spark, tables, tmp_path):
+    panel = prepare(read_table(spark, tables, "price_history"), read_table(spark, tables, "futures_settles"))
+    found = {(r.chem, r.future): r for r in linkage.leading_futures(panel, f"{tmp_path}/tests").collect()}
+    least = {(r.chem, r.future): r for r in jobs.granger_min_p(spark, tables).collect()}
+    assert sorted(found) == sorted(least)
+    ps = sorted(min(5 * r.min_p, 1) for r in least.values())
+    for pair, r in found.items():
+        p = min(5 * least[pair].min_p, 1)
+        assert r.best_order == least[pair].best_order and r.n_obs == len(panel.frame.where("symbol = 'A' AND ret IS NOT NULL").collect())
+        assert close([r.p_value, r.q_value], [p, min(v * len(ps) / (j + 1) for j, v in enumerate(ps) if v >= p)])
+    assert [pair for pair, r in found.items() if r.q_value < 0.001] == [("A", "F")]
+
+
 def _trained(returns, symbol):
     """Metrics and model of a product trained row by row."""
     lags, h, step = SETTINGS[symbol]

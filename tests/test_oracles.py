@@ -6,13 +6,15 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from pricelink import jobs
-from pricelink.plans import linkage
+from pricelink.plans import accounts, linkage
 from pricelink.plans import panel as panel_plan
 from pricelink.plans import sales
 
 CASES = [
     ("realized_monthly_prices", sales.REALIZED_MONTHLY_PRICES_SQL, ["date", "symbol"]),
     ("priced_invoice_lines", sales.PRICED_INVOICE_LINES_SQL, ["doc_no", "line_seq", "item", "location", "uom", "qty", "revenue"]),
+    ("price_revisions", sales.PRICE_REVISIONS_SQL, ["date", "symbol", "known_on"]),
+    ("account_for_input_rows", accounts.ACCOUNT_FOR_INPUT_ROWS_SQL, ["source", "outcome"]),
     ("unmapped_units", sales.UNMAPPED_UNITS_SQL, ["uom", "item"]),
     ("export_high_water_mark", sales.EXPORT_HIGH_WATER_MARK_SQL, ["last_date"]),
     ("incremental_price_export", sales.INCREMENTAL_PRICE_EXPORT_SQL, ["date", "symbol"]),

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from pricelink.plans import sales
+from pricelink.plans.refresh import refresh_panel
+from pricelink.plans.training import compatible_models, predict_next
 from pricelink.sources.feeds import daily_last_price, parse_price_feed
+from pricelink.sources.model_store import latest_models
 from pricelink.streaming import upsert
+from pricelink.streaming.forecasts import run_forecasts
 from pricelink.streaming.monthly import headers_by_document, run_monthly_prices, run_price_export
 from pricelink.streaming.settles import run_last_settle
 
@@ -80,6 +84,32 @@ def test_monthly_price_stream_and_export_stream_equal_batch(spark, tables_small)
     assert_same_rows(exported, merged.toPandas(), ["date", "symbol"])
 
 
+def test_forecasts_from_streams_equal_a_fresh_computation(spark, tables_small, tmp_path):
+    read = lambda name: spark.read.parquet(f"{tables_small}/{name}.parquet")
+    headers, history, models = read("invoice_headers"), read("price_history"), read("saved_models")
+    feeds = []
+    for name, order in (("invoice_lines", "line_seq"), ("futures_settles", "seq")):
+        pieces = _split(spark, f"{tables_small}/{name}.parquet", f"{tmp_path}/pieces_{name}", 2, order)
+        os.makedirs(f"{tmp_path}/{name}")
+        feeds.append(_feed(spark, pieces[::-1], f"{tmp_path}/{name}"))  # the newest rows arrive first
+    run = lambda saved: run_forecasts(spark, f"{tmp_path}/invoice_lines", f"{tmp_path}/futures_settles", headers, history, saved, f"{tmp_path}/run")
+    for feed in feeds:
+        next(feed)
+    run(models)
+    for feed in feeds:
+        next(feed)
+    got = run(models)
+    panel = refresh_panel(spark, read("invoice_lines"), headers, history, read("futures_settles"), f"{tmp_path}/batch", align="asof").panel
+    fitting = compatible_models(panel, latest_models(models))
+    want = predict_next(panel, fitting).join(fitting.select("symbol", "version"), "symbol").toPandas()
+    assert len(want) > 1
+    assert_same_rows(got, want, ["symbol"])
+    # A newer model of other features can't forecast, so its product's forecast goes.
+    gone = want["symbol"][0]
+    other = latest_models(models).where(F.col("symbol") == gone).withColumn("version", F.lit(99).cast("bigint")).withColumn("feature_names", F.array(F.lit("other")))
+    assert {r.symbol for r in run(models.unionByName(other, allowMissingColumns=True)).collect()} == set(want["symbol"]) - {gone}
+
+
 def test_a_batch_moves_its_own_lines_alone(spark, tables_small, tmp_path):
     headers = headers_by_document(spark.read.parquet(f"{tables_small}/invoice_headers.parquet"), "headers_of_a_test", f"{tmp_path}/headers")
     lines = spark.read.parquet(f"{tables_small}/invoice_lines.parquet")
