@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelink.llm.labelled import SAMPLE, fit_logistic, in_fold, training_rows
+from pricelink.llm.labelled import chance, fit_logistic, in_fold, training_rows, vectors_of
 from pricelink.llm.tables import ready_for_python, saved, text_of
 from pricelink.sources.tables import read_table
 
@@ -193,7 +193,7 @@ def one_of_each(rows: DataFrame) -> DataFrame:
     for most near copies; so no word counts as telling because one document was copied often."""
     hashes = F.transform(F.split(text_of(rows), r"\s+"), lambda w: F.xxhash64(w))
     lowest = F.slice(F.array_sort(F.array_distinct(hashes)), 1, 4)
-    return rows.withColumn("lowest", lowest).dropDuplicates(["lowest", "label"]).drop("lowest")
+    return rows.groupBy(lowest.alias("lowest"), "label").agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")).drop("lowest")
 
 
 def lexicon(rows: DataFrame, model: np.ndarray) -> dict[str, float]:
@@ -202,18 +202,24 @@ def lexicon(rows: DataFrame, model: np.ndarray) -> dict[str, float]:
     A word is kept if its share among toxic documents exceeds what chance gives among as many
     words (likelihood ratio test).
     """
+    def counted(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
+        for label, n in enumerate(counts):
+            yield pa.RecordBatch.from_arrays([pa.array(n, pa.string()), pa.array([label] * len(n), pa.int32()),
+                                              pa.array(n.values(), pa.int64())], ["gram", "label", "n"])
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Known(lambda w: readings(w, model))
         counts = Counter(), Counter()
         for b in batches:
+            if sum(map(len, counts)) > CACHED:
+                yield from counted(counts)
+                counts = Counter(), Counter()
             for text, label in zip(b.column("text"), b.column("label")):
                 words = (text.as_py() or "").split()
                 distinct = {r for w in set(words) for r in known[w]} | {*words_of_runs(words, model, {})}
                 # The empty string counts the documents.
                 counts[label.as_py() == 1].update({g for w in distinct for g in _grams(w)} | {""})
-        for label, n in enumerate(counts):
-            yield pa.RecordBatch.from_arrays([pa.array(n, pa.string()), pa.array([label] * len(n), pa.int32()),
-                                              pa.array(n.values(), pa.int64())], ["gram", "label", "n"])
+        yield from counted(counts)
 
     seen = ready_for_python(rows.select("text", "label")).mapInArrow(of_batches, "gram string, label int, n long")
     sums = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0))
@@ -237,16 +243,16 @@ def _measures(text: str, known: _Known, weigh, spelled) -> list[float]:
     return [1.0, math.log1p(w.sum()), float((w > 0).any()), math.log1p(100 * (w > 0).sum() / max(len(w), 1))]
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is more toxic) and
     ``predicted`` (1 from a score of 0.5).
 
-    The character model reads all documents; words and their weights come from at most ``sample``
-    labelled documents that are not held out.  A text without words scores like a clean one.
+    The character model reads all documents; words and their weights come from all labelled
+    documents that are not held out.  A text without words scores like a clean one.
     """
     model = character_model(docs)
-    rows = training_rows(docs, labels, "toxic", in_fold(F.col("doc_id"), FOLDS, HELD_OUT), sample)
-    rows = saved(one_of_each(rows))
+    held_out = in_fold(F.col("doc_id"), FOLDS, HELD_OUT)
+    rows = saved(one_of_each(training_rows(docs.select("doc_id", "text"), labels, "toxic", held_out)))
     words = lexicon(rows, model)
     weight = words.get
     whole = {w: odds for w, odds in words.items() if len(w) > 2 and w[0] != "^"}
@@ -255,25 +261,24 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFr
     def weigh(word: str) -> float:
         return max((weight(g, 0.0) for r in readings(word, model) for g in _grams(r)), default=0.0)
 
-    def measured(column: str, kind: pa.DataType, weights: np.ndarray | None):
-        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Single characters are set apart, to be joined where they spell a word.
-            known = _Known(lambda w: math.nan if _single(w) else weigh(w))
-            for b in batches:
-                x = np.array([_measures(t.as_py(), known, weigh, spelled) for t in b.column("text")]).reshape(-1, 4)
-                out = pa.array(list(x), pa.list_(pa.float64())) if weights is None else pa.array(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
-                yield pa.RecordBatch.from_arrays([b.column(column).cast(kind), out], [column, "x"])
-        return of_batches
-
-    sample_rows = ready_for_python(rows.select("label", text_of(rows).alias("text")))
-    table = sample_rows.mapInArrow(measured("label", pa.int32(), None), "label int, x array<double>").toPandas()
-    weights = np.zeros(4)
-    if len(table):
-        weights = fit_logistic(np.stack(table["x"].to_numpy()), 1e-3, y=(table["label"].to_numpy() == 1).astype(float))
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Single characters are set apart, to be joined where they spell a word.
+        known = _Known(lambda w: math.nan if _single(w) else weigh(w))
+        for b in batches:
+            x = [_measures(t.as_py(), known, weigh, spelled) for t in b.column("text")]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(x, pa.list_(pa.float64()))], ["doc_id", "x"])
+
     texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
-    scored = ready_for_python(texts).mapInArrow(measured("doc_id", pa.int64(), weights), "doc_id long, x double")
-    return scored.select("doc_id", in_fold(F.col("doc_id"), FOLDS, HELD_OUT).alias("held_out"),
-                         F.col("x").alias("score"), (F.col("x") >= TOXIC).cast("int").alias("predicted"))
+    vectors = saved(ready_for_python(texts).mapInArrow(measured, "doc_id long, x array<double>"))
+    weights = fit_logistic(saved(vectors.join(rows.select("doc_id", "label"), "doc_id")), 4, 1e-3)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            score = chance(vectors_of(b) @ weights) if len(b) else []
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(score, pa.float64())], ["doc_id", "score"])
+
+    scored = vectors.mapInArrow(of_batches, "doc_id long, score double")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
