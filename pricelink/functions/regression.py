@@ -9,14 +9,17 @@ import numpy as np
 from pricelink.functions.stats import coint_pvalue, f_sf
 
 
-def _full_rank(x: np.ndarray) -> bool:
-    return x.shape[0] >= x.shape[1] and np.linalg.matrix_rank(x) == x.shape[1]
-
-
-def ssr(y: np.ndarray, x: np.ndarray) -> float:
-    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-    resid = y - x @ beta
-    return float(resid @ resid)
+def nested_ssr(y: np.ndarray, x: np.ndarray) -> np.ndarray | None:
+    """Sums of squared residuals of ``y`` on the first 0, 1, ... and all columns of ``x``, from one QR
+    decomposition; None if the columns depend on each other."""
+    n, k = x.shape
+    if n <= k:
+        return None
+    r = np.linalg.qr(np.column_stack([x, y]), mode="r")
+    spread = np.linalg.svd(r[:k, :k], compute_uv=False)
+    if spread[-1] <= spread[0] * n * np.finfo(float).eps:
+        return None
+    return np.cumsum(r[::-1, k] ** 2)[::-1]
 
 
 def _lags(v: np.ndarray, p: int) -> np.ndarray:
@@ -39,13 +42,11 @@ def granger_tests(y: np.ndarray, x: np.ndarray, max_lag: int = 5):
             yield p, n, None, None
             continue
         target = y[p:]
-        ones = np.ones((n, 1))
-        restricted = np.hstack([ones, _lags(y, p)])
-        full = np.hstack([restricted, _lags(x, p)])
-        if not (_full_rank(restricted) and _full_rank(full)):
+        residual = nested_ssr(target, np.hstack([np.ones((n, 1)), _lags(y, p), _lags(x, p)]))
+        if residual is None:
             yield p, n, None, None
             continue
-        ssr_r, ssr_f = ssr(target, restricted), ssr(target, full)
+        ssr_r, ssr_f = float(residual[p + 1]), float(residual[-1])
         if ssr_f <= 1e-24 * max(1.0, float(target @ target)):
             yield p, n, None, None
             continue
@@ -54,19 +55,22 @@ def granger_tests(y: np.ndarray, x: np.ndarray, max_lag: int = 5):
         yield p, n, float(f), float(f_sf(f, p, d))
 
 
+def _aic(ssr: float, n: int, rank: int) -> float:
+    llf = -n / 2.0 * (math.log(2 * math.pi) + math.log(ssr / n) + 1.0) if ssr > 0 else math.inf
+    return -2.0 * llf + 2.0 * rank
+
+
 def _ols_t0_aic(y: np.ndarray, x: np.ndarray) -> tuple[float, float]:
     """t-value of the first coefficient and the AIC of an OLS fit without constant."""
     n, k = x.shape
     beta, _, rank, _ = np.linalg.lstsq(x, y, rcond=None)
     resid = y - x @ beta
     s = float(resid @ resid)
-    llf = -n / 2.0 * (math.log(2 * math.pi) + math.log(s / n) + 1.0) if s > 0 else math.inf
-    aic = -2.0 * llf + 2.0 * rank
     df = n - rank
     xtx_inv = np.linalg.pinv(x.T @ x)
     se0 = math.sqrt(max(s / df, 0.0) * xtx_inv[0, 0]) if df > 0 else math.nan
     t0 = float(beta[0] / se0) if se0 > 0 else math.nan
-    return t0, aic
+    return t0, _aic(s, n, rank)
 
 
 def adf_tau(resid: np.ndarray) -> tuple[float, int]:
@@ -85,12 +89,12 @@ def adf_tau(resid: np.ndarray) -> tuple[float, int]:
         return dx[lags:], np.column_stack(cols)
 
     target, full = design(max_lag)
-    best = None
-    for lags in range(0, max_lag + 1):
-        _, aic = _ols_t0_aic(target, full[:, :lags + 1])
-        if best is None or aic < best[0]:
-            best = (aic, lags)
-    lags = best[1]
+    residual = nested_ssr(target, full)
+    if residual is not None and residual[-1] > 1e-20 * residual[0]:
+        aics = [_aic(float(residual[k]), len(target), k) for k in range(1, max_lag + 2)]
+    else:
+        aics = [_ols_t0_aic(target, full[:, :k])[1] for k in range(1, max_lag + 2)]
+    lags = min(range(max_lag + 1), key=aics.__getitem__)
     target, x = design(lags)
     tau, _ = _ols_t0_aic(target, x)
     return tau, lags

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelink.functions import sgd
 from pricelink.functions.stats import coint_pvalue, f_sf
+from pricelink.functions.regression import nested_ssr
 from pricelink.operators.causality import cointegration, granger_by_order, granger_min_p
 from pricelink.plans import training
 
@@ -48,6 +49,14 @@ def test_granger_detects_a_planted_lead_and_matches_normal_equations(spark):
     assert res[1]["f_stat"] == pytest.approx(fstat, rel=1e-8) and res[1]["n_obs"] == n
 
 
+def test_nested_fits_equal_separate_ones():
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(80, 7)), rng.normal(size=80)
+    apart = [float(((y - x[:, :k] @ np.linalg.lstsq(x[:, :k], y, rcond=None)[0]) ** 2).sum()) for k in range(8)]
+    assert np.allclose(nested_ssr(y, x), apart, rtol=1e-12)
+    assert nested_ssr(y, np.c_[x, x[:, 0]]) is None and nested_ssr(y[:7], x[:7]) is None
+
+
 def test_granger_needs_more_than_sixteen_rows(spark):
     rng = np.random.default_rng(2)
     res = granger_by_order(_pairs(spark, rng.normal(size=16), rng.normal(size=16))).collect()
