@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from pricelink.config import broadcast_if
 from pricelink.functions.timestamps import parse_iso_timestamp
 from pricelink.functions.units import DEFAULT_GALLON_RULES, gallons_per_unit
 from pricelink.plans.sales import DEFAULT_MIN_DATE, INVOICE, last_exported_date
@@ -23,24 +24,36 @@ def _first_failed(tests: dict[str, Column]) -> Column:
 
 def line_outcomes(lines: DataFrame, headers: DataFrame, history: DataFrame, min_date=DEFAULT_MIN_DATE,
                   rules=DEFAULT_GALLON_RULES) -> tuple[DataFrame, list[str]]:
-    """``lines`` with the ``outcome`` of each in an incremental export, and the outcomes there are.
+    """``doc_type, doc_no, revenue, outcome, line`` of each of ``lines`` in an incremental export, and the outcomes there are.
 
     ``headers`` holds a document once, so no line is repeated.  Months up to the last one in ``history`` are closed.
+    Most lines meet their header without the columns that only a repair needs: ``line`` holds a whole line if no
+    gallon rule matches it, and is null otherwise.
     """
     last = last_exported_date(history)
     documents = headers.select("doc_type", "doc_no", F.col("doc_date").alias("_dated"), F.lit(True).alias("_known"))
+    shipped = F.coalesce(F.col("qty") > 0, F.lit(False))
+    unmapped = (F.col("doc_type") == INVOICE) & shipped & gallons_per_unit(F.col("uom"), F.rtrim(F.col("item")), rules).isNull()
+    narrow = lines.select("doc_type", "doc_no", "revenue", shipped.alias("_shipped"), F.when(unmapped, F.struct(*lines.columns)).alias("line"))
     tests = {
         "no header": F.col("_known"),
         "not an invoice": F.col("doc_type") == INVOICE,
-        "no quantity": F.col("qty") > 0,
+        "no quantity": F.col("_shipped"),
         "before cut-off": F.col("_dated") >= F.lit(str(min_date)).cast("date"),
-        "no gallons": gallons_per_unit(F.col("uom"), F.rtrim(F.col("item")), rules).isNotNull(),
+        "no gallons": F.col("line").isNull(),
         "closed month": F.lit(True) if last is None else F.last_day("_dated") > F.lit(last),
     }
-    judged = lines.join(documents, ["doc_type", "doc_no"], "left").select(*lines.columns, _first_failed(tests).alias("outcome"))
+    judged = narrow.join(documents, ["doc_type", "doc_no"], "left").select("doc_type", "doc_no", "revenue", _first_failed(tests).alias("outcome"), "line")
     return judged, [*tests, USED]
 
 
+def lines_without_header(lines: DataFrame, judged: DataFrame) -> DataFrame:
+    """The whole ``lines`` whose documents are ``judged`` to have no header, each with its outcome."""
+    documents = judged.where(F.col("outcome") == "no header").select(F.col("doc_type").alias("_type"), F.col("doc_no").alias("_no")).distinct()
+    same = F.col("doc_type").eqNullSafe(F.col("_type")) & F.col("doc_no").eqNullSafe(F.col("_no"))
+    return lines.join(broadcast_if(documents, documents.count()), same, "left_semi").withColumn("outcome", F.lit("no header"))
+
+
 def settle_outcomes(settles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``settles`` that can't be read, each with its ``outcome``, and ``outcome, rows`` of all of them.
 
@@ -63,7 +76,7 @@ def account_for_rows(lines: DataFrame, headers: DataFrame, history: DataFrame, s
     """``source, outcome, rows, revenue``: what became of every invoice line and futures settle.
 
     Rows to repair go to ``<out_dir>/invoice_lines`` and ``<out_dir>/futures_settles``, each with its outcome.  The
-    lines are counted while those are written, so they meet their headers once.
+    lines are counted while those to repair are noted in ``<out_dir>/noted_lines``, so they meet their headers once.
     """
     spark = lines.sparkSession
     judged, names = line_outcomes(lines, headers, history, min_date, rules)
@@ -71,8 +84,11 @@ def account_for_rows(lines: DataFrame, headers: DataFrame, history: DataFrame, s
     for i, name in enumerate(names):
         here = F.col("outcome") == name
         totals += [F.count_if(here).alias(f"rows_{i}"), F.sum(F.when(here, F.col("revenue"))).cast("decimal(29,5)").alias(f"revenue_{i}")]
-    judged.observe(seen, *totals).where(F.col("outcome").isin(*LINES_TO_REPAIR)).write.parquet(f"{out_dir}/invoice_lines")
+    judged.observe(seen, *totals).where(F.col("outcome").isin(*LINES_TO_REPAIR)).write.parquet(f"{out_dir}/noted_lines")
     found = seen.get
+    noted = spark.read.schema(judged.schema).parquet(f"{out_dir}/noted_lines")
+    unmapped = noted.where(F.col("outcome") == "no gallons").select("line.*", "outcome")
+    unmapped.unionByName(lines_without_header(lines, noted)).write.parquet(f"{out_dir}/invoice_lines")
     counted = spark.createDataFrame(
         [("invoice_lines", name, found[f"rows_{i}"], found[f"revenue_{i}"]) for i, name in enumerate(names) if found[f"rows_{i}"]],
         "source string, outcome string, rows bigint, revenue decimal(29,5)")

@@ -56,6 +56,14 @@ def test_every_row_has_one_outcome(spark, headers, tmp_path):
     assert empty.collect() == []
 
 
+def test_only_lines_to_repair_are_moved_whole(spark, headers):
+    lines = _lines(spark, [(3, "A", 1, "X", "DR55", 1.0, 1.5), (3, "A", 2, "X", "EA", 1.0, 2.5), (3, "none", 3, "X", "DR55", 1.0, 3.5)])
+    history = spark.createDataFrame([], "date date, symbol string, price double")
+    judged, _ = accounts.line_outcomes(lines, headers, history)
+    assert sorted((r.outcome, r.line and r.line.line_seq) for r in judged.collect()) == [("no gallons", 2), ("no header", None), ("used", None)]
+    assert [(r.line_seq, r.outcome) for r in accounts.lines_without_header(lines, judged).collect()] == [(3, "no header")]
+
+
 def test_prices_as_they_were_known(spark, headers):
     lines = _lines(spark, [(3, "A", 1, "X", "DR55", 1.0, 55.0), (3, "A", 1, "X", "DR55", 1.0, 55.0), (3, "B", 1, "X ", "DR55", 1.0, 220.0),
                            (3, "C", 1, "X", "DR55", 1.0, 55.0), (3, "F", 1, "Y", "DR55", 1.0, 110.0), (3, "B", 2, "X", "EA", 1.0, 1.0)])
