@@ -270,7 +270,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
     vectors = saved(ready_for_python(texts).mapInArrow(measured, "doc_id long, x array<double>"))
-    weights = fit_logistic(saved(vectors.join(rows.select("doc_id", "label"), "doc_id")), 4, 1e-3)
+    once = vectors.dropDuplicates(["doc_id", "x"])
+    weights = fit_logistic(saved(once.join(rows.select("doc_id", "label"), "doc_id")), 4, 1e-3)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
